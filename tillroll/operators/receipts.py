@@ -35,8 +35,9 @@ def invoice_lines(receipts: DataFrame) -> DataFrame:
     require_columns(receipts, LINE_PARSER_COLUMNS, "receipts")
     platform = F.col("platform") if "platform" in receipts.columns else F.lit(None).cast("string")
     when_col = F.col("receiptDateTime") if "receiptDateTime" in receipts.columns else F.lit(None).cast("string")
+    extra = [c for c in ("_row_order",) if c in receipts.columns]
     exploded = receipts.where(F.col("productNames").isNotNull()).select(
-        F.col("receiptId").alias("receipt_id"),
+        *extra, F.col("receiptId").alias("receipt_id"),
         F.coalesce(platform, F.lit("unknown")).alias("platform"),
         when_col.alias("receipt_datetime"),
         split_list("quantities").alias("_q"), split_list("unitPrices").alias("_p"),
@@ -53,7 +54,7 @@ def invoice_lines(receipts: DataFrame) -> DataFrame:
         parse_float(element("_q"), 1.0).alias("quantity"),
         parse_float(element("_p"), 0.0).alias("unit_price"),
         parse_float(element("_a"), 0.0).alias("line_amount"),
-        "platform", "receipt_datetime")
+        "platform", "receipt_datetime", *extra)
     return lines.where((F.col("product_key") != "") & ~is_filler(F.col("product_key")))
 
 
