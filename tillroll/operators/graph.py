@@ -28,5 +28,7 @@ def copurchase_edges(products: DataFrame, product_rows: int | None = None) -> Da
     links = (wanted.select("platform", "src", fold(F.col("related")).alias("name"))
              .join(index, ["platform", "name"]).where(F.col("src") != F.col("dst"))
              .select("platform", "src", "dst"))
-    both = links.unionByName(links.select("platform", F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = links.select("platform", F.inline(F.array(
+        F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
+        F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))))
     return both.distinct()

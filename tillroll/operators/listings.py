@@ -120,12 +120,19 @@ def _order_col(df: DataFrame) -> Column:
     return F.col(ORDER) if ORDER in df.columns else F.struct(F.lit(0))
 
 
-def _vote(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """Most frequent value per key; ties to the longest, then the first seen."""
-    votes = (df.select("product_key", value.alias("v"), _order_col(df).alias("o"))
-             .groupBy("product_key", "v").agg(F.count(F.lit(1)).alias("n"), F.min("o").alias("first")))
+def _votes(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Most frequent value of each field per key; ties to the longest, then the first seen.
+
+    All fields are voted in one pass: rows are stacked as (key, field, value),
+    counted per value, and the winner per key and field is picked with
+    ``min_by``; both steps are partial aggregations.
+    """
+    stacked = df.select("product_key", _order_col(df).alias("o"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("field"), value.alias("v")) for name, value in fields.items()])))
+    counted = stacked.groupBy("product_key", "field", "v").agg(F.count(F.lit(1)).alias("n"), F.min("o").alias("first"))
     rank = F.struct((-F.col("n")).alias("n"), (-F.length("v")).alias("l"), F.col("first").alias("f"))
-    return votes.groupBy("product_key").agg(F.min_by("v", rank).alias(name))
+    return counted.groupBy("product_key").agg(*[
+        F.min_by(F.col("v"), F.when(F.col("field") == name, rank)).alias(name) for name in fields])
 
 
 def merge_variants(keyed: DataFrame) -> DataFrame:
@@ -140,8 +147,7 @@ def merge_variants(keyed: DataFrame) -> DataFrame:
     related = (keyed.select("product_key", F.explode(F.split(F.col("frequently_bought"), ",")).alias("r"))
                .select("product_key", item_key(F.col("r")).alias("r")).where(F.col("r") != "")
                .groupBy("product_key").agg(F.array_sort(F.collect_set("r")).alias("frequently_bought")))
-    out = (base.join(_vote(keyed, name_key, "product_name"), "product_key")
-           .join(_vote(keyed, brand_key, "brand"), "product_key")
+    out = (base.join(_votes(keyed, {"product_name": name_key, "brand": brand_key}), "product_key")
            .join(related, "product_key", "left"))
     return out.select("product_key", "platform_key", "product_name", "brand", "rating_count", "raw_category",
                       F.coalesce("frequently_bought", F.array().cast("array<string>")).alias("frequently_bought"),
@@ -163,12 +169,14 @@ def classify(name: Column, raw_category: Column) -> Column:
     return expr.otherwise(F.lit("Khac"))
 
 
-def robust_prices(keyed: DataFrame) -> DataFrame:
+def robust_prices(keyed: DataFrame, keyed_have_prices: bool = True) -> DataFrame:
     """Per key: repair tenfold outliers among the variant prices, then take the median.
 
     If a key has at least two prices with 8 <= max/min <= 12, every price at
     least 7 x min becomes round(price / 10). The price is the exact median,
-    rounded half to even; 0 without prices.
+    rounded half to even; 0 without prices. Sellable listings always carry a
+    positive price; pass ``keyed_have_prices=False`` for other inputs so keys
+    without any price are kept with price 0.
     """
     prices = keyed.where(F.col("sale_price") > 0).select("product_key", F.col("sale_price").alias("p"))
     bounds = prices.groupBy("product_key").agg(F.count(F.lit(1)).alias("price_count"), F.min("p").alias("lo"),
@@ -179,10 +187,11 @@ def robust_prices(keyed: DataFrame) -> DataFrame:
         "product_key", F.when(scaled & (F.col("p") >= F.col("lo") * 7), F.bround(F.col("p") / 10, 0))
         .otherwise(F.col("p").cast("double")).alias("p"))
     med = repaired.groupBy("product_key").agg(F.median("p").alias("m"))
-    keys = keyed.select("product_key").distinct()
-    return (keys.join(bounds.select("product_key", "price_count"), "product_key", "left").join(med, "product_key", "left")
-            .select("product_key", F.coalesce("price_count", F.lit(0)).cast("long").alias("price_count"),
-                    F.coalesce(F.bround("m", 0), F.lit(0.0)).cast("long").alias("robust_price")))
+    out = bounds.select("product_key", "price_count").join(med, "product_key")
+    if not keyed_have_prices:
+        out = keyed.select("product_key").distinct().join(out, "product_key", "left")
+    return out.select("product_key", F.coalesce("price_count", F.lit(0)).cast("long").alias("price_count"),
+                      F.coalesce(F.bround("m", 0), F.lit(0.0)).cast("long").alias("robust_price"))
 
 
 def cap_price(price: Column, name: Column) -> Column:

@@ -218,11 +218,14 @@ def quarantine_reasons(receipts: DataFrame) -> DataFrame:
 def latest_per_receipt(receipts: DataFrame) -> DataFrame:
     """One row per non-null receiptId: the latest arrival, then the larger final amount.
 
-    ``max_by`` over a struct ordering is a partial aggregate, so repeated ids
-    are combined on the map side.
+    Rows still tied are ordered by their remaining columns (larger first,
+    nulls last) so the choice is deterministic. ``max_by`` over a struct
+    ordering is a partial aggregate, so repeated ids are combined on the map
+    side.
     """
     cols = receipts.columns
-    order = F.struct("ingestTime", "finalAmount")
+    rest = [c for c in cols if c not in ("receiptId", "ingestTime", "finalAmount")]
+    order = F.struct("ingestTime", "finalAmount", *rest)
     latest = (receipts.where(F.col("receiptId").isNotNull()).groupBy("receiptId")
               .agg(F.max_by(F.struct(*cols), order).alias("_r")))
     return latest.select("_r.*")

@@ -116,7 +116,7 @@ def downsample(products: DataFrame, pattern: str = "lotte", seed: int = DEFAULT_
     dom = (products.where(is_dom).withColumn("_u", S.seeded_uniform(seed, F.col("product_id")))
            .withColumn("_k", F.lit(target)))
     kept = S.smallest_per_group(dom, "platform", "_u", "_k").drop("_u", "_k")
-    balanced = products.where(~is_dom).unionByName(kept)
+    balanced = products.where(~is_dom).unionByName(kept).persist()
     report = {p: (n, min(n, target) if p in dominant else n) for p, n in before.items()}
     for p, (b, a) in sorted(report.items()):
         log.info("platform %s: %d products before balancing, %d after", p, b, a)

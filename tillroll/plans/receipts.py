@@ -153,3 +153,147 @@ def write_reconciliation_exceptions(spark: SparkSession, data_dir: str, out_path
     exceptions = receipt_reconciliation(spark, data_dir)
     write_parquet(exceptions, out_path)
     return exceptions
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what the
+# receipt jobs return; the tests compare the Spark jobs with it.
+def _ref_sql():
+    from tillroll.plans.sql_fragments import day_first, key, label, parse_float, py_trim
+
+    name_key = key("name")
+    invoice_lines_sql = f"""
+WITH r AS (
+  SELECT receiptId, coalesce(platform, 'unknown') AS platform, receiptDateTime,
+         string_split(productNames, '|') AS n, string_split(quantities, '|') AS q,
+         string_split(unitPrices, '|') AS p, string_split(lineAmounts, '|') AS a
+  FROM receipts WHERE productNames IS NOT NULL),
+e AS (SELECT receiptId, platform, receiptDateTime, q, p, a, unnest(n) AS name,
+             unnest(range(1, len(n) + 1)) AS pos FROM r)
+SELECT receiptId AS receipt_id, CAST(pos AS INTEGER) AS position, {py_trim('name')} AS product_name,
+       {name_key} AS product_key,
+       {parse_float(py_trim('q[pos]'), '1.0')} AS quantity,
+       {parse_float(py_trim('p[pos]'), '0.0')} AS unit_price,
+       {parse_float(py_trim('a[pos]'), '0.0')} AS line_amount,
+       platform, receiptDateTime AS receipt_datetime
+FROM e WHERE {name_key} <> '' AND NOT contains({name_key}, 'san pham bo sung')
+"""
+    distinct_lines = "d AS (SELECT DISTINCT ON (receiptId, itemIndex) * FROM receipt_lines)"
+    amount = "CAST(round_even(CAST(quantity * unitPrice AS DOUBLE), 0) AS BIGINT)"
+    receipt_totals_sql = f"""
+WITH {distinct_lines},
+per AS (SELECT receiptId, count(*) AS line_count, CAST(sum({amount}) AS BIGINT) AS subtotal,
+               arg_min(vatRate, itemIndex) AS vat_rate FROM d GROUP BY receiptId),
+v AS (SELECT *, CAST(round_even(subtotal * vat_rate, 0) AS BIGINT) AS vat_amount FROM per),
+f AS (SELECT *, subtotal + vat_amount AS total,
+             CAST(round_even(CAST(subtotal + vat_amount AS DOUBLE) / 500, 0) AS BIGINT) * 500 AS final_amount FROM v)
+SELECT receiptId, line_count, subtotal, vat_rate, vat_amount, total, final_amount,
+       CAST(ceil(CAST(final_amount AS DOUBLE) / 1000) AS BIGINT) * 1000 AS cash_given,
+       CAST(ceil(CAST(final_amount AS DOUBLE) / 1000) AS BIGINT) * 1000 - final_amount AS change
+FROM f
+"""
+    receipts_from_lines_sql = f"""
+WITH {distinct_lines},
+l AS (SELECT *, {amount} AS amt, coalesce(brand, '') AS b FROM d),
+per AS (
+  SELECT receiptId, arg_min_null(platform, itemIndex) AS platform,
+         arg_min_null(receiptDateTime, itemIndex) AS receiptDateTime, count(*) AS itemCount,
+         string_agg(productName, ' | ' ORDER BY itemIndex) AS productNames,
+         string_agg(b, ' | ' ORDER BY itemIndex) AS brands,
+         string_agg(CAST(quantity AS VARCHAR), ' | ' ORDER BY itemIndex) AS quantities,
+         string_agg(CAST(unitPrice AS VARCHAR), ' | ' ORDER BY itemIndex) AS unitPrices,
+         string_agg(CAST(amt AS VARCHAR), ' | ' ORDER BY itemIndex) AS lineAmounts,
+         string_agg(productName, ', ' ORDER BY itemIndex) AS transactionItems,
+         string_agg(CASE WHEN b <> '' THEN b END, ', ' ORDER BY itemIndex) AS transactionBrands,
+         CAST(sum(amt) AS BIGINT) AS subtotalAmount, arg_min_null(vatRate, itemIndex) AS vatRate
+  FROM l GROUP BY receiptId),
+v AS (SELECT *, CAST(round_even(subtotalAmount * vatRate, 0) AS BIGINT) AS vatAmount FROM per),
+f AS (SELECT *, subtotalAmount + vatAmount AS totalAmount,
+             CAST(round_even(CAST(subtotalAmount + vatAmount AS DOUBLE) / 500, 0) AS BIGINT) * 500 AS finalAmount
+      FROM v)
+SELECT receiptId, platform, receiptDateTime, itemCount, productNames, brands, quantities, unitPrices, lineAmounts,
+       transactionItems, coalesce(transactionBrands, '') AS transactionBrands, subtotalAmount, vatRate, vatAmount,
+       totalAmount, finalAmount, CAST(ceil(CAST(finalAmount AS DOUBLE) / 1000) AS BIGINT) * 1000 AS cashGiven,
+       CAST(ceil(CAST(finalAmount AS DOUBLE) / 1000) AS BIGINT) * 1000 - finalAmount AS changeReturned
+FROM f
+"""
+    dictionary_cte = f"""
+labels AS (SELECT DISTINCT 'platform' AS field, {label('platform')} AS label FROM receipt_lines
+           UNION SELECT DISTINCT 'brand', {label('brand')} FROM receipt_lines),
+dict AS (SELECT field, label, row_number() OVER (PARTITION BY field ORDER BY label) - 1 AS id FROM labels)"""
+    label_dictionary_sql = f"WITH {dictionary_cte}\nSELECT field, label, id FROM dict\n"
+    encoded_lines_sql = f"""
+WITH {dictionary_cte},
+l AS (SELECT *, {label('platform')} AS platform_text, {label('brand')} AS brand_text FROM receipt_lines),
+unk AS (SELECT field, max(id) AS id FROM dict WHERE label = 'unknown' GROUP BY field)
+SELECT l.receiptId, l.itemIndex, l.productName,
+       coalesce(p.id, (SELECT id FROM unk WHERE field = 'platform'), 0) AS platform,
+       coalesce(b.id, (SELECT id FROM unk WHERE field = 'brand'), 0) AS brand,
+       coalesce(p.id, (SELECT id FROM unk WHERE field = 'platform'), 0) AS platform_id,
+       coalesce(b.id, (SELECT id FROM unk WHERE field = 'brand'), 0) AS brand_id,
+       l.platform_text, l.brand_text, l.quantity, l.unitPrice, l.lineAmount, l.finalAmount
+FROM l LEFT JOIN dict p ON p.field = 'platform' AND p.label = l.platform_text
+       LEFT JOIN dict b ON b.field = 'brand' AND b.label = l.brand_text
+"""
+    def size(c):
+        return f"coalesce(len(string_split({c}, '|')), 0)"
+    element_ok = (f"regexp_full_match({py_trim('x')}, '[0-9]+') AND "
+                  f"coalesce(TRY_CAST({py_trim('x')} AS BIGINT) >= 1, false)")
+    quarantine_sql = f"""
+WITH c AS (
+  SELECT receiptId, ingestTime, list_sort(list_filter([
+    CASE WHEN receiptId IS NULL OR {py_trim('receiptId')} = '' THEN 'missing_id' END,
+    CASE WHEN {day_first('receiptDateTime')} IS NULL THEN 'bad_datetime' END,
+    CASE WHEN productNames IS NULL
+              OR len(list_filter(string_split(productNames, '|'), lambda x: {py_trim('x')} <> '')) = 0
+         THEN 'no_items' END,
+    CASE WHEN greatest({size('productNames')}, {size('quantities')}, {size('unitPrices')}, {size('lineAmounts')})
+              <> least({size('productNames')}, {size('quantities')}, {size('unitPrices')}, {size('lineAmounts')})
+         THEN 'ragged_lists' END,
+    CASE WHEN len(list_filter(coalesce(string_split(quantities, '|'), []), lambda x: NOT ({element_ok}))) > 0
+         THEN 'bad_quantity' END,
+    CASE WHEN coalesce(finalAmount IS NULL OR totalAmount <> subtotalAmount + vatAmount
+              OR finalAmount <> CAST(round_even(CAST(totalAmount AS DOUBLE) / 500, 0) AS BIGINT) * 500, true)
+         THEN 'bad_total' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM receipts)
+SELECT receiptId, ingestTime, len(reasons) = 0 AS valid, reasons FROM c
+"""
+    rest = ["platform", "storeName", "website", "storeAddress", "receiptDateTime", "cashierName", "itemCount",
+            "productNames", "brands", "quantities", "unitPrices", "lineAmounts", "transactionItems",
+            "transactionBrands", "subtotalAmount", "vatRate", "vatAmount", "totalAmount", "cashGiven",
+            "changeReturned"]
+    tie_break = ", ".join(f"{c} DESC NULLS LAST" for c in rest)
+    upsert_sql = f"""
+SELECT receiptId, platform, receiptDateTime, itemCount, productNames, finalAmount, ingestTime FROM (
+  SELECT *, row_number() OVER (PARTITION BY receiptId
+                               ORDER BY ingestTime DESC, finalAmount DESC NULLS LAST, {tie_break}) AS rn
+  FROM receipts WHERE receiptId IS NOT NULL) WHERE rn = 1
+"""
+    reconciliation_sql = f"""
+WITH t AS ({receipt_totals_sql}),
+s AS (SELECT receiptId, arg_min_null(subtotalAmount, itemIndex) AS s_sub, arg_min_null(vatAmount, itemIndex) AS s_vat,
+             arg_min_null(totalAmount, itemIndex) AS s_tot, arg_min_null(finalAmount, itemIndex) AS s_fin
+      FROM (SELECT DISTINCT ON (receiptId, itemIndex) * FROM receipt_lines) GROUP BY receiptId),
+j AS (SELECT t.receiptId, s.s_fin, t.final_amount, list_sort(list_filter([
+        CASE WHEN s.s_fin IS NULL OR s.s_fin <> t.final_amount THEN 'finalAmount' END,
+        CASE WHEN s.s_sub IS NULL OR s.s_sub <> t.subtotal THEN 'subtotalAmount' END,
+        CASE WHEN s.s_tot IS NULL OR s.s_tot <> t.total THEN 'totalAmount' END,
+        CASE WHEN s.s_vat IS NULL OR s.s_vat <> t.vat_amount THEN 'vatAmount' END], lambda x: x IS NOT NULL)) AS fields
+      FROM t JOIN s USING (receiptId))
+SELECT receiptId, s_fin AS stored_final, final_amount, s_fin - final_amount AS diff_final, fields
+FROM j WHERE len(fields) > 0
+"""
+    return {"invoice_lines": invoice_lines_sql, "receipt_totals": receipt_totals_sql,
+            "receipts_from_lines": receipts_from_lines_sql, "label_dictionary": label_dictionary_sql,
+            "encoded_receipt_lines": encoded_lines_sql, "receipt_quarantine": quarantine_sql,
+            "receipt_upsert": upsert_sql, "receipt_reconciliation": reconciliation_sql}
+
+
+_REF = _ref_sql()
+INVOICE_LINES_SQL = _REF["invoice_lines"]
+RECEIPT_TOTALS_SQL = _REF["receipt_totals"]
+RECEIPTS_FROM_LINES_SQL = _REF["receipts_from_lines"]
+LABEL_DICTIONARY_SQL = _REF["label_dictionary"]
+ENCODED_RECEIPT_LINES_SQL = _REF["encoded_receipt_lines"]
+RECEIPT_QUARANTINE_SQL = _REF["receipt_quarantine"]
+RECEIPT_UPSERT_SQL = _REF["receipt_upsert"]
+RECEIPT_RECONCILIATION_SQL = _REF["receipt_reconciliation"]
