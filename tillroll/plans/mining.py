@@ -185,3 +185,122 @@ SELECT row_number() OVER (ORDER BY lift DESC, confidence DESC, support DESC, ant
             ELSE 'cross_sell' END AS strategy_tag
 FROM rules WHERE confidence >= 0.30 AND lift >= 1.20
 """
+
+
+def _mining_sql(min_support: float = 0.01, min_confidence: float = 0.30, min_lift: float = 1.20) -> dict[str, str]:
+    """Reference SQL for the item sets (up to three items), rules and shortlists."""
+    ms = repr(float(min_support))
+    itemsets = f"""
+WITH {BASKETS_SQL_CTE},
+i1 AS (SELECT item, count(*) AS c FROM exploded GROUP BY item),
+f1 AS (SELECT item FROM i1, total WHERE c / n >= {ms}),
+e AS (SELECT x.bid, x.item FROM exploded x JOIN f1 USING (item)),
+p2 AS (SELECT x.item AS a, y.item AS b, count(*) AS c FROM e x JOIN e y ON x.bid = y.bid AND x.item < y.item
+       GROUP BY 1, 2),
+f2 AS (SELECT a, b, c FROM p2, total WHERE c / n >= {ms}),
+e2 AS (SELECT x.bid, x.item AS a, y.item AS b FROM e x JOIN e y ON x.bid = y.bid AND x.item < y.item
+       JOIN f2 ON f2.a = x.item AND f2.b = y.item),
+p3 AS (SELECT a, b, z.item AS c3, count(*) AS c FROM e2 JOIN e z ON z.bid = e2.bid AND z.item > e2.b GROUP BY 1, 2, 3),
+sets AS (SELECT [item] AS items, c FROM i1, total WHERE c / n >= {ms}
+         UNION ALL SELECT [a, b], c FROM f2
+         UNION ALL SELECT [a, b, c3], c FROM p3, total WHERE c / n >= {ms})
+SELECT items, CAST(len(items) AS INTEGER) AS size, c AS count, c / n AS support FROM sets, total"""
+    splits = """
+splits AS (
+  SELECT [items[1]] AS a, [items[2]] AS c, support FROM fi WHERE size = 2
+  UNION ALL SELECT [items[2]], [items[1]], support FROM fi WHERE size = 2
+  UNION ALL SELECT [items[1]], [items[2], items[3]], support FROM fi WHERE size = 3
+  UNION ALL SELECT [items[2]], [items[1], items[3]], support FROM fi WHERE size = 3
+  UNION ALL SELECT [items[3]], [items[1], items[2]], support FROM fi WHERE size = 3
+  UNION ALL SELECT [items[1], items[2]], [items[3]], support FROM fi WHERE size = 3
+  UNION ALL SELECT [items[1], items[3]], [items[2]], support FROM fi WHERE size = 3
+  UNION ALL SELECT [items[2], items[3]], [items[1]], support FROM fi WHERE size = 3)"""
+    rules = f"""
+WITH fi AS ({itemsets}), {splits},
+r AS (SELECT s.a AS antecedents, s.c AS consequents, sa.support AS antecedent_support,
+             sc.support AS consequent_support, s.support, s.support / sa.support AS confidence,
+             s.support / sa.support / sc.support AS lift
+      FROM splits s JOIN fi sa ON sa.items = s.a JOIN fi sc ON sc.items = s.c)
+SELECT antecedents, consequents, antecedent_support, consequent_support, support, confidence, lift,
+       support - antecedent_support * consequent_support AS leverage,
+       CASE WHEN confidence >= 1 THEN 'inf'::DOUBLE ELSE (1 - consequent_support) / (1 - confidence) END AS conviction
+FROM r WHERE confidence >= {min_confidence!r} AND lift >= {min_lift!r}"""
+    text_rules = f"""
+WITH rules AS ({rules}),
+t AS (SELECT array_to_string(antecedents, ', ') AS antecedents_str, array_to_string(consequents, ', ') AS consequents_str,
+             * FROM rules)"""
+    table_cols = "antecedents_str, consequents_str, support, confidence, lift, leverage, conviction"
+    rule_table = f"""{text_rules}
+SELECT row_number() OVER (ORDER BY lift DESC, confidence DESC, support DESC, antecedents_str, consequents_str) AS rank,
+       {table_cols} FROM t"""
+    cross = f"""{text_rules}
+SELECT row_number() OVER (ORDER BY confidence DESC, lift DESC, support DESC, antecedents_str, consequents_str) AS rank,
+       {table_cols} FROM t ORDER BY rank LIMIT 10"""
+
+    def shortlist(cond: str) -> str:
+        return f"""
+WITH rules AS ({rules}),
+p AS (SELECT antecedents[1] AS antecedent, consequents[1] AS consequent, antecedent_support, consequent_support,
+             support, confidence, lift FROM rules WHERE len(antecedents) = 1 AND len(consequents) = 1),
+k AS (SELECT * FROM p WHERE {cond})
+SELECT row_number() OVER (ORDER BY lift DESC, confidence DESC, antecedent, consequent) AS rank, antecedent,
+       consequent, antecedent_support, consequent_support, support, confidence, lift FROM k ORDER BY rank LIMIT 10"""
+    item_support = f"""
+WITH fi AS ({itemsets})
+SELECT row_number() OVER (ORDER BY support DESC, items[1]) AS rank, items[1] AS item, count, support
+FROM fi WHERE size = 1"""
+    summary = f"""
+WITH {BASKETS_SQL_CTE},
+fi AS ({itemsets}), rules AS ({rules})
+SELECT CAST((SELECT count(*) FROM nonempty) AS BIGINT) AS transactions,
+       CAST((SELECT count(DISTINCT item) FROM exploded) AS BIGINT) AS unique_items,
+       CAST((SELECT count(*) FROM fi) AS BIGINT) AS frequent_itemsets,
+       CAST((SELECT count(*) FROM rules) AS BIGINT) AS rules,
+       {float(min_support)!r}::DOUBLE AS min_support, {min_confidence!r}::DOUBLE AS min_confidence,
+       {min_lift!r}::DOUBLE AS min_lift, 3 AS max_len"""
+    baskets_sql = f"WITH {BASKETS_SQL_CTE}\nSELECT receiptId, items, CAST(len(items) AS INTEGER) AS size FROM nonempty"
+    return {"frequent_itemsets": itemsets, "association_rules": rules, "rule_table": rule_table,
+            "cross_sell": cross, "item_support": item_support, "mining_summary": summary, "baskets": baskets_sql,
+            "bundles": shortlist("least(antecedent_support, consequent_support) <= 0.05"),
+            "shelf_convenience": shortlist("antecedent_support >= 0.05 AND consequent_support >= 0.05"),
+            "shelf_stimulation": shortlist("antecedent_support < 0.05 OR consequent_support < 0.05")}
+
+
+_MINING_SQL = _mining_sql()
+FREQUENT_ITEMSETS_SQL = _MINING_SQL["frequent_itemsets"]
+ASSOCIATION_RULES_SQL = _MINING_SQL["association_rules"]
+RULE_TABLE_SQL = _MINING_SQL["rule_table"]
+CROSS_SELL_SQL = _MINING_SQL["cross_sell"]
+ITEM_SUPPORT_SQL = _MINING_SQL["item_support"]
+MINING_SUMMARY_SQL = _MINING_SQL["mining_summary"]
+BASKETS_SQL = _MINING_SQL["baskets"]
+BUNDLES_SQL = _MINING_SQL["bundles"]
+SHELF_CONVENIENCE_SQL = _MINING_SQL["shelf_convenience"]
+SHELF_STIMULATION_SQL = _MINING_SQL["shelf_stimulation"]
+
+PLATFORM_RULES_SQL = f"""
+WITH b AS (
+  SELECT coalesce(lower(trim(platform)), 'unknown') AS platform,
+         list_sort(list_distinct(list_filter(
+           list_transform(string_split(productNames, '|'),
+                          lambda x: trim(regexp_replace(lower(x), '{PY_WS_CLASS}', ' ', 'g'), ' ')),
+           lambda k: k <> '' AND NOT contains(k, 'san pham bo sung')))) AS items
+  FROM receipts WHERE productNames IS NOT NULL),
+ne AS (SELECT row_number() OVER () AS bid, platform, items FROM b WHERE len(items) > 0),
+tot AS (SELECT platform, count(*)::DOUBLE AS n FROM ne GROUP BY platform),
+ex AS (SELECT bid, platform, unnest(items) AS item FROM ne),
+it AS (SELECT platform, item, count(*) AS c FROM ex GROUP BY 1, 2),
+pr AS (SELECT x.platform, x.item AS a, y.item AS b, count(*) AS c
+       FROM ex x JOIN ex y ON x.bid = y.bid AND x.item < y.item GROUP BY 1, 2, 3),
+sides AS (SELECT platform, a AS antecedent, b AS consequent, c FROM pr UNION ALL SELECT platform, b, a, c FROM pr),
+m AS (SELECT s.platform, s.antecedent, s.consequent, s.c / t.n AS support, ia.c / t.n AS sa, ic.c / t.n AS sc
+      FROM sides s JOIN tot t USING (platform)
+      JOIN it ia ON ia.platform = s.platform AND ia.item = s.antecedent
+      JOIN it ic ON ic.platform = s.platform AND ic.item = s.consequent),
+r AS (SELECT platform, antecedent, consequent, support, support / sa AS confidence, support / sa / sc AS lift
+      FROM m WHERE support >= 0.01 AND sa >= 0.01 AND sc >= 0.01)
+SELECT platform, antecedent, consequent, support, confidence, lift,
+       CASE WHEN lift >= 3 THEN 'strong_bundle' WHEN lift >= 2 THEN 'bundle_candidate' ELSE 'cross_sell' END
+         AS strategy_tag
+FROM r WHERE confidence >= 0.30 AND lift >= 1.20
+"""

@@ -48,3 +48,67 @@ def top_pairs(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
 def rule_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of support, confidence and lift."""
     return D.rule_metric_summary(_export(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the diagnostics, stated over the rule export's own SQL.
+def _report_sql() -> dict[str, str]:
+    from tillroll.plans.mining import BASKETS_SQL_CTE, PAIR_RULES_EXPORT_SQL, PY_WS_CLASS
+
+    export = f"export AS ({PAIR_RULES_EXPORT_SQL})"
+
+    def top(order: str, n: int = 20) -> str:
+        return f"""
+WITH {export}
+SELECT row_number() OVER (ORDER BY {order}) AS rank, antecedent, consequent,
+       antecedent || ' -> ' || consequent AS label, support, confidence, lift, strategy_tag
+FROM export ORDER BY rank LIMIT {n}"""
+    counts = "counts AS (SELECT antecedent, count(*) AS rules FROM export GROUP BY antecedent)"
+    filler_baskets = BASKETS_SQL_CTE.replace(" AND NOT contains(k, 'san pham bo sung')", "")
+    observed = f"""
+WITH {export}, {counts}, {filler_baskets},
+kept AS (SELECT antecedent, rules FROM counts ORDER BY rules DESC, antecedent LIMIT 20),
+hits AS (SELECT item AS antecedent, count(*) AS h FROM exploded WHERE item IN (SELECT antecedent FROM kept) GROUP BY item)
+SELECT row_number() OVER (ORDER BY coalesce(h, 0) / n DESC, antecedent) AS rank, antecedent, rules,
+       coalesce(h, 0) / n AS observed_support
+FROM kept LEFT JOIN hits USING (antecedent), total"""
+    metrics = """
+long AS (SELECT 0 AS i, 'support' AS metric, support AS v FROM export
+         UNION ALL SELECT 1, 'confidence', confidence FROM export UNION ALL SELECT 2, 'lift', lift FROM export),
+names AS (SELECT * FROM (VALUES (0, 'support'), (1, 'confidence'), (2, 'lift')) t(i, metric))"""
+    return {
+        "top_rules_by_lift": top("lift DESC, confidence DESC, antecedent, consequent"),
+        "top_rules_by_confidence": top("confidence DESC, lift DESC, antecedent, consequent"),
+        "strategy_mix": f"""
+WITH {export}
+SELECT strategy_tag, count(*) AS rules, count(*) / sum(count(*)) OVER () AS share FROM export GROUP BY strategy_tag""",
+        "top_antecedents": f"""
+WITH {export}, {counts},
+kept AS (SELECT antecedent, rules FROM counts ORDER BY rules DESC, antecedent LIMIT 12)
+SELECT row_number() OVER (ORDER BY rules DESC, antecedent) AS rank, antecedent, rules,
+       rules / sum(rules) OVER () AS share FROM kept""",
+        "observed_support": observed,
+        "top_pairs": f"""
+WITH {export},
+p AS (SELECT antecedent, consequent, max(support) AS support, max(confidence) AS confidence, max(lift) AS lift
+      FROM export GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY support DESC, lift DESC, antecedent, consequent) AS rank, antecedent, consequent,
+       antecedent || ' + ' || consequent AS label, support, confidence, lift
+FROM p ORDER BY rank LIMIT 20""",
+        "rule_metric_summary": f"""
+WITH {export}, {metrics},
+s AS (SELECT i, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+             quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+             max(v) AS max FROM long GROUP BY i)
+SELECT metric, coalesce(count, 0) AS count, mean, CASE WHEN count >= 2 THEN std END AS std, min, p25, p50, p75, max
+FROM names LEFT JOIN s USING (i)""",
+    }
+
+
+_REPORT_SQL = _report_sql()
+TOP_RULES_BY_LIFT_SQL = _REPORT_SQL["top_rules_by_lift"]
+TOP_RULES_BY_CONFIDENCE_SQL = _REPORT_SQL["top_rules_by_confidence"]
+STRATEGY_MIX_SQL = _REPORT_SQL["strategy_mix"]
+TOP_ANTECEDENTS_SQL = _REPORT_SQL["top_antecedents"]
+OBSERVED_SUPPORT_SQL = _REPORT_SQL["observed_support"]
+TOP_PAIRS_SQL = _REPORT_SQL["top_pairs"]
+RULE_METRIC_SUMMARY_SQL = _REPORT_SQL["rule_metric_summary"]
