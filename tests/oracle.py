@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -52,8 +53,11 @@ def _close(a, b, rel=1e-9) -> bool:
         if math.isinf(a) or math.isinf(b):
             return a == b
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19] or a == b
+    if isinstance(a, datetime.date) and isinstance(b, datetime.date):
+        if isinstance(a, datetime.datetime) != isinstance(b, datetime.datetime):
+            a = a.date() if isinstance(a, datetime.datetime) else a
+            b = b.date() if isinstance(b, datetime.datetime) else b
+        return a == b
     return a == b
 
 

@@ -63,3 +63,41 @@ def write_assortment_report(spark: SparkSession, data_dir: str, out_dir: str) ->
                      "assortment_share": A.assortment_share(summary)}.items():
         write_csv(df, os.path.join(out_dir, name))
     norm.unpersist()
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the assortment reports.
+def _assortment_sql() -> dict[str, str]:
+    from tillroll.plans.sql_fragments import py_trim
+
+    p = f"lower({py_trim('platform')})"
+    price = py_trim("sale_price")
+    norm = f"""
+n0 AS (SELECT product_id,
+              CASE WHEN contains({p}, 'bhx') THEN 'BHX' WHEN contains({p}, 'tiki') THEN 'Tiki'
+                   WHEN contains({p}, 'lotte') THEN 'Lotte Mart' WHEN contains({p}, 'winmart') THEN 'WinMart' END
+                AS platform,
+              coalesce(lower({py_trim('brand')}), 'unknown') AS brand,
+              CASE WHEN regexp_full_match({price}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                   THEN TRY_CAST({price} AS DOUBLE) END AS price, category FROM listings),
+norm AS (SELECT * FROM n0 WHERE platform IS NOT NULL AND product_id IS NOT NULL AND product_id <> ''
+         AND price IS NOT NULL)"""
+    summary = f"""{norm},
+s AS (SELECT platform, count(DISTINCT product_id) AS products, avg(price) AS avg_price,
+             quantile_cont(price, 0.5) AS median_price FROM norm GROUP BY 1)"""
+    return {
+        "normalize_assortment": f"WITH {norm}\nSELECT * FROM norm",
+        "assortment_summary": f"""WITH {summary}
+SELECT row_number() OVER (ORDER BY products DESC, platform) AS rank, * FROM s""",
+        "top_brands_by_products": f"""WITH {norm},
+c AS (SELECT brand, count(DISTINCT product_id) AS products FROM norm GROUP BY 1)
+SELECT row_number() OVER (ORDER BY products DESC, brand) AS rank, brand, products FROM c ORDER BY rank LIMIT 10""",
+        "assortment_share": f"""WITH {summary}
+SELECT platform, products, 100.0::DOUBLE * products / sum(products) OVER () AS share_pct FROM s""",
+    }
+
+
+_ASSORTMENT_SQL = _assortment_sql()
+NORMALIZE_ASSORTMENT_SQL = _ASSORTMENT_SQL["normalize_assortment"]
+ASSORTMENT_SUMMARY_SQL = _ASSORTMENT_SQL["assortment_summary"]
+TOP_BRANDS_BY_PRODUCTS_SQL = _ASSORTMENT_SQL["top_brands_by_products"]
+ASSORTMENT_SHARE_SQL = _ASSORTMENT_SQL["assortment_share"]
