@@ -154,3 +154,124 @@ def product_copurchase_edges(spark: SparkSession, data_dir: str, pattern: str =
     products = build_products(spark, data_dir).persist()
     balanced, report = downsample(products, pattern, seed)
     return G.copurchase_edges(balanced, sum(a for _, a in report.values()))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for the listing jobs.
+def _listing_sql() -> dict[str, str]:
+    from tillroll.plans.sql_fragments import PLAIN_NUMBER, WS, key, label, text
+
+    def fold(x: str) -> str:
+        trimmed = f"regexp_replace(lower(coalesce({x}, '')), '^{WS}+|{WS}+$', '', 'g')"
+        return f"regexp_replace(strip_accents({trimmed}), '{WS}+', ' ', 'g')"
+
+    def whole(x: str) -> str:
+        t = text(x)
+        return (f"(CASE WHEN regexp_full_match({t}, '{PLAIN_NUMBER}') THEN "
+                f"greatest(coalesce(TRY_CAST(trunc(TRY_CAST({t} AS DOUBLE)) AS BIGINT), 0), 0) ELSE 0 END)")
+
+    def any_part(x: str, parts) -> str:
+        return "(" + " OR ".join(f"contains({x}, '{p}')" for p in parts) + ")"
+
+    def tok(x: str, words) -> str:
+        return f"list_has_any(regexp_extract_all({x}, '[a-z0-9]+'), {list(words)!r})"
+
+    low_name = f"lower({text('product_name')})"
+    clean = f"""
+raw AS (SELECT *, row_number() OVER () AS ro FROM listings),
+clean AS (
+  SELECT {text('product_id')} AS product_id,
+         CASE WHEN {low_name} = '' THEN 'san pham' ELSE {low_name} END AS product_name,
+         {label('brand')} AS brand, {text('category')} AS category, {whole('original_price')} AS original_price,
+         {whole('sale_price')} AS sale_price, {whole('rating_count')} AS rating_count,
+         lower({text('frequently_bought')}) AS frequently_bought, {text('shop_type')} AS shop_type,
+         {text('discount_percent')} AS discount_percent, {label('platform')} AS platform,
+         {text('thumbnail_url')} AS thumbnail_url, {label('source_platform')} AS source_platform,
+         {text('product_url')} AS product_url, {text('crawl_timestamp')} AS crawl_timestamp, ro
+  FROM raw WHERE {text('product_id')} <> '')"""
+    fname, fcat = fold("product_name"), fold("category")
+    appliance = (f"({tok(fname, L.APPLIANCE_NAME_TOKENS)} OR {any_part(fname, L.APPLIANCE_NAME_PARTS)} "
+                 f"OR {any_part(fcat, L.APPLIANCE_CATEGORY_PARTS)})")
+    sellable = f"{clean},\nsellable AS (SELECT * FROM clean WHERE sale_price > 0 AND NOT {appliance})"
+    first = f"coalesce(nullif({fold('platform')}, ''), nullif({fold('source_platform')}, ''), nullif({fold('shop_type')}, ''), 'unknown')"
+    keyed_cols = f"""CASE WHEN contains({first}, 'winmart') THEN 'winmart' ELSE {first} END AS platform_key,
+         CASE WHEN product_id <> '' THEN regexp_replace(product_id, '_v[0-9]+$', '') ELSE {fold('product_name')} END AS base_id"""
+    keyed = f"""{sellable},
+k0 AS (SELECT *, {keyed_cols} FROM sellable),
+keyed AS (SELECT *, platform_key || '::' || base_id AS product_key FROM k0)"""
+    name_key = f"coalesce(nullif({key('product_name')}, ''), 'san pham')"
+    brand_key = f"coalesce(nullif({key('brand')}, ''), 'san pham')"
+
+    def vote(value: str, alias: str) -> str:
+        return f"""
+{alias}_c AS (SELECT product_key, {value} AS v, count(*) AS n, min(ro) AS f FROM keyed GROUP BY 1, 2),
+{alias}_w AS (SELECT product_key, arg_min(v, [-n, -length(v), f]) AS {alias} FROM {alias}_c GROUP BY 1)"""
+    merged = f"""{keyed},{vote(name_key, 'product_name')},{vote(brand_key, 'brand')},
+base AS (SELECT product_key, any_value(platform_key) AS platform_key,
+                CAST(greatest(max(rating_count), 1) AS BIGINT) AS rating_count,
+                arg_min(category, ro) AS raw_category, count(*) AS variant_rows FROM keyed GROUP BY 1),
+rel AS (SELECT product_key, list_sort(list_distinct(list(r))) AS frequently_bought FROM (
+          SELECT product_key, {key('t')} AS r FROM (SELECT product_key, unnest(string_split(frequently_bought, ',')) AS t
+          FROM keyed)) WHERE r <> '' GROUP BY 1),
+merged AS (SELECT base.product_key, platform_key, product_name, brand, rating_count, raw_category,
+                  coalesce(frequently_bought, []) AS frequently_bought, variant_rows
+           FROM base JOIN product_name_w USING (product_key) JOIN brand_w USING (product_key)
+           LEFT JOIN rel USING (product_key))"""
+    fmname, fraw = fold("product_name"), fold("raw_category")
+    category = "CASE " + " ".join(
+        f"WHEN {any_part(fmname, parts)}"
+        + (f" OR {tok(fmname, toks)}" if toks else "")
+        + (f" OR contains({fraw}, '{L.DRINK_CATEGORY_PART}')" if cat == "DoUong" else "")
+        + f" THEN '{cat}'" for cat, parts, toks in L.CATEGORY_RULES) + " ELSE 'Khac' END"
+    prices = f"""
+pr AS (SELECT product_key, sale_price AS p FROM keyed WHERE sale_price > 0),
+bounds AS (SELECT product_key, count(*) AS price_count, min(p) AS lo, max(p) AS hi FROM pr GROUP BY 1),
+rep AS (SELECT pr.product_key, CASE WHEN price_count >= 2 AND hi / lo >= 8 AND hi / lo <= 12 AND p >= lo * 7
+                                    THEN round_even(p / 10, 0) ELSE CAST(p AS DOUBLE) END AS p
+        FROM pr JOIN bounds USING (product_key)),
+robust AS (SELECT product_key, price_count,
+                  CAST(round_even((SELECT quantile_cont(rep.p, 0.5) FROM rep WHERE rep.product_key = b.product_key), 0)
+                       AS BIGINT) AS robust_price FROM bounds b)"""
+
+    def cap(p: str, name: str) -> str:
+        tenfold = f"(CASE WHEN {p} > {L.TENFOLD_CAP} THEN CAST(round_even({p} / 10, 0) AS BIGINT) ELSE {p} END)"
+        cut = (f"(CASE WHEN {tenfold} > {L.SPRAY_CAP} AND {any_part(fold(name), L.SPRAY_PARTS)} "
+               f"THEN CAST(round_even({tenfold} / 10, 0) AS BIGINT) ELSE {tenfold} END)")
+        return (f"(CASE WHEN {p} <= 0 THEN 0 WHEN {p} > {L.HARD_CAP} THEN {L.HARD_CAP_PRICE} "
+                f"ELSE greatest({cut}, {L.PRICE_FLOOR}) END)")
+    products = f"""{merged},{prices},
+prod AS (SELECT m.product_key AS product_id, product_name, brand, {cap('robust_price', 'product_name')} AS unitPrice,
+                rating_count, {category} AS category, platform_key AS platform, frequently_bought
+         FROM merged m JOIN robust USING (product_key))"""
+    fp = fold("product_name")
+    weight = (f"CASE WHEN {any_part(fp, L.PACK_PARTS)} THEN false WHEN {any_part(fp, L.WEIGHT_PARTS)} THEN true "
+              f"WHEN category = 'Rau' THEN true WHEN category = 'Thit' AND {any_part(fp, L.FRESH_MEAT_PARTS)} "
+              f"THEN true ELSE false END")
+    master_cols = ", ".join(L.MASTER_COLUMNS)
+    return {
+        "clean_master": f"WITH {clean}\nSELECT {master_cols} FROM clean",
+        "sellable_listings": f"""WITH {sellable}
+SELECT product_id, product_name, brand, category, sale_price, rating_count, frequently_bought, platform FROM sellable""",
+        "listing_keys": f"""WITH {clean},
+k0 AS (SELECT *, {keyed_cols} FROM clean)
+SELECT product_id, platform_key, base_id, platform_key || '::' || base_id AS product_key FROM k0""",
+        "merged_variants": f"WITH {merged}\nSELECT * FROM merged",
+        "product_categories": f"WITH {merged}\nSELECT product_key, product_name, {category} AS category FROM merged",
+        "robust_prices": f"WITH {keyed},{prices}\nSELECT product_key, price_count, robust_price FROM robust",
+        "capped_prices": f"""WITH {merged},{prices}
+SELECT product_key, robust_price, {cap('robust_price', 'product_name')} AS unitPrice
+FROM robust JOIN merged USING (product_key)""",
+        "build_products": f"WITH {products}\nSELECT * FROM prod WHERE unitPrice > 0",
+        "sold_by_weight": f"WITH {products}\nSELECT product_id, category, {weight} AS sold_by_weight FROM prod WHERE unitPrice > 0",
+    }
+
+
+_LISTING_SQL = _listing_sql()
+CLEAN_MASTER_SQL = _LISTING_SQL["clean_master"]
+SELLABLE_LISTINGS_SQL = _LISTING_SQL["sellable_listings"]
+LISTING_KEYS_SQL = _LISTING_SQL["listing_keys"]
+MERGED_VARIANTS_SQL = _LISTING_SQL["merged_variants"]
+PRODUCT_CATEGORIES_SQL = _LISTING_SQL["product_categories"]
+ROBUST_PRICES_SQL = _LISTING_SQL["robust_prices"]
+CAPPED_PRICES_SQL = _LISTING_SQL["capped_prices"]
+BUILD_PRODUCTS_SQL = _LISTING_SQL["build_products"]
+SOLD_BY_WEIGHT_SQL = _LISTING_SQL["sold_by_weight"]
