@@ -271,28 +271,28 @@ def cross_sell(rules: DataFrame, top: int = 10) -> DataFrame:
 
 SHORTLIST_COLUMNS = ["rank", "antecedent", "consequent", "antecedent_support", "consequent_support",
                      "support", "confidence", "lift"]
-_SHORTLIST_ORDER = [F.col("lift").desc(), F.col("confidence").desc(), F.col("antecedent").asc(),
-                    F.col("consequent").asc()]
+def _shortlist_order() -> list[Column]:
+    return [F.col("lift").desc(), F.col("confidence").desc(), F.col("antecedent").asc(), F.col("consequent").asc()]
 
 
 def bundles(rules: DataFrame, popular: float = 0.05, top: int = 10) -> DataFrame:
     """Pair rules involving a rarely bought item (either support at most ``popular``)."""
     pr = pair_rules(rules).where(F.least("antecedent_support", "consequent_support") <= popular)
-    return ranked_top(pr, _SHORTLIST_ORDER, top).select(*SHORTLIST_COLUMNS)
+    return ranked_top(pr, _shortlist_order(), top).select(*SHORTLIST_COLUMNS)
 
 
 def shelf_convenience(rules: DataFrame, popular: float = 0.05, top: int = 10) -> DataFrame:
     """Pair rules between two popular items: place them close together."""
     pr = pair_rules(rules).where((F.col("antecedent_support") >= popular)
                                  & (F.col("consequent_support") >= popular))
-    return ranked_top(pr, _SHORTLIST_ORDER, top).select(*SHORTLIST_COLUMNS)
+    return ranked_top(pr, _shortlist_order(), top).select(*SHORTLIST_COLUMNS)
 
 
 def shelf_stimulation(rules: DataFrame, popular: float = 0.05, top: int = 10) -> DataFrame:
     """Pair rules failing the popularity test: place them apart."""
     pr = pair_rules(rules).where((F.col("antecedent_support") < popular)
                                  | (F.col("consequent_support") < popular))
-    return ranked_top(pr, _SHORTLIST_ORDER, top).select(*SHORTLIST_COLUMNS)
+    return ranked_top(pr, _shortlist_order(), top).select(*SHORTLIST_COLUMNS)
 
 
 def item_support(itemsets: DataFrame) -> DataFrame:
