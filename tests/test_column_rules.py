@@ -25,7 +25,7 @@ def test_labels(spark):
 
 
 def test_clean_text_replaces_odd_blanks(spark):
-    got = one_col(spark, ["﻿Sữa  tươi\t\x01x ", None, "   "], lambda c: T.clean_text(c, lower=True))
+    got = one_col(spark, ["\ufeffSữa  tươi\t\x01x ", None, "   "], lambda c: T.clean_text(c, lower=True))
     assert got == ["sữa tươi x", "", ""]
 
 

@@ -95,8 +95,9 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
               mode: str = "overwrite") -> None:
     """Write a headered UTF-8 CSV folder with a fixed column order.
 
-    Array columns are joined with ``, ``. Overwrite mode makes a rerun after
-    a failure replace partial output instead of duplicating it.
+    Array columns are joined with ``, ``; leading and trailing blanks in
+    values are kept. Overwrite mode makes a rerun after a failure replace
+    partial output instead of duplicating it.
     """
     cols: list[Column] = []
     for field in df.select(*(columns or df.columns)).schema.fields:
@@ -107,6 +108,7 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
             c = c.cast("string")
         cols.append(c.alias(field.name))
     (df.select(cols).write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
 

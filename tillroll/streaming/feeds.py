@@ -25,7 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tillroll.functions.text import parse_day_first
 from tillroll.operators.mining import _pairs, basket_items
@@ -66,8 +66,9 @@ def _read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
 
 # --- hourly sales -----------------------------------------------------------
 
-ACCEPTED_SCHEMA = StructType.fromDDL("hour timestamp, platform string, receiptId string, revenue bigint")
-LATE_SCHEMA = StructType.fromDDL("late_lines bigint, unreadable_lines bigint")
+ACCEPTED_SCHEMA = StructType([StructField("hour", TimestampType()), StructField("platform", StringType()),
+                              StructField("receiptId", StringType()), StructField("revenue", LongType())])
+LATE_SCHEMA = StructType([StructField("late_lines", LongType()), StructField("unreadable_lines", LongType())])
 
 
 def hourly_sales_stream(lines: DataFrame, out_dir: str, checkpoint: str, lateness: str = "2 days") -> None:
@@ -136,9 +137,10 @@ def deduplicated_receipts(spark: SparkSession, sink: str, schema: StructType) ->
 
 # --- running pair counts ----------------------------------------------------
 
-PAIR_SCHEMA = StructType.fromDDL("item_a string, item_b string, pair_count bigint")
-ITEM_SCHEMA = StructType.fromDDL("item string, item_count bigint")
-SET_SCHEMA = StructType.fromDDL("sets bigint")
+PAIR_SCHEMA = StructType([StructField("item_a", StringType()), StructField("item_b", StringType()),
+                          StructField("pair_count", LongType())])
+ITEM_SCHEMA = StructType([StructField("item", StringType()), StructField("item_count", LongType())])
+SET_SCHEMA = StructType([StructField("sets", LongType())])
 
 
 def pair_count_stream(receipts: DataFrame, out_dir: str, checkpoint: str) -> None:
