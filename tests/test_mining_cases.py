@@ -41,7 +41,8 @@ def brute_itemsets(baskets, min_support, max_len):
 def test_ten_baskets(spark):
     mined = M.mine_itemsets(baskets_df(spark, TEN), 0.2, 3)
     sets = {tuple(r["items"]): r["count"] for r in mined.itemsets.collect()}
-    assert len(sets) == 10 and mined.transactions == 10 and mined.unique_items == 6
+    assert len(sets) == 10 and mined.transactions == 10 and mined.unique_items() == 6
+    assert mined.rows >= len(sets)
     rules = M.association_rules(mined.itemsets, 0.3, 1.2, mined.rows)
     got = {(tuple(r["antecedents"]), tuple(r["consequents"])): r for r in rules.collect()}
     assert len(got) == 14

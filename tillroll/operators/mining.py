@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.ranking import ranked_top
 from tillroll.functions.text import is_filler, item_key, split_list
 from tillroll.session import checkpoint_dir
-from tillroll.sources.tables import require_columns
+from tillroll.sources.tables import require_columns, spread
 
 BROADCAST_ROWS = 2_000_000
 
@@ -40,7 +40,7 @@ EXPORT_PARAMS = MiningParams(0.01, 0.30, 1.20, 3)
 INTERACTIVE_PARAMS = MiningParams(0.02, 0.30, 1.20, 2)
 
 
-def _maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+def _maybe_broadcast(df: DataFrame, rows: float, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast a side only when its counted size is under the limit."""
     return F.broadcast(df) if rows <= limit else df
 
@@ -87,16 +87,34 @@ def _pairs(basket: Column) -> Column:
 
 @dataclass
 class ItemsetResult:
-    """Frequent item sets with the counts needed downstream."""
+    """Frequent item sets with the counts needed downstream.
+
+    ``rows`` is a proven upper bound on the number of item-set rows (exact
+    for levels that were counted), used to decide broadcasts.
+    """
 
     itemsets: DataFrame
     transactions: int
-    unique_items: int
-    levels: list[int] = field(default_factory=list)
+    rows: float
+    item_counts: DataFrame | None = None
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def unique_items(self) -> int:
+        """Distinct items over all baskets, before support pruning."""
+        return 0 if self.item_counts is None else self.item_counts.select("item").distinct().count()
+
+    def release(self) -> None:
+        """Drop the cached intermediate tables."""
+        for df in self.cached:
+            df.unpersist()
+
 
-    @property
-    def rows(self) -> int:
-        return sum(self.levels)
+def _subset_count(size: Column, k: int) -> Column:
+    """C(size, k) as a double."""
+    out = F.lit(1.0)
+    for j in range(k):
+        out = out * (size - j) / (j + 1)
+    return out
 
 
 def mine_itemsets(baskets_df: DataFrame, min_support: float, max_len: int | None = 3,
@@ -107,20 +125,35 @@ def mine_itemsets(baskets_df: DataFrame, min_support: float, max_len: int | None
     (plus ``group`` first when given) with ``support = count / N`` compared
     unrounded against ``min_support``. With ``group`` every group (a shop,
     say) is mined on its own: N and all supports are within the group.
+
+    One pass over the baskets counts them and sums C(|b|, k) for k <= 3.
+    Since every frequent k-set occurs in at least min_support x N baskets,
+    there are at most sum C(|b|, k) / (min_support x N) of them; that bound
+    decides whether a level is broadcast, so bounded runs count no level.
+    Unbounded runs count each level to know when to stop and checkpoint the
+    per-basket candidates between levels to cut the lineage.
     """
     spark = baskets_df.sparkSession
     keys = [group] if group else []
     schema = ", ".join([f"{group} string"] * bool(group)
                        + ["items array<string>", "size int", "count bigint", "support double"])
+    items = spread(baskets_df.select(*keys, "items")).persist()
+    size = F.size("items").cast("double")
+    sums = [F.sum(_subset_count(size, k)).alias(f"_s{k}") for k in (1, 2, 3)]
+    cached = [items]
     if group:
-        totals = baskets_df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).persist()
-        n_groups = totals.count()
-        n_baskets = totals.agg(F.sum("_n")).first()[0] or 0
+        totals = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), *sums).persist()
+        cached.append(totals)
+        row = totals.agg(F.count(F.lit(1)), F.sum("_n"), F.min("_n"), *[F.sum(f"_s{k}") for k in (1, 2, 3)]).first()
+        n_groups, n_baskets, n_min, subsets = row[0], row[1] or 0, row[2] or 0, list(row[3:])
     else:
-        n_baskets = baskets_df.count()
+        row = items.agg(F.count(F.lit(1)), *sums).first()
+        n_groups, n_baskets, n_min, subsets = 1, row[0], row[0], list(row[1:])
     if n_baskets == 0:
-        return ItemsetResult(spark.createDataFrame([], schema), 0, 0)
-    items = baskets_df.select(*keys, "items")
+        return ItemsetResult(spark.createDataFrame([], schema), 0, 0.0)
+
+    def bound(k: int) -> float:
+        return (subsets[k - 1] or 0.0) / (min_support * n_min) if k <= 3 else float("inf")
 
     def frequent(counted: DataFrame) -> DataFrame:
         if group:
@@ -134,36 +167,38 @@ def mine_itemsets(baskets_df: DataFrame, min_support: float, max_len: int | None
 
     item_counts = (items.select(*keys, F.explode("items").alias("item")).groupBy(*keys, "item")
                    .agg(F.count(F.lit(1)).alias("count"))).persist()
-    unique_items = (item_counts.select("item").distinct().count() if group else item_counts.count())
     level1 = frequent(item_counts.select(*keys, F.array("item").alias("items"), "count")).persist()
-    sizes = [level1.count()]
-    item_counts.unpersist()
-    levels = [level1]
-    if (max_len is None or max_len >= 2) and sizes[0] >= 2:
+    cached += [item_counts, level1]
+    levels, rows = [level1], bound(1)
+    if max_len is None or max_len >= 2:
         # Prune each basket to its frequent items. The regroup is on basket
         # identity and a basket's rows come from one row of one partition,
         # so the partial collect_list collapses each basket before the shuffle.
         keyed = items.select(*keys, F.monotonically_increasing_id().alias("_b"), "items")
-        single = _maybe_broadcast(level1.select(*keys, F.element_at("items", 1).alias("item")), sizes[0])
+        single = _maybe_broadcast(level1.select(*keys, F.element_at("items", 1).alias("item")), bound(1))
         pruned = (keyed.select(*keys, "_b", F.explode("items").alias("item"))
                   .join(single, [*keys, "item"], "left_semi")
                   .groupBy(*keys, "_b").agg(F.array_sort(F.collect_list("item")).alias("basket"))
                   .where(F.size("basket") >= 2)).persist()
+        cached.append(pruned)
         candidates = pruned.select(*keys, "basket", F.explode(_pairs(F.col("basket"))).alias("items"))
         k = 2
         while True:
             counted = candidates.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("count"))
             level = frequent(counted).persist()
-            size = level.count()
-            if size == 0:
-                level.unpersist()
-                break
+            cached.append(level)
+            if max_len is None:
+                size_k = level.count()
+                if size_k == 0:
+                    break
+            else:
+                size_k = bound(k)
             levels.append(level)
-            sizes.append(size)
+            rows += size_k
             if max_len is not None and k >= max_len:
                 break
             # Keep, per basket, only its frequent k-sets, then extend them.
-            keep = _maybe_broadcast(level.select(*keys, "items"), size)
+            keep = _maybe_broadcast(level.select(*keys, "items"), size_k)
             found = candidates.join(keep, [*keys, "items"], "left_semi")
             if checkpoint_levels:
                 checkpoint_dir(spark)
@@ -172,11 +207,10 @@ def mine_itemsets(baskets_df: DataFrame, min_support: float, max_len: int | None
                 *keys, "basket",
                 F.explode(_k_subsets_extending(F.col("items"), F.col("basket"))).alias("items"))
             k += 1
-        pruned.unpersist()
     result = levels[0]
     for lv in levels[1:]:
         result = result.unionByName(lv)
-    return ItemsetResult(result, n_baskets, unique_items, sizes)
+    return ItemsetResult(result, n_baskets, rows, item_counts, cached)
 
 
 def frequent_itemsets(baskets_df: DataFrame, min_support: float = 0.01,
@@ -187,7 +221,7 @@ def frequent_itemsets(baskets_df: DataFrame, min_support: float = 0.01,
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.30,
-                      min_lift: float = 1.20, itemset_rows: int | None = None,
+                      min_lift: float = 1.20, itemset_rows: float | None = None,
                       group: str | None = None) -> DataFrame:
     """Every split A -> C of each frequent set of two or more items.
 
@@ -201,6 +235,7 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.30,
     """
     keys = [group] if group else []
     rows = itemset_rows if itemset_rows is not None else itemsets.count()
+
     multi = itemsets.where(F.col("size") >= 2)
     masks = F.expr("sequence(1, shiftleft(1, size) - 2)")
     splits = multi.select(*keys, "items", "support", F.explode(masks).alias("_m")).select(
@@ -323,11 +358,12 @@ def analyze(baskets_df: DataFrame, params: MiningParams = INTERACTIVE_PARAMS) ->
     """Mine item sets and rules once and derive every shortlist from them."""
     spark = baskets_df.sparkSession
     mined = mine_itemsets(baskets_df, params.min_support, params.max_len)
-    itemsets = mined.itemsets
-    rules = association_rules(itemsets, params.min_confidence, params.min_lift, mined.rows).persist()
+    itemsets = mined.itemsets.persist()
+    n_sets = itemsets.count()
+    rules = association_rules(itemsets, params.min_confidence, params.min_lift, n_sets).persist()
     n_rules = rules.count()
     summary = spark.createDataFrame(
-        [(mined.transactions, mined.unique_items, mined.rows, n_rules, float(params.min_support),
+        [(mined.transactions, mined.unique_items(), n_sets, n_rules, float(params.min_support),
           float(params.min_confidence), float(params.min_lift), params.max_len)],
         "transactions bigint, unique_items bigint, frequent_itemsets bigint, rules bigint, "
         "min_support double, min_confidence double, min_lift double, max_len int")

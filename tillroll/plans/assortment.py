@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import assortment as A
 from tillroll.operators import listings as L
-from tillroll.sources.tables import read_table, with_file_order, write_csv
+from tillroll.sources.tables import read_table, write_csv
 
 LISTINGS = "listings"
 
@@ -51,7 +51,7 @@ def assortment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_vs_sold_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median sold price against resolved listing prices per product name."""
-    products = L.build_products(L.clean_master(with_file_order(read_table(spark, data_dir, LISTINGS))))
+    products = L.build_products(L.clean_master(read_table(spark, data_dir, LISTINGS, file_order=True)))
     return A.listing_vs_sold_price(read_table(spark, data_dir, "receipt_lines"), products)
 
 

@@ -13,7 +13,7 @@ from tillroll.functions.text import fold
 from tillroll.operators import graph as G
 from tillroll.operators import listings as L
 from tillroll.operators import sampling as S
-from tillroll.sources.tables import read_table, with_file_order, write_csv, write_parquet
+from tillroll.sources.tables import read_table, write_csv, write_parquet
 
 LISTINGS = "listings"
 DEFAULT_SEED = 42
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.clean_master(with_file_order(read_table(spark, data_dir, LISTINGS)))
+    return L.clean_master(read_table(spark, data_dir, LISTINGS, file_order=True))
 
 
 def clean_master(spark: SparkSession, data_dir: str) -> DataFrame:

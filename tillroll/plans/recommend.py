@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tillroll.operators import mining as M
 from tillroll.operators import receipts as R
 from tillroll.operators import recommend as C
-from tillroll.sources.tables import read_table, require_columns, with_file_order, write_csv
+from tillroll.sources.tables import read_table, require_columns, write_csv
 
 RECEIPTS = "receipts"
 REFRESH_PARAMS = M.MiningParams(0.02, 0.30, 1.20, 2)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    receipts = with_file_order(read_table(spark, data_dir, RECEIPTS))
+    receipts = read_table(spark, data_dir, RECEIPTS, file_order=True)
     return R.invoice_lines(receipts)
 
 

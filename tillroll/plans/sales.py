@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import receipts as R
 from tillroll.operators import sales as S
-from tillroll.sources.tables import read_table, with_file_order, write_csv
+from tillroll.sources.tables import read_table, write_csv
 
 LINES = "receipt_lines"
 
 
 def _norm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.normalize_sales(with_file_order(read_table(spark, data_dir, LINES)))
+    return S.normalize_sales(read_table(spark, data_dir, LINES, file_order=True))
 
 
 def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:

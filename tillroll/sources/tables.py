@@ -42,9 +42,18 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, name)
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read Parquet table ``name`` from ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, file_order: bool = False,
+               spread_out: bool = False) -> DataFrame:
+    """Read Parquet table ``name`` from ``base_dir``.
+
+    ``file_order`` adds a ``_row_order`` column (file path, row index) taken
+    from the scan. ``spread_out`` spreads a table that arrives in fewer
+    partitions than there are cores (see ``spread``).
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    if file_order:
+        df = with_file_order(df)
+    return spread(df) if spread_out else df
 
 
 def with_file_order(df: DataFrame, name: str = "_row_order") -> DataFrame:
@@ -57,6 +66,17 @@ def with_file_order(df: DataFrame, name: str = "_row_order") -> DataFrame:
                                         F.col("_metadata.row_index").alias("r")))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a table over at least as many partitions as the cluster has cores.
+
+    A table that arrives in fewer partitions (one small file, one row group)
+    would run every downstream map task on one core; large scans already
+    have enough partitions and are returned unchanged.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_csv_text(spark: SparkSession, paths: str | Sequence[str], multiline: bool = False,
                   columns: Sequence[str] | None = None) -> DataFrame:
     """Read one or more headered UTF-8 CSV files as one all-text table.
