@@ -35,9 +35,11 @@ def dense_index(df: DataFrame, order: Sequence[Column], name: str = "id", start:
     (end with a unique key) for the numbering to be deterministic.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
+    # The input is read by the range sampler and by the shuffle, and the
+    # sorted partitions by the size count and the join: cache both.
+    ordered = df.persist().repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
     ordered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).persist()
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",

@@ -96,7 +96,7 @@ def pair_statistics(lines: DataFrame, min_support: float | None = None) -> DataF
     ``min_support`` items rarer than the threshold are dropped before pairs
     are formed, which cannot change any pair at or above it.
     """
-    pairs_in = lines.select("receipt_id", "product_key").distinct()
+    pairs_in = lines.select("receipt_id", "product_key").distinct().persist()
     n_receipts = pairs_in.select("receipt_id").distinct().count()
     n = float(max(n_receipts, 1))
     items = pairs_in.groupBy("product_key").agg(F.count(F.lit(1)).alias("n_item"))
