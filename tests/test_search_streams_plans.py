@@ -84,3 +84,27 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "productNames" in schema and "cashierName" not in schema and "storeAddress" not in schema
+
+
+def test_search_gram_index_and_regex_paths_match_brute_force(spark):
+    from tillroll.operators import recommend as C
+
+    names = ["Nước mắm Nam Ngư", "nước ngọt Pepsi", "Sữa chua Vinamilk", "Trà xanh 0 độ", "Bánh mì (kg)",
+             "mì gói Hảo Hảo", "ab", "", "NƯỚC SUỐI", "cà phê sữa đá", "sữa sữa sữa"]
+    catalog = spark.createDataFrame([(i + 1, f"k{i}", n) for i, n in enumerate(names)],
+                                    "product_id bigint, product_key string, product_name string")
+    queries = ["nước", "NƯỚC ", "mì", "sữa|trà", "(kg)", "c.+ phê", "zzz", "ữa s", "bia[", "*", "", None,
+               "nước", "xyzab", "a", "ab", "sữa sữa"]
+    requests = spark.createDataFrame([(i + 1, q) for i, q in enumerate(queries)], "request_id bigint, query string")
+    got = {}
+    for r in C.search_catalog(catalog, requests, limit=3).collect():
+        got.setdefault(r["request_id"], []).append(r["product_id"])
+    for i, q in enumerate(queries):
+        text = (q or "").strip().lower()
+        try:
+            pat = re.compile(text)
+        except re.error:
+            assert i + 1 not in got
+            continue
+        want = [pid for pid, n in enumerate(names, 1) if not text or pat.search(n.lower())][:3]
+        assert sorted(got.get(i + 1, [])) == want, text

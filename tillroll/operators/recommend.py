@@ -194,19 +194,74 @@ def search_patterns(requests: DataFrame) -> DataFrame:
     return with_q.join(distinct_q, "q")
 
 
+REGEX_META = r"[\\^$.|?*+()\[\]{}]"
+GRAM = 3
+
+
+def char_grams(text: Column, n: int = GRAM) -> Column:
+    """Distinct substrings of ``n`` characters of ``text`` (empty when shorter)."""
+    width = F.lit(n)
+    return F.when(F.length(text) >= n, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, width)))).otherwise(F.array())
+
+
+def _literal_matches(cat: DataFrame, literal: DataFrame, n_literal: int) -> DataFrame:
+    """Products whose name contains each literal pattern, found through a gram index.
+
+    A pattern without regex syntax matches exactly the names that contain it,
+    and such a name contains every ``GRAM``-character piece of the pattern.
+    Each pattern is joined, on its rarest piece in the catalog, to the
+    (piece, product) index and the candidates are checked with ``contains``.
+    An equi-join on the piece replaces a pattern x product loop; a piece
+    held by a large share of products is split by adaptive skew handling.
+    """
+    index = cat.select("product_id", F.explode(char_grams(F.col("_name"))).alias("gram"))
+    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
+    pieces = literal.select("q", F.explode(char_grams(F.col("q"))).alias("gram"))
+    rarest = (pieces.join(freq, "gram", "left")
+              .groupBy("q").agg(F.min_by("gram", F.struct(F.coalesce("_df", F.lit(0)), F.col("gram"))).alias("gram")))
+    candidates = index.join(_maybe_broadcast(rarest, n_literal), "gram").select("q", "product_id")
+    return (candidates.join(cat, "product_id")
+            .where(F.col("_name").contains(F.col("q"))))
+
+
+def _pattern_matches(cat: DataFrame, patterns: DataFrame, n_patterns: int) -> DataFrame:
+    """Products whose name matches each regex pattern, the patterns broadcast.
+
+    A regex has no index to join on, so every product is tested against
+    every pattern. The pattern list is broadcast in slices of at most the
+    broadcast limit, so a long list never turns into a shuffled cross product.
+    """
+    slices = max(1, -(-n_patterns // BROADCAST_ROWS))
+    if slices == 1:
+        return cat.join(F.broadcast(patterns), F.expr("_name rlike q"))
+    tagged = patterns.withColumn("_slice", F.pmod(F.xxhash64("q"), F.lit(slices)))
+    out = None
+    for i in range(slices):
+        part = cat.join(F.broadcast(tagged.where(F.col("_slice") == i).drop("_slice")), F.expr("_name rlike q"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def search_catalog(catalog: DataFrame, requests: DataFrame, limit: int = 200) -> DataFrame:
     """Up to ``limit`` catalog products per request whose name matches its pattern.
 
-    Each distinct valid pattern is matched once against the catalog; the
-    empty pattern takes the first products by id without any matching.
-    Results are joined back to the requests on the pattern.
+    Each distinct valid pattern is matched once against the catalog: plain
+    text of ``GRAM`` or more characters through the gram index, anything
+    else (regex syntax, very short text) by testing every product. The empty
+    pattern takes the first products by id without any matching. Results are
+    joined back to the requests on the pattern.
     """
     pats = search_patterns(requests).persist()
-    distinct_valid = pats.where("valid AND q != ''").select("q").distinct().persist()
-    n_pats = distinct_valid.count()
+    distinct_valid = (pats.where("valid AND q != ''").select("q").distinct()
+                      .withColumn("_literal", ~F.col("q").rlike(REGEX_META) & (F.length("q") >= GRAM))).persist()
+    counts = {r["_literal"]: r["n"] for r in distinct_valid.groupBy("_literal").agg(F.count(F.lit(1)).alias("n")).collect()}
     cat = catalog.select("product_id", "product_key", "product_name",
                          F.lower(F.col("product_name")).alias("_name"))
-    matched = cat.join(_maybe_broadcast(distinct_valid, n_pats), F.expr("_name rlike q"))
+    literal = distinct_valid.where("_literal").select("q")
+    other = distinct_valid.where("NOT _literal").select("q")
+    matched = _literal_matches(cat, literal, counts.get(True, 0)).unionByName(
+        _pattern_matches(cat, other, counts.get(False, 0)))
     top = matched.withColumn("_r", rank_within(["q"], [F.col("product_id")])).where(F.col("_r") <= limit)
     everything = cat.orderBy("product_id").limit(limit).withColumn("q", F.lit(""))
     hits = top.select("q", "product_id", "product_key", "product_name").unionByName(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import receipts as R
+from tillroll.sources import fs
 from tillroll.sources.tables import read_table, require_columns, write_csv, write_parquet
 
 RECEIPTS = "receipts"
@@ -106,13 +107,9 @@ def receipt_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.latest_per_receipt(read_table(spark, data_dir, RECEIPTS)).select(*UPSERT_COLUMNS)
 
 
-def _committed_version(target_dir: str) -> str | None:
-    marker = os.path.join(target_dir, "_CURRENT")
-    if os.path.exists(marker):
-        with open(marker, encoding="utf-8") as f:
-            name = f.read().strip()
-        return os.path.join(target_dir, name) if name else None
-    return None
+def _committed_version(spark: SparkSession, target_dir: str) -> str | None:
+    name = (fs.read_text(spark, os.path.join(target_dir, "_CURRENT")) or "").strip()
+    return os.path.join(target_dir, name) if name else None
 
 
 def upsert_receipts(spark: SparkSession, batch: DataFrame, target_dir: str) -> DataFrame:
@@ -122,22 +119,21 @@ def upsert_receipts(spark: SparkSession, batch: DataFrame, target_dir: str) -> D
     per id) is written to a fresh version folder, and only then is the
     ``_CURRENT`` marker switched to it. A run that stops before the switch
     leaves the current version untouched, and because the reduction is
-    idempotent, rerunning the same batch gives the same table.
+    idempotent, rerunning the same batch gives the same table. Folder and
+    marker go through Hadoop's FileSystem, so the table may live on HDFS or
+    an object store.
     """
-    current_path = _committed_version(target_dir)
+    current_path = _committed_version(spark, target_dir)
     merged = batch
     if current_path:
         current = spark.read.parquet(current_path)
         merged = current.unionByName(batch.select(*current.columns))
     reduced = R.latest_per_receipt(merged)
-    versions = [d for d in (os.listdir(target_dir) if os.path.isdir(target_dir) else []) if d.startswith("v")]
+    versions = [d for d in fs.child_names(spark, target_dir) if d.startswith("v")]
     nxt = 1 + max([int(d[1:]) for d in versions if d[1:].isdigit()] or [0])
     path = os.path.join(target_dir, f"v{nxt:06d}")
     write_parquet(reduced, path)
-    tmp = os.path.join(target_dir, "_CURRENT.tmp")
-    with open(tmp, "w", encoding="utf-8") as f:
-        f.write(f"v{nxt:06d}")
-    os.replace(tmp, os.path.join(target_dir, "_CURRENT"))
+    fs.write_text_replacing(spark, os.path.join(target_dir, "_CURRENT"), f"v{nxt:06d}")
     return spark.read.parquet(path)
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillroll.sources import fs
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns a job needs; the message names them."""
@@ -34,9 +36,15 @@ def require_any(df: DataFrame, options: Sequence[str], table: str = "input") ->
     raise MissingColumnsError(f"{table} needs one of the columns: {', '.join(options)}")
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``base_dir`` (``name.parquet`` or ``name``)."""
+def table_path(base_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of table ``name`` under ``base_dir`` (``name.parquet`` or ``name``).
+
+    With a session the test goes through Hadoop's FileSystem, so it also
+    holds for HDFS or object-store folders.
+    """
     candidate = os.path.join(base_dir, f"{name}.parquet")
+    if spark is not None:
+        return candidate if fs.exists(spark, candidate) else os.path.join(base_dir, name)
     if "://" in base_dir or os.path.exists(candidate):
         return candidate
     return os.path.join(base_dir, name)
@@ -50,7 +58,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, file_order: bool =
     from the scan. ``spread_out`` spreads a table that arrives in fewer
     partitions than there are cores (see ``spread``).
     """
-    df = spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name, spark))
     if file_order:
         df = with_file_order(df)
     return spread(df) if spread_out else df

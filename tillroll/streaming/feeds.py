@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tillroll.functions.text import parse_day_first
 from tillroll.operators.mining import _pairs, basket_items
+from tillroll.sources import fs
 
 BATCH = "batch_id"
 
@@ -59,7 +60,7 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
-    if os.path.isdir(sink) and any(d.startswith(f"{BATCH}=") for d in os.listdir(sink)):
+    if any(d.startswith(f"{BATCH}=") for d in fs.child_names(spark, sink)):
         return spark.read.parquet(sink)
     return spark.createDataFrame([], StructType(schema.fields + [StructField(BATCH, LongType())]))
 
