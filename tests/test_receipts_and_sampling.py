@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -110,3 +111,30 @@ def test_weighted_key_prefers_heavy_items(spark):
     heavy = sum(1 for r in drawn if r["w"] == 50)
     assert len(drawn) == 100 and heavy > 90
     assert math.isfinite(drawn[0]["key"])
+
+
+def test_upsert_batches_keep_latest_arrival_and_rerun_is_idempotent(spark, tmp_path):
+    from tillroll.plans import receipts as PR
+    from tillroll.sources import fs
+
+    schema = "receiptId string, ingestTime timestamp, finalAmount long, platform string"
+    # made-up receipt feed: r1 resubmitted later, r2 sent twice in one batch, a null id
+    first = spark.createDataFrame([
+        ("r1", datetime(2025, 1, 1, 9), 1000, "a"),
+        ("r2", datetime(2025, 1, 1, 10), 2000, "b"),
+        ("r2", datetime(2025, 1, 1, 10), 2000, "b"),
+        (None, datetime(2025, 1, 1, 11), 5, "c")], schema)
+    second = spark.createDataFrame([
+        ("r1", datetime(2025, 1, 2, 9), 1500, "a"),
+        ("r3", datetime(2025, 1, 2, 9), 3000, "c"),
+        ("r2", datetime(2024, 12, 31, 9), 9999, "b")], schema)
+    target = str(tmp_path / "receipts_current")
+    PR.upsert_receipts(spark, first, target)
+    got = PR.upsert_receipts(spark, second, target)
+    want = {("r1", 1500), ("r2", 2000), ("r3", 3000)}
+    assert {(r["receiptId"], r["finalAmount"]) for r in got.collect()} == want
+    assert fs.read_text(spark, os.path.join(target, "_CURRENT")).strip() == "v000002"
+    again = PR.upsert_receipts(spark, second, target)
+    assert sorted(again.collect()) == sorted(got.collect())
+    assert fs.read_text(spark, os.path.join(target, "_CURRENT")).strip() == "v000003"
+    assert sorted(fs.child_names(spark, target)) == ["v000001", "v000002", "v000003"]

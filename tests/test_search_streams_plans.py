@@ -21,6 +21,13 @@ def test_search_matches_python_regex(spark, data_root):
     for r in recommend.search_catalog(spark, folder).collect():
         got.setdefault(r["request_id"], []).append(r["product_id"])
     invalid = {r["request_id"] for r in recommend.invalid_searches(spark, folder).collect()}
+    broken = set()
+    for req in requests:
+        try:
+            re.compile((req["query"] or "").strip().lower())
+        except re.error:
+            broken.add(req["request_id"])
+    assert invalid == broken
     for req in requests:
         q = (req["query"] or "").strip().lower()
         try:

@@ -232,8 +232,14 @@ def latest_per_receipt(receipts: DataFrame) -> DataFrame:
 
 
 def first_per_receipt(receipts: DataFrame) -> DataFrame:
-    """One row per non-null receiptId: its earliest arrival."""
+    """One row per non-null receiptId: its earliest arrival.
+
+    Arrivals at the same time are ordered by their remaining columns
+    (smaller first, nulls first), so the pick does not depend on the order
+    rows are read. ``min`` over a struct is a partial aggregate.
+    """
     cols = receipts.columns
+    rest = [c for c in cols if c not in ("receiptId", "ingestTime")]
     first = (receipts.where(F.col("receiptId").isNotNull()).groupBy("receiptId")
-             .agg(F.min_by(F.struct(*cols), F.col("ingestTime")).alias("_r")))
-    return first.select("_r.*")
+             .agg(F.min(F.struct("ingestTime", *rest)).alias("_r")))
+    return first.select("receiptId", "_r.*").select(*cols)

@@ -242,8 +242,16 @@ def top_products_by_lines(lines: DataFrame, top: int = 20) -> DataFrame:
 
 
 def late_receipt_monitor(receipts: DataFrame, late_after: str = "1 day") -> DataFrame:
-    """Per arrival day and platform: receipts arrived, arrived late, and with unreadable times."""
-    rows = receipts.where(F.col("receiptId").isNotNull()).dropDuplicates(["receiptId", "ingestTime"])
+    """Per arrival day and platform: receipts arrived, arrived late, and with unreadable times.
+
+    Rows repeated in (receiptId, ingestTime) count once. When such rows
+    disagree, the one with the smallest (platform, receiptDateTime), nulls
+    first, is kept, so the counts do not depend on the order rows are read.
+    The pick is a partial aggregate, combined on the map side.
+    """
+    rows = (receipts.where(F.col("receiptId").isNotNull()).groupBy("receiptId", "ingestTime")
+            .agg(F.min(F.struct("platform", "receiptDateTime")).alias("_r"))
+            .select("receiptId", "ingestTime", "_r.platform", "_r.receiptDateTime"))
     ts = parse_day_first(F.col("receiptDateTime")).cast("timestamp_ntz")
     shop = F.coalesce(F.lower(F.btrim(F.col("platform"))), F.lit("unknown"))
     return (rows.select(F.to_date("ingestTime").alias("arrival_day"), shop.alias("platform"), ts.alias("ts"),

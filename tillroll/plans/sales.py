@@ -191,7 +191,8 @@ WITH l AS ({INVOICE_LINES_SQL}), c AS (SELECT product_key, count(*) AS est_lines
 SELECT row_number() OVER (ORDER BY est_lines DESC, product_key) AS rank, product_key, est_lines
 FROM c ORDER BY rank LIMIT 20""",
         "late_receipt_monitor": f"""
-WITH r AS (SELECT DISTINCT ON (receiptId, ingestTime) * FROM receipts WHERE receiptId IS NOT NULL),
+WITH r AS (SELECT DISTINCT ON (receiptId, ingestTime) * FROM receipts WHERE receiptId IS NOT NULL
+           ORDER BY receiptId, ingestTime, platform NULLS FIRST, receiptDateTime NULLS FIRST),
 t AS (SELECT CAST(ingestTime AS DATE) AS arrival_day, coalesce(lower(trim(platform)), 'unknown') AS platform,
              {day_first('receiptDateTime')} AS ts, ingestTime FROM r)
 SELECT arrival_day, platform, count(*) AS arrived,

@@ -22,6 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder tree); 0 if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def child_names(spark: SparkSession, path: str, dirs_only: bool = True) -> list[str]:
     """Names of the entries directly under ``path``; empty if it does not exist."""
     fs, hpath = _fs_and_path(spark, path)

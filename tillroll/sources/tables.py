@@ -50,18 +50,29 @@ def table_path(base_dir: str, name: str, spark: SparkSession | None = None) -> s
     return os.path.join(base_dir, name)
 
 
+SPREAD_MIN_BYTES = 256 << 10
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, file_order: bool = False,
-               spread_out: bool = False) -> DataFrame:
+               spread_out: bool | None = None) -> DataFrame:
     """Read Parquet table ``name`` from ``base_dir``.
 
     ``file_order`` adds a ``_row_order`` column (file path, row index) taken
     from the scan. ``spread_out`` spreads a table that arrives in fewer
-    partitions than there are cores (see ``spread``).
+    partitions than there are cores (see ``spread``); by default this is done
+    for tables of at least ``SPREAD_MIN_BYTES`` on disk, so a large table
+    stored as one file does not run its text cleanup on one core while tiny
+    lookup tables are left alone.
     """
-    df = spark.read.parquet(table_path(base_dir, name, spark))
+    path = table_path(base_dir, name, spark)
+    df = spark.read.parquet(path)
     if file_order:
         df = with_file_order(df)
-    return spread(df) if spread_out else df
+    want = spark.sparkContext.defaultParallelism
+    if spread_out is None:
+        # Sizing lists the files, so it is only done when the scan is narrow.
+        spread_out = df.rdd.getNumPartitions() < want and fs.total_bytes(spark, path) >= SPREAD_MIN_BYTES
+    return spread(df, want) if spread_out else df
 
 
 def with_file_order(df: DataFrame, name: str = "_row_order") -> DataFrame:

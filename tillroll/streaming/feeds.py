@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tillroll.functions.text import parse_day_first
 from tillroll.operators.mining import _pairs, basket_items
+from tillroll.operators.receipts import first_per_receipt
 from tillroll.sources import fs
 
 BATCH = "batch_id"
@@ -122,8 +123,7 @@ def receipt_dedup_stream(receipts: DataFrame, sink: str, checkpoint: str) -> Non
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = (batch.where(F.col("receiptId").isNotNull()).groupBy("receiptId")
-                 .agg(F.min_by(F.struct(*columns), F.col("ingestTime")).alias("_r")).select("_r.*"))
+        first = first_per_receipt(batch)
         seen = _read_sink(spark, sink, receipts.schema)
         seen = seen.where(F.col(BATCH) < batch_id).select("receiptId")
         _write_batch(first.join(seen, "receiptId", "left_anti").select(*columns), sink, batch_id)
