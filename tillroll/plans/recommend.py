@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,14 +57,22 @@ def fallback_recommendations(spark: SparkSession, data_dir: str, min_support: fl
 
 
 def recommendation_refresh(spark: SparkSession, data_dir: str,
-                           params: M.MiningParams = REFRESH_PARAMS) -> DataFrame:
-    """The two-tier recommendation lists: strict rules first, pair statistics otherwise."""
+                           params: M.MiningParams = REFRESH_PARAMS, lines: DataFrame | None = None) -> DataFrame:
+    """The two-tier recommendation lists: strict rules first, pair statistics otherwise.
+
+    ``lines`` are the receipt lines when the caller already has them.
+    """
     strict = C.rule_recommendations(_strict_rules(spark, data_dir, params))
     low = fallback_support(params.min_support)
-    stats = C.pair_statistics(_lines(spark, data_dir), min_support=low)
+    stats = C.pair_statistics(lines if lines is not None else _lines(spark, data_dir), min_support=low)
     return C.tiered_recommendations(strict, C.fallback_recommendations(stats, low, 1.1))
 
 
+def _kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt lines kept (memory, spilling to disk) for jobs that read them twice."""
+    return _lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def write_refresh(spark: SparkSession, data_dir: str, out_dir: str,
                   params: M.MiningParams = REFRESH_PARAMS) -> DataFrame:
     """Rebuild and write the catalog, the tagged rule export and the recommendation lists."""
@@ -104,12 +113,16 @@ def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog product's first ten recommendations with catalog details."""
-    return C.product_recommendations(product_catalog(spark, data_dir), recommendation_refresh(spark, data_dir))
+    lines = _kept_lines(spark, data_dir)
+    return C.product_recommendations(C.product_catalog(lines),
+                                     recommendation_refresh(spark, data_dir, lines=lines))
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of catalog products per platform with at least one recommendation."""
-    return C.recommendation_coverage(product_catalog(spark, data_dir), recommendation_refresh(spark, data_dir))
+    lines = _kept_lines(spark, data_dir)
+    return C.recommendation_coverage(C.product_catalog(lines),
+                                     recommendation_refresh(spark, data_dir, lines=lines))
 
 
 # Reference SQL (DuckDB, tables registered as views by name) for the
