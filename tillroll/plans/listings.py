@@ -132,8 +132,12 @@ def downsample_dominant(spark: SparkSession, data_dir: str, pattern: str = "lott
 
 
 def quota_sample(spark: SparkSession, data_dir: str, total: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A popularity-weighted sample with per-shop quotas summing to ``total``."""
-    products = build_products(spark, data_dir)
+    """A popularity-weighted sample with per-shop quotas summing to ``total``.
+
+    The products feed the quota table and every step of the per-shop draw,
+    so they are built once and kept.
+    """
+    products = build_products(spark, data_dir).persist()
     shops = products.select("platform").distinct()
     w = rank_within([], [F.col("platform")])
     k = F.count(F.lit(1)).over(Window.partitionBy())
