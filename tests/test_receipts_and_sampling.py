@@ -138,3 +138,18 @@ def test_upsert_batches_keep_latest_arrival_and_rerun_is_idempotent(spark, tmp_p
     assert sorted(again.collect()) == sorted(got.collect())
     assert fs.read_text(spark, os.path.join(target, "_CURRENT")).strip() == "v000003"
     assert sorted(fs.child_names(spark, target)) == ["v000001", "v000002", "v000003"]
+
+
+def test_tables_and_markers_accept_file_system_uris(spark, data_root, tmp_path):
+    from tillroll.sources import fs
+    from tillroll.sources.tables import read_table
+
+    uri_dir = "file://" + os.path.join(data_root, "sf0.001")
+    assert read_table(spark, uri_dir, "receipts").count() == read_table(
+        spark, os.path.join(data_root, "sf0.001"), "receipts").count()
+    target = "file://" + str(tmp_path / "marker")
+    assert fs.read_text(spark, target + "/_CURRENT") is None and fs.child_names(spark, target) == []
+    fs.write_text_replacing(spark, target + "/_CURRENT", "v000001")
+    fs.write_text_replacing(spark, target + "/_CURRENT", "v000002")
+    assert fs.read_text(spark, target + "/_CURRENT") == "v000002"
+    assert fs.exists(spark, target) and fs.total_bytes(spark, target) == len("v000002")
