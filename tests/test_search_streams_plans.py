@@ -115,3 +115,16 @@ def test_search_gram_index_and_regex_paths_match_brute_force(spark):
             continue
         want = [pid for pid, n in enumerate(names, 1) if not text or pat.search(n.lower())][:3]
         assert sorted(got.get(i + 1, [])) == want, text
+
+
+def test_plain_text_search_plans_no_nested_loop(spark):
+    from tillroll.operators import recommend as C
+
+    catalog = spark.createDataFrame([(1, "k1", "Nước mắm"), (2, "k2", "Sữa chua")],
+                                    "product_id bigint, product_key string, product_name string")
+    requests = spark.createDataFrame([(1, "nước"), (2, "sữa chua")], "request_id bigint, query string")
+    literal = C.search_patterns(requests).where("valid").select("q").distinct()
+    plan = C._literal_matches(catalog.withColumn("_name", F.lower("product_name")), literal, 2)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert sorted((r["q"], r["product_id"]) for r in plan.collect()) == [("nước", 1), ("sữa chua", 2)]
