@@ -13,52 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.bloom import BLOCKS, bits_of, with_hit
 from tillroll.llm.tables import BLANKS, free_name, kept, read
 
-#: Bits in one block of the filter: what Spark's bitmap functions hold in one value.
-BLOCK_BITS = 32768
-#: Blocks of 4 KB in the filter, which is broadcast: 16 MB at most.
-BLOCKS = 4096
-
-
 def fingerprint(text: Column) -> Column:
     """SHA-256 of the text with each run of blanks as one space, in lowercase hex."""
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS, " "), 256)
 
 
-def _places(print_: Column, blocks: int) -> tuple[Column, list[Column]]:
-    """The filter block of a fingerprint and its two bits there."""
-    bits = [F.pmod(F.xxhash64(print_, F.lit(i)), F.lit(BLOCK_BITS)) for i in (1, 2)]
-    return F.pmod(F.xxhash64(print_), F.lit(blocks)), bits
-
-
-def shared_bits(prints: DataFrame, column: str, blocks: int = BLOCKS) -> DataFrame:
-    """First pass: for each filter block, a bitmap of the bits that two or more rows set."""
-    block, bits = _places(F.col(column), blocks)
-    bit_rows = prints.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit"))
-    shared = bit_rows.groupBy("block", "bit").count().where("count > 1")
-    return shared.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
-
-
-def with_may_repeat(rows: DataFrame, column: str, shared: DataFrame, flag: str, blocks: int = BLOCKS) -> DataFrame:
-    """Second pass: ``flag`` is false for rows whose fingerprint no other row can have."""
-    block, bits = _places(F.col(column), blocks)
-    names = [free_name(rows.columns, n) for n in ("filter_block", "filter_bits")]
-    shared = F.broadcast(shared.toDF(*names))
-
-    def is_set(bit: Column) -> Column:
-        byte = F.substr(F.col(names[1]), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))
-        return F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(
-            F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (bit % 8 + 1).cast("int"))) != 0
-
-    hit = F.coalesce(is_set(bits[0]) & is_set(bits[1]), F.lit(False))
-    return rows.join(shared, block == F.col(names[0]), "left").withColumn(flag, hit).drop(*names)
-
-
 def _groups(marked: DataFrame, id_col: str) -> DataFrame:
-    """For each fingerprint that may repeat, the smallest id and the number of rows."""
-    return marked.where("may_repeat").groupBy("text_sha256").agg(
-        F.min(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    """For each fingerprint that may repeat, the smallest id and the number of rows.
+
+    They are stored, so that Spark can split the join with them where one text has many copies.
+    """
+    return kept(marked.where("may_repeat").groupBy("text_sha256").agg(
+        F.min(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "equal-texts")
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,7 +39,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     where no equal text has an id. An empty table gives an empty result.
     """
     prints = kept(docs.select(F.col(id_col), fingerprint(F.col(text_col)).alias("text_sha256")), "fingerprints")
-    marked = with_may_repeat(prints, "text_sha256", shared_bits(prints, "text_sha256", blocks), "may_repeat", blocks)
+    marked = with_hit(prints, "text_sha256", bits_of(prints, "text_sha256", True, blocks), "may_repeat", blocks)
     repeated = marked.where("may_repeat").join(_groups(marked, id_col), "text_sha256")
     alone = marked.where("not may_repeat").withColumns({"keep_id": F.col(id_col), "group_size": F.lit(1).cast("long")})
     return repeated.unionByName(alone).select(
@@ -85,11 +54,11 @@ def first_of_equals(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stays, also where equal texts share the smallest id.
     """
     prints = kept(docs.select(F.col(id_col), fingerprint(F.col(text_col)).alias("text_sha256")), "fingerprints")
-    shared = kept(shared_bits(prints, "text_sha256", blocks), "shared-bits")
-    groups = _groups(with_may_repeat(prints, "text_sha256", shared, "may_repeat", blocks), id_col)
+    shared = kept(bits_of(prints, "text_sha256", True, blocks), "shared-bits")
+    groups = _groups(with_hit(prints, "text_sha256", shared, "may_repeat", blocks), id_col)
     sha, flag = (free_name(docs.columns, n) for n in ("text_sha256", "may_repeat"))
     groups = groups.select(F.col("text_sha256").alias(sha), F.col("keep_id").alias(first := free_name(docs.columns, "keep_id")))
-    marked = with_may_repeat(docs.withColumn(sha, fingerprint(F.col(text_col))), sha, shared, flag, blocks)
+    marked = with_hit(docs.withColumn(sha, fingerprint(F.col(text_col))), sha, shared, flag, blocks)
     repeated = (marked.where(F.col(flag)).join(groups, sha)
                 .where(F.col(id_col).eqNullSafe(F.col(first))).dropDuplicates([sha]))
     return marked.where(~F.col(flag)).select(docs.columns).unionByName(repeated.select(docs.columns))
