@@ -66,7 +66,11 @@ def first_runs(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def split_runs(data: np.ndarray, runs: np.ndarray, width: int, length: int) -> np.ndarray:
-    """Cut runs (first, last, at, bucket) where the distance to the q-gram passes a multiple of ``width``."""
+    """Cut runs (first, last, at, bucket) where the distance to the q-gram passes a multiple of ``width``.
+
+    A part's bucket is refined by the bytes that all windows of its stretch have in common. So
+    windows around an edit, which share a q-gram with the unedited text but no more, end here.
+    """
     first, last, at, bucket = runs.T
     low = (at - last) // width
     counts = (at - first) // width - low + 1
@@ -74,8 +78,10 @@ def split_runs(data: np.ndarray, runs: np.ndarray, width: int, length: int) -> n
     part = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + low[of]
     at = at[of]
     start, end = np.maximum(first[of], at - part * width - width + 1), np.minimum(last[of], at - part * width)
-    buckets = mix(bucket[of].view(np.uint64) + mix(part.astype(np.uint64) + np.uint64(width << 32)))
-    ids = mix(RangeHasher(data).ranges(start, end + length) + mix(buckets + (at - start).astype(np.uint64)))
+    hasher, common = RangeHasher(data), at - part * width
+    buckets = mix(hasher.ranges(common, common - width + 1 + length)
+                  + mix(bucket[of].view(np.uint64) + mix(part.astype(np.uint64) + np.uint64(width << 32))))
+    ids = mix(hasher.ranges(start, end + length) + mix(buckets + (at - start).astype(np.uint64)))
     return np.stack([start, end, at, buckets.view(np.int64), ids.view(np.int64)], axis=1)
 
 
