@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import free_name
+from tillroll.llm.tables import free_name, kept
 
 #: Bits in one block: what Spark's bitmap functions hold in one value.
 BLOCK_BITS = 32768
@@ -45,3 +45,15 @@ def with_hit(rows: DataFrame, column: str, bits: DataFrame, flag: str, blocks: i
     hit = F.coalesce(is_set(places[0]) & is_set(places[1]), F.lit(False))
     joined = rows.join(F.broadcast(bits.toDF(*names)), block == F.col(names[0]), "left")
     return joined.withColumn(flag, hit).drop(*names)
+
+
+def without(rows: DataFrame, column: str, gone: DataFrame) -> DataFrame:
+    """``rows`` less those whose ``column`` is in the one column of ``gone``.
+
+    Only rows that the filter can't clear are shuffled. Rows with a null there stay.
+    """
+    flag, value = free_name(rows.columns, "hit"), free_name(rows.columns, "gone")
+    gone = kept(gone.toDF(value), "removed-values")
+    marked = with_hit(rows, column, kept(bits_of(gone, value), "removed-bits"), flag)
+    unsure = marked.where(flag).join(gone, F.col(column) == F.col(value), "left_anti")
+    return marked.where(~F.col(flag)).unionByName(unsure).select(rows.columns)

@@ -180,6 +180,13 @@ def without_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
                                         F.col(cut)["n_spans"].alias("n_spans"))))
 
 
+def with_text_cut(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = LENGTH) -> DataFrame:
+    """``docs`` with the repeated passages gone from its text. Of a character that a cut runs through, nothing stays."""
+    rest = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
+    text = F.when(F.col("n_removed") == 0, F.col(text_col)).otherwise(F.replace(rest, F.lit("\ufffd"), F.lit("")))
+    return without_repeats(docs, text_col, id_col, length).withColumn(text_col, text).select(docs.columns)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once passages of 400 bytes or more that occur elsewhere are gone."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
