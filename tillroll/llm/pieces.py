@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -44,7 +45,9 @@ class PieceCoder:
                        if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.scores = [model.get_score(i) for i in range(size)]
         self.skipped = min(self.scores) - 10
-        self.names, self.words, self.pairs = names, {}, {}
+        self.names, self.words, self.pairs = names, _Words(self), {}
+        self.lengths = list(map(len, names))
+        self.joined = {name[k:k + 2] for name in self.pieces for k in range(len(name) - 1)}
         self.bytes = [names[i].replace(BLANK, " ").encode() for i in range(size)]
         for byte, i in self.byte_ids.items():
             self.bytes[i] = bytes([byte])
@@ -80,23 +83,14 @@ class PieceCoder:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of text within which pieces may join: a run of blanks and what follows it."""
+        if self.merges:
+            return self._merged_word(word)
         n = len(word)
-        best = [0.0] + [-np.inf] * n
-        last: list[tuple[int, int] | None] = [(-1, 0)] + [None] * n
-        scores, pairs, many, reached = self.scores, self.pairs, len(self.names), 0
+        best, last, reached = [0.0] + [-np.inf] * n, [(-1, 0)] + [None] * n, 0
         for end, (piece, length) in self.automaton.iter(word):
-            end += 1
-            if end > reached + 1:
-                self._skip(best, last, reached + 1, end)
-            reached = end - 1
-            start = end - length
-            if self.merges:
-                if last[end] is None:
-                    before = last[start][0]
-                    fits = before < 0 or pairs.get(before * many + piece)
-                    if fits or fits is None and self.may_follow(before, piece):
-                        best[end], last[end] = 0.0, (piece, start)
-            elif (score := best[start] + scores[piece]) > best[end]:
+            self._skip(best, last, reached + 1, end + 1)
+            reached, end, start = end, end + 1, end + 1 - length
+            if (score := best[start] + self.scores[piece]) > best[end]:
                 best[end], last[end] = score, (piece, start)
         self._skip(best, last, reached + 1, n + 1)
         out, at = [], n
@@ -106,6 +100,30 @@ class PieceCoder:
             at = start
         return [i for part in reversed(out) for i in part]
 
+    def _merged_word(self, word: str) -> list[int]:
+        # For each place, the piece that ends there: -1 where a character has none.
+        last, pairs, many = [-1] * (len(word) + 1), self.pairs, len(self.names)
+        for end, (piece, length) in self.automaton.iter(word):
+            if last[end + 1] < 0:
+                before = last[end + 1 - length]
+                if before < 0:
+                    last[end + 1] = piece
+                else:
+                    fits = pairs.get(before * many + piece)
+                    if fits or fits is None and self.may_follow(before, piece):
+                        last[end + 1] = piece
+        out, at, lengths = [], len(word), self.lengths
+        while at:
+            piece = last[at]
+            if piece >= 0:
+                out.append(piece)
+                at -= lengths[piece]
+            else:
+                out += reversed(self._bytes_of(word[at - 1]))
+                at -= 1
+        out.reverse()
+        return out
+
     def _skip(self, best: list[float], last: list, start: int, end: int) -> None:
         """Step over the characters before ``start`` to ``end`` where no piece ends."""
         for at in range(start, end):
@@ -122,15 +140,14 @@ class PieceCoder:
         text = BLANK + text.replace(" ", BLANK)
         # No piece goes on after a blank that follows a word, so words can be remembered.
         chunks = _CHUNKS.findall(text) if BLANK * 2 in text else [BLANK + w for w in text[1:].split(BLANK)]
-        words, out = self.words, []
-        for chunk in chunks:
-            ids = words.get(chunk)
-            if ids is None:
-                if len(words) >= CACHE_WORDS:
-                    words.clear()
-                ids = words[chunk] = b"".join(np.array(self.encode_word(part), "<u4").tobytes() for part in re.split("(\n)", chunk) if part)
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.words.__getitem__, chunks))
+
+    def remember(self, chunk: str) -> bytes:
+        """Ids of a chunk, split where no piece joins the characters, so that its parts are remembered too."""
+        cuts = [k for k in range(1, len(chunk)) if chunk[k - 1:k + 1] not in self.joined]
+        if cuts:
+            return b"".join([self.words[chunk[a:b]] for a, b in zip([0, *cuts], [*cuts, len(chunk)])])
+        return array("I", self.encode_word(chunk)).tobytes()
 
     def decode(self, ids: bytes) -> str:
         """The text that ``encode`` got."""
@@ -138,6 +155,21 @@ class PieceCoder:
         return whole.decode("utf-8", "replace")[1:]
 
 
+class _Words(dict):
+    """Ids of chunks, worked out when first asked for."""
+
+    def __init__(self, coder: PieceCoder):
+        super().__init__()
+        self.coder = coder
+
+    def __missing__(self, chunk: str) -> bytes:
+        found = self.coder.remember(chunk)
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        self[chunk] = found
+        return found
+
+
 @lru_cache(maxsize=2)
 def piece_coder(path: str, merges: bool = True) -> PieceCoder:
     """The coder of a model file, loaded once per worker process."""
