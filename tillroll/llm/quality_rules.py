@@ -26,6 +26,8 @@ TREES = 200
 TREE_ROWS = 256
 #: The share of good labelled texts that calibration may give up.
 GOOD_LOSS = 0.002
+#: Bad texts among those that the forest grows on, as a share of the good ones.
+BAD_SHARE = 0.05
 
 
 def _average_depth(n: np.ndarray) -> np.ndarray:
@@ -79,10 +81,16 @@ class IsolationForest:
 
 
 def calibrated(x: np.ndarray, good: np.ndarray, good_loss: float = GOOD_LOSS) -> IsolationForest | None:
-    """A forest over good texts whose threshold passes all but ``good_loss`` of them; None without any."""
+    """A forest whose threshold passes all but ``good_loss`` of the good texts; None without any.
+
+    It grows on good texts with a few bad ones among them. Without these, no tree
+    would split on a statistic that is the same in all good texts.
+    """
     if not good.any():
         return None
-    forest = IsolationForest.fit(x[good])
+    bad = np.flatnonzero(~good)
+    few = np.random.default_rng(7).permutation(bad)[:max(1, int(BAD_SHARE * good.sum()))]
+    forest = IsolationForest.fit(np.concatenate([x[good], x[few]]))
     scores = forest.score(x)
     usual = np.quantile(scores[good], 1 - good_loss)
     unusual = scores[~good & (scores > usual)]
