@@ -144,7 +144,8 @@ def amount_histogram(inv: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         return spark.createDataFrame([], schema)
     edges = histogram_edges(float(lo), float(hi), bins)
     edge_arr = F.array(*[F.lit(e) for e in edges])
-    step = (edges[-1] - edges[1]) / (bins - 1) if bins > 1 else 1.0
+    # When all amounts are 0, the edges fall together and every amount is in the first bin.
+    step = (edges[-1] - edges[1]) / (bins - 1) if bins > 1 and edges[-1] > edges[1] else 1.0
     guess = F.least(F.greatest(F.ceil((F.col("x") - F.lit(edges[1])) / F.lit(step)).cast("int") + 1, F.lit(1)), F.lit(bins))
     left = F.element_at(edge_arr, guess)
     right = F.element_at(edge_arr, guess + 1)
@@ -224,7 +225,8 @@ def monthly_basket_kpis(inv: DataFrame) -> DataFrame:
 def brand_revenue_by_platform(lines: DataFrame) -> DataFrame:
     """Lines, receipts and revenue per labelled brand within each labelled platform."""
     dl = lines.dropDuplicates(["receiptId", "itemIndex"])
-    return (dl.groupBy(label(F.col("platform")).alias("platform"), label(F.col("brand")).alias("brand"))
+    whole = {"max_len": 2**31 - 1}  # labels that differ only late in a long text stay apart
+    return (dl.groupBy(label(F.col("platform"), **whole).alias("platform"), label(F.col("brand"), **whole).alias("brand"))
             .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("receiptId").alias("receipts"),
                  F.sum(F.col("quantity") * F.col("unitPrice")).cast("long").alias("revenue")))
 

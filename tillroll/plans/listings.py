@@ -77,16 +77,22 @@ def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_products(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the cleaned master and the products table; fail if no product remains."""
+    """Write the cleaned master and the products table.
+
+    If no product remains, the job fails and leaves the tables of an earlier run as they are.
+    """
     clean = _clean(spark, data_dir).persist()
-    write_csv(clean.select(*L.MASTER_COLUMNS), os.path.join(out_dir, "product_master_clean"))
-    products = L.build_products(clean)
-    path = os.path.join(out_dir, "products")
-    write_parquet(products, path)
-    written = spark.read.parquet(path)
-    if written.isEmpty():
-        raise ValueError("no sellable product remains after cleaning the listings")
-    return written
+    products = L.build_products(clean).persist()
+    try:
+        if products.isEmpty():
+            raise ValueError("no sellable product remains after cleaning the listings")
+        write_csv(clean.select(*L.MASTER_COLUMNS), os.path.join(out_dir, "product_master_clean"))
+        path = os.path.join(out_dir, "products")
+        write_parquet(products, path)
+    finally:
+        products.unpersist()
+        clean.unpersist()
+    return spark.read.parquet(path)
 
 
 def sold_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:

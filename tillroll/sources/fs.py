@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under ``path`` (a file or a folder tree); 0 if it does not exist."""
     fs, hpath = _fs_and_path(spark, path)

@@ -38,10 +38,12 @@ BATCH = "batch_id"
 def file_stream(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Stream the Parquet files of a table.
 
-    ``name`` picks ``name.parquet`` out of a folder of tables; without it
-    every file under ``folder`` belongs to the table.
+    ``name`` picks ``name.parquet`` out of a folder of tables, be it one file or a
+    folder of part files; without it every file under ``folder`` belongs to the table.
     """
     reader = spark.readStream
+    if name and fs.is_folder(spark, os.path.join(folder, f"{name}.parquet")):
+        folder, name = os.path.join(folder, f"{name}.parquet"), None
     if name:
         schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
         reader = reader.schema(schema).option("pathGlobFilter", f"{name}.parquet")
