@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import dense_index
-from tillroll.functions.text import (PY_WHITESPACE, is_filler, item_key, label, parse_day_first,
+from tillroll.functions.text import (PY_WHITESPACE, clean_text, is_filler, item_key, label, parse_day_first,
                                      parse_float, split_list)
 from tillroll.sources.tables import require_columns
 
@@ -58,6 +58,33 @@ def invoice_lines(receipts: DataFrame) -> DataFrame:
     return lines.where((F.col("product_key") != "") & ~is_filler(F.col("product_key")))
 
 
+HEADER_TOTALS = ["subtotalAmount", "vatRate", "vatAmount", "totalAmount", "finalAmount"]
+
+
+def flatten_receipts(receipts: DataFrame) -> DataFrame:
+    """Wide receipts in the standard line layout, with the header totals on every line.
+
+    Every element of ``productNames`` is a line, blank ones and fillers included. A missing or
+    unreadable quantity is 1, a price or amount 0; fractions are cut off. No shuffle.
+    """
+    require_columns(receipts, [*LINE_PARSER_COLUMNS, "brands", "platform", "receiptDateTime", *HEADER_TOTALS], "receipts")
+    lists = {"_b": "brands", "_q": "quantities", "_p": "unitPrices", "_a": "lineAmounts"}
+    lines = receipts.select(
+        "receiptId", "receiptDateTime", label("platform").alias("platform"), *HEADER_TOTALS,
+        *[split_list(c).alias(n) for n, c in lists.items()], F.posexplode(split_list("productNames")).alias("_i", "_name"))
+
+    def element(name: str) -> Column:
+        return F.try_element_at(F.col(name), F.col("_i") + 1)
+
+    def whole(name: str, default: int) -> Column:
+        return parse_float(py_trim(element(name)), default).cast("long")
+
+    return lines.select(
+        "receiptId", "receiptDateTime", "platform", (F.col("_i") + 1).cast("int").alias("itemIndex"),
+        clean_text("_name", lower=True, default="san pham").alias("productName"), label(element("_b")).alias("brand"),
+        whole("_q", 1).alias("quantity"), whole("_p", 0).alias("unitPrice"), whole("_a", 0).alias("lineAmount"), *HEADER_TOTALS)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Receipt lines with re-sent copies removed.
 

@@ -27,6 +27,18 @@ def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.invoice_lines(read_table(spark, data_dir, RECEIPTS))
 
 
+def flatten_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide receipts as cleaned lines in the standard layout."""
+    return R.flatten_receipts(read_table(spark, data_dir, RECEIPTS))
+
+
+def write_receipt_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the flattened receipts as the Parquet table ``receipt_lines`` of ``out_dir``."""
+    path = f"{out_dir}/receipt_lines.parquet"
+    flatten_receipts(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def receipt_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotal, VAT, total, final, cash and change of every receipt from its lines."""
     return R.receipt_totals(_lines(spark, data_dir))
