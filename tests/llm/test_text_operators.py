@@ -80,6 +80,33 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def groups_of(sets: list[set]) -> list[int]:
+    """For each set, the first one that links of 85 percent overlap reach."""
+    group = list(range(len(sets)))
+
+    def root(i: int) -> int:
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if (common := len(a & b)) and 100 * common >= 85 * (len(a) + len(b) - common):
+                x, y = root(i), root(j)
+                group[max(x, y)] = min(x, y)
+    return [root(i) for i in group]
+
+
+def test_a_large_family_just_under_the_threshold_is_joined_by_its_few_links(spark):
+    draw, texts = random.Random(3), []
+    for doc in range(500):
+        changed = set(draw.sample(range(200), 2))
+        texts.append([f"new{doc}k{k}" if k in changed else f"w{k}" for k in range(200)])
+    want = groups_of([{tuple(w[k:k + 5]) for k in range(196)} for w in texts])
+    family = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string").repartition(4)
+    assert {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(family).collect()} == dict(enumerate(want))
+
+
 def test_links_in_a_long_chain_form_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long").repartition(7)
     assert {r["node"]: r["up"] for r in near_dedup.connected(links).collect()} == {**{i: 0 for i in range(1, 61)}, 101: 100}

@@ -12,6 +12,8 @@ overlap by 85 percent or more, and a group is what links connect. The steps:
    with its neighbours and with the most central one nearby, by signature.
 4. Pairs that look similar are confirmed on their full sets.
 5. Links are joined to groups by union-find in each task, then by following parents across tasks.
+6. Crowded bands are gone through again, each sorted by other places of the signature, so that every class
+   meets other neighbours in every band. Only pairs that would join two groups are confirmed.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ BANDS, ROWS = 24, 5
 MIN_AGREEING = 86
 #: Classes in a band that are all compared with each other; in larger bands each meets its neighbours and a centre.
 NEIGHBOURS = 8
+#: Neighbours on each side that a class of a larger band meets at first.
+FIRST_NEIGHBOURS = 2
 
 _PLACES = BANDS * ROWS
 _RANK_BITS = 24
@@ -112,13 +116,17 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "sketch": [x.tobytes() for x in signature.astype(np.uint8)]})
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs that look similar among rows sorted by band."""
+def _neighbours(batches: Iterator[pd.DataFrame], crowded: int) -> Iterator[pd.DataFrame]:
+    """Pairs of different groups that look similar among rows sorted by band.
+
+    In bands of more than ``NEIGHBOURS`` + 1 rows, a row meets ``crowded`` neighbours on each side.
+    """
     before = None
     for batch in batches:
         batch = batch if before is None else pd.concat([before, batch], ignore_index=True)
         before = batch.iloc[-NEIGHBOURS:]
         band, ids, n = batch["band"].to_numpy(), batch["id"].to_numpy(), batch["n_shingles"].to_numpy()
+        group = batch["group"].to_numpy()
         sketch = np.frombuffer(b"".join(batch["sketch"]), np.uint8).reshape(-1, _PLACES)
         first = np.flatnonzero(np.r_[True, np.diff(band) != 0])
         size = np.diff(np.r_[first, len(band)])
@@ -128,14 +136,14 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def compared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             agree = np.concatenate([(sketch[a[i:i + 20_000]] == sketch[b[i:i + 20_000]]).sum(axis=1)
                                     for i in range(0, len(a), 20_000)] or [np.zeros(0, int)])
-            alike = (agree >= MIN_AGREEING) & (100 * np.minimum(n[a], n[b]) >= OVERLAP * np.maximum(n[a], n[b]))
+            alike = (group[a] != group[b]) & (agree >= MIN_AGREEING) & (100 * np.minimum(n[a], n[b]) >= OVERLAP * np.maximum(n[a], n[b]))
             left.append(a[alike])
             right.append(b[alike])
             return agree
 
         for step in range(1, NEIGHBOURS + 1):
             a = np.flatnonzero(band[:-step] == band[step:]) if step < len(band) else np.zeros(0, int)
-            if step > 2:
+            if step > crowded:
                 a = a[size[of[a]] <= NEIGHBOURS + 1]
             agree = compared(a, a + step)
             np.add.at(near, a, agree)
@@ -144,7 +152,14 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = np.flatnonzero((size[of] > NEIGHBOURS + 1) & (best[of] != np.arange(len(band))))
         compared(rest, best[of[rest]])
         a, b = ids[np.concatenate(left)], ids[np.concatenate(right)]
-        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})[a != b].drop_duplicates()
+        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+
+
+def similar_pairs(banded: DataFrame, crowded: int) -> DataFrame:
+    """Pairs (a, b) of ids with different ``group`` that share a band and look similar."""
+    kind = banded.schema["id"].dataType.simpleString()
+    near = banded.repartitionByRange("band", "sketch", "id").sortWithinPartitions("band", "sketch", "id")
+    return near.mapInPandas(lambda batches: _neighbours(batches, crowded), f"a {kind}, b {kind}").distinct()
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -230,11 +245,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # One document of each class goes on; its bands that no other class has are left out before the shuffle.
     heads = kept(filled.join(classes.select(F.col("first").alias("id")), "id", "left_semi").drop("whole"), "class-heads")
-    banded = heads.select("id", "n_shingles", "sketch", F.explode("bands").alias("band"))
-    shared = with_hit(banded, "band", kept(bits_of(banded, "band", repeated=True), "shared-bands"), "hit").where("hit")
-    near = shared.drop("hit").repartitionByRange("band", "sketch", "id").sortWithinPartitions("band", "sketch", "id")
-    pairs = kept(near.mapInPandas(_neighbours, f"a {kind}, b {kind}").distinct(), "similar-pairs")
-    groups = connected(kept(confirmed_links(texts, pairs), "links"))
+    banded = heads.select("id", "n_shingles", "sketch", F.posexplode("bands").alias("nth", "band"))
+    shared_bits = kept(bits_of(banded, "band", repeated=True), "shared-bands")
+    shared = with_hit(banded, "band", shared_bits, "hit").where("hit").drop("hit")
+    pairs = kept(similar_pairs(shared.withColumn("group", F.col("id")), FIRST_NEIGHBOURS), "similar-pairs")
+    links = kept(confirmed_links(texts, pairs), "links")
+    groups = connected(links)
+
+    # Each band starts its order with the places after its own. The turn is the same in the whole band, so places still face each other.
+    own = (F.col("nth") + 1) * ROWS
+    turned = F.concat(F.substr("sketch", own + 1, F.lit(_PLACES)), F.substr("sketch", F.lit(1), own))
+    grouped = shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    again = similar_pairs(grouped.select("id", "n_shingles", "band", turned.alias("sketch"), F.coalesce("up", "id").alias("group")), NEIGHBOURS)
+    untried = kept(again.join(pairs, ["a", "b"], "left_anti"), "untried-pairs")
+    if not untried.isEmpty():
+        groups = connected(links.unionByName(kept(confirmed_links(texts, untried), "more-links")))
 
     component: Column = F.coalesce("up", "first", "id")
     return (signed.select("id", "n_shingles", "whole").join(classes, ["whole", "n_shingles"], "left")

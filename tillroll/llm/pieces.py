@@ -15,6 +15,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -144,8 +145,9 @@ class PieceCoder:
 
     def remember(self, chunk: str) -> bytes:
         """Ids of a chunk, split where no piece joins the characters, so that its parts are remembered too."""
-        cuts = [k for k in range(1, len(chunk)) if chunk[k - 1:k + 1] not in self.joined]
-        if cuts:
+        joins = list(map(self.joined.__contains__, map(add, chunk, chunk[1:])))
+        if False in joins:
+            cuts = [k for k, joined in enumerate(joins, 1) if not joined]
             return b"".join([self.words[chunk[a:b]] for a, b in zip([0, *cuts], [*cuts, len(chunk)])])
         return array("I", self.encode_word(chunk)).tobytes()
 
