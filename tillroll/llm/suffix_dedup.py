@@ -36,7 +36,7 @@ SPLITS = (16, 1)
 STEP = 1 << 22
 
 _POSITION = np.uint64((1 << 24) - 1)
-_RUNS = "row long, first int, last int, at int, bucket long, id long"
+_RUNS = "row long, first int, last int, at int, bucket long, id long, twice boolean, later boolean"
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -86,11 +86,12 @@ def split_runs(data: np.ndarray, runs: np.ndarray, width: int, length: int) -> n
 
 
 def _frame(keys: Sequence[int], found: Sequence[np.ndarray]) -> pd.DataFrame:
+    """Runs as a table, with whether the text has the run ``twice`` and whether it is a ``later`` copy there."""
     rows = np.concatenate(found) if found else np.zeros((0, 5), np.int64)
     out = pd.DataFrame({"row": np.repeat(np.array(keys, np.int64), [len(f) for f in found])})
     for i, name in enumerate(("first", "last", "at", "bucket", "id")):
         out[name] = rows[:, i].astype(np.int32 if i < 3 else np.int64)
-    return out
+    return out.assign(twice=out.duplicated(["row", "id"], keep=False), later=out.duplicated(["row", "id"]))
 
 
 def _with_text_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -100,17 +101,22 @@ def _with_text_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The runs whose windows all occur elsewhere too, and those that must be split to tell."""
+    """The runs whose windows all occur elsewhere too, and those that must be split to tell.
+
+    Runs that their own text repeats, as lists and tables do hundreds of times, are found without a
+    shuffle; the first of them stands for all before the other texts.
+    """
+    own, runs = runs.where("twice"), runs.where("not later").drop("twice", "later")
     buckets = kept(runs.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).where("n > 1"), "buckets")
     shared = kept(runs.join(buckets.drop("n"), "bucket").withColumn("alike", F.expr("low = high")).drop("low", "high"), "shared-runs")
     mixed = shared.where("not alike").drop("alike")
-    place = F.struct("row", "first")
-    classes = kept(mixed.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("witness")), "classes")
-    judged = mixed.join(classes, "id")
-    found = shared.where("alike").select("row", "first", "last").unionByName(
-        judged.where("n > 1").select("row", "first", "last"))
-    return found, judged.where((F.col("n") == 1) | (F.col("witness") == place)).select("row", "first", "last", "at", "bucket")
+    run = F.struct("row", "first", "last", "at", "bucket")
+    classes = kept(mixed.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min(run).alias("witness")), "classes")
+    repeated = mixed.join(classes.where("n > 1").select("id"), "id", "left_semi")
+    place = ["row", "first", "last"]
+    found = own.select(place).unionByName(shared.where("alike").select(place)).unionByName(repeated.select(place))
+    return found, classes.select("witness.*")
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
