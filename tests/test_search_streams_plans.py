@@ -97,11 +97,11 @@ def test_search_gram_index_and_regex_paths_match_brute_force(spark):
     from tillroll.operators import recommend as C
 
     names = ["Nước mắm Nam Ngư", "nước ngọt Pepsi", "Sữa chua Vinamilk", "Trà xanh 0 độ", "Bánh mì (kg)",
-             "mì gói Hảo Hảo", "ab", "", "NƯỚC SUỐI", "cà phê sữa đá", "sữa sữa sữa"]
+             "mì gói Hảo Hảo", "ab", "", "NƯỚC SUỐI", "cà phê sữa đá", "sữa sữa sữa", "gạo {kg}"]
     catalog = spark.createDataFrame([(i + 1, f"k{i}", n) for i, n in enumerate(names)],
                                     "product_id bigint, product_key string, product_name string")
     queries = ["nước", "NƯỚC ", "mì", "sữa|trà", "(kg)", "c.+ phê", "zzz", "ữa s", "bia[", "*", "", None,
-               "nước", "xyzab", "a", "ab", "sữa sữa"]
+               "nước", "xyzab", "a", "ab", "sữa sữa", "{kg}", "a{,2}b", "[[(]kg", "\tsữa\n", r"\w+ phê", "[a&&b]b", "}"]
     requests = spark.createDataFrame([(i + 1, q) for i, q in enumerate(queries)], "request_id bigint, query string")
     got = {}
     for r in C.search_catalog(catalog, requests, limit=3).collect():

@@ -13,10 +13,10 @@ import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import StringType
 
 from tillroll.functions.ranking import dense_index, rank_within
-from tillroll.functions.text import is_filler
+from tillroll.functions.text import PY_WHITESPACE, is_filler
 from tillroll.operators.mining import BROADCAST_ROWS, _pairs, pair_rules
 
 REC_COLUMNS = ["antecedent", "rank", "product_key", "confidence", "lift", "support", "consequent_support",
@@ -170,28 +170,56 @@ def product_catalog(lines: DataFrame, order_col: str | None = "_row_order") -> D
                           "total_quantity", "avg_unit_price", "total_revenue", "platform_example")
 
 
-@F.pandas_udf(BooleanType())
-def regex_is_valid(patterns: pd.Series) -> pd.Series:
-    """True when a search pattern compiles; evaluated once per distinct pattern."""
-    def ok(p):
-        if p is None:
-            return True
-        if "(?P" in p:
-            return False
-        try:
-            re.compile(p)
-            return True
-        except re.error:
-            return False
-    return patterns.map(ok).astype(bool)
+#: Parts of a search pattern that Java reads otherwise than Python: escapes, classes, counts, single braces, special groups.
+_PATTERN_PARTS = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\{(?P<low>\d*),(?P<high>\d*)\}|\{\d+\}|[{}]"
+                            r"|\(\?(?![:=!]|<[=!]|i\))", re.DOTALL)
+
+
+def _shared_escape(text: str, letters: str) -> str:
+    if text[1].isascii() and text[1].isalnum() and text[1] not in letters:
+        raise re.error("not supported in searches")
+    return text
+
+
+def _java_part(part: re.Match) -> str:
+    text = part[0]
+    if text.startswith("(?") or text[0] == "{" and len(text) > 12:
+        raise re.error("not supported in searches")
+    if text[0] == "\\":
+        return _shared_escape(text, "bdfnrstw123456789")
+    if text[0] == "[":
+        start = 2 if text[1] == "^" else 1
+        return text[:start] + re.sub(r"(?s)\\.|[\[\]&^]", lambda m: _shared_escape(m[0], "dfnrstw") if len(m[0]) > 1 else "\\" + m[0],
+                                     text[start:-1]) + "]"
+    if part["low"] is not None:
+        return f"{{{part['low'] or 0},{part['high']}}}"
+    return "\\" + text if text in "{}" else text
+
+
+def java_pattern(pattern: str) -> str | None:
+    """A search pattern as Java's engine must read it to match what Python's ``re`` does.
+
+    Braces that count nothing and brackets within a class stand for themselves. None if the
+    pattern does not compile, or uses syntax that only one of the two has.
+    """
+    try:
+        re.compile(pattern)
+        return ("(?U)" if "\\" in pattern else "") + _PATTERN_PARTS.sub(_java_part, pattern)
+    except (re.error, OverflowError, RecursionError):
+        return None
+
+
+@F.pandas_udf(StringType())
+def _java_patterns(patterns: pd.Series) -> pd.Series:
+    return patterns.map(java_pattern).astype(object)
 
 
 def search_patterns(requests: DataFrame) -> DataFrame:
-    """Each search request with its normalized pattern and whether it is valid."""
-    q = F.lower(F.btrim(F.coalesce(F.col("query"), F.lit(""))))
+    """Each search request with its normalized pattern ``q``, that as a Java ``regex``, and whether it is valid."""
+    q = F.lower(F.regexp_replace(F.coalesce(F.col("query"), F.lit("")), f"^[{PY_WHITESPACE}]+|[{PY_WHITESPACE}]+$", ""))
     with_q = requests.select("request_id", q.alias("q"))
-    distinct_q = with_q.select("q").distinct().withColumn("valid", regex_is_valid(F.col("q")))
-    return with_q.join(distinct_q, "q")
+    distinct_q = with_q.select("q").distinct().withColumn("regex", _java_patterns(F.col("q")))
+    return with_q.join(distinct_q.withColumn("valid", F.col("regex").isNotNull()), "q")
 
 
 REGEX_META = r"[\\^$.|?*+()\[\]{}]"
@@ -234,11 +262,11 @@ def _pattern_matches(cat: DataFrame, patterns: DataFrame, n_patterns: int) -> Da
     """
     slices = max(1, -(-n_patterns // BROADCAST_ROWS))
     if slices == 1:
-        return cat.join(F.broadcast(patterns), F.expr("_name rlike q"))
+        return cat.join(F.broadcast(patterns), F.expr("_name rlike regex"))
     tagged = patterns.withColumn("_slice", F.pmod(F.xxhash64("q"), F.lit(slices)))
     out = None
     for i in range(slices):
-        part = cat.join(F.broadcast(tagged.where(F.col("_slice") == i).drop("_slice")), F.expr("_name rlike q"))
+        part = cat.join(F.broadcast(tagged.where(F.col("_slice") == i).drop("_slice")), F.expr("_name rlike regex"))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -253,15 +281,15 @@ def search_catalog(catalog: DataFrame, requests: DataFrame, limit: int = 200) ->
     joined back to the requests on the pattern.
     """
     pats = search_patterns(requests).persist()
-    distinct_valid = (pats.where("valid AND q != ''").select("q").distinct()
+    distinct_valid = (pats.where("valid AND q != ''").select("q", "regex").distinct()
                       .withColumn("_literal", ~F.col("q").rlike(REGEX_META) & (F.length("q") >= GRAM))).persist()
     counts = {r["_literal"]: r["n"] for r in distinct_valid.groupBy("_literal").agg(F.count(F.lit(1)).alias("n")).collect()}
     cat = catalog.select("product_id", "product_key", "product_name",
                          F.lower(F.col("product_name")).alias("_name"))
     literal = distinct_valid.where("_literal").select("q")
-    other = distinct_valid.where("NOT _literal").select("q")
+    other = distinct_valid.where("NOT _literal").select("q", "regex")
     matched = _literal_matches(cat, literal, counts.get(True, 0)).unionByName(
-        _pattern_matches(cat, other, counts.get(False, 0)))
+        _pattern_matches(cat, other, counts.get(False, 0)).drop("regex"))
     top = matched.withColumn("_r", rank_within(["q"], [F.col("product_id")])).where(F.col("_r") <= limit)
     everything = cat.orderBy("product_id").limit(limit).withColumn("q", F.lit(""))
     hits = top.select("q", "product_id", "product_key", "product_name").unionByName(
