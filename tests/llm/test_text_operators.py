@@ -145,6 +145,19 @@ def test_packing_places_each_token_once(docs):
     assert all(n <= 2048 and n & (n - 1) == 0 for n in sizes.sum())
 
 
+def test_rule_weights_are_the_best_ones():
+    """At the minimum, the loss of a used rule falls by just the penalty, and that of an unused one by less."""
+    draw = np.random.default_rng(3)
+    met = (draw.random((400, 6)) > 0.5).astype(float)
+    label = (met[:, 0] + met[:, 1] + draw.random(400) > 1.7).astype(float)
+    weights = quality_classifier.lasso_weights(met, label, 0.02)
+    slope = met.T @ (1 / (1 + np.exp(-weights[0] - met @ weights[1:])) - label) / 400
+    used = weights[1:] != 0
+    assert used[:2].all() and not used.all()
+    assert np.allclose(slope[used], -0.02 * np.sign(weights[1:][used]), atol=1e-4)
+    assert (np.abs(slope[~used]) <= 0.0201).all()
+
+
 def test_rules_and_classifier_tell_junk_from_prose(spark):
     good = [(i, prose(120) + ".", 1) for i in range(150)]
     bad = [(i, " ".join(w + "$$$" for w in words(prose(120))), 0) for i in range(150, 260)]

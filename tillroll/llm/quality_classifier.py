@@ -8,11 +8,13 @@ that carry weight. The model is then a Spark column expression over the statisti
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,13 @@ from tillroll.llm.text_stats import FEATURES, counts
 
 TREES, DEPTH = 20, 3
 PENALTY = 0.002
+#: Steps of the logistic fit at most; it ends earlier once no weight moves.
+STEPS = 500
+
+
+def conditions(rule: str) -> list[tuple[str, str, float]]:
+    """Name, sign and limit of each part of a rule."""
+    return [(name, sign, float(limit)) for name, sign, limit in re.findall(r"(\w+) (<=|>) (\S+)", rule)]
 
 
 @dataclass
@@ -36,8 +45,8 @@ class RuleModel:
         total = F.lit(self.base)
         for rule, weight in self.weights.items():
             met = F.lit(True)
-            for name, sign, limit in re.findall(r"(\w+) (<=|>) (\S+)", rule):
-                met = met & (stats[name] <= float(limit) if sign == "<=" else stats[name] > float(limit))
+            for name, sign, limit in conditions(rule):
+                met = met & (stats[name] <= limit if sign == "<=" else stats[name] > limit)
             total = total + F.when(met, F.lit(weight)).otherwise(F.lit(0.0))
         return 1 / (1 + F.exp(-total))
 
@@ -55,6 +64,47 @@ def tree_rules(description: str, names: list[str]) -> set[str]:
     return rules
 
 
+def lasso_weights(met: np.ndarray, label: np.ndarray, penalty: float = PENALTY) -> np.ndarray:
+    """Weights of a constant and of each column of ``met``, by accelerated proximal gradient steps.
+
+    They minimise the mean logistic loss plus ``penalty`` times the sum of the columns' absolute weights.
+    """
+    x = np.column_stack([np.ones(len(met)), met])
+    step = 4 / np.linalg.norm(x.T @ x / len(x), 2)
+    shrink = np.r_[0, np.full(met.shape[1], step * penalty)]
+    weights = np.zeros(x.shape[1])
+    weights[0] = np.log(label.mean() / (1 - label.mean()))
+    ahead, pace = weights, 1.0
+    for _ in range(STEPS):
+        moved = ahead - step * (x.T @ (1 / (1 + np.exp(-x @ ahead)) - label)) / len(x)
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+        change = moved - weights
+        # Momentum that points uphill is dropped.
+        pace = 1.0 if (ahead - moved) @ change > 0 else pace
+        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        ahead, weights, pace = moved + (pace - 1) / faster * change, moved, faster
+        if np.abs(change).max() < 1e-5:
+            break
+    return weights
+
+
+def rule_weights(sample: DataFrame, rules: Sequence[str]) -> dict[str, float]:
+    """The weight of each rule that carries some; the constant stands under the empty rule.
+
+    ``sample`` has ``label`` and ``FEATURES``. It is the bounded sample of labels, so one task fits it.
+    """
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(batches, ignore_index=True)
+        met = np.ones((len(rows), len(rules)))
+        for i, rule in enumerate(rules):
+            for name, sign, limit in conditions(rule):
+                met[:, i] *= rows[name] <= limit if sign == "<=" else rows[name] > limit
+        yield pd.DataFrame({"rule": ["", *rules], "weight": lasso_weights(met, rows["label"].to_numpy())})
+
+    found = sample.coalesce(1).mapInPandas(fitted, "rule string, weight double").collect()
+    return {r["rule"]: r["weight"] for r in found if not r["rule"] or abs(r["weight"]) > 1e-6}
+
+
 def stats(text: Column) -> Column:
     """A struct of ``FEATURES`` for a text column; a null text counts as empty."""
     counted = counts(text)
@@ -81,16 +131,14 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     good, n = sample.agg(F.sum("label"), F.count(F.lit(1))).first()
     if not n or good in (0, n):
         return RuleModel(0.0 if not n else 10.0 if good else -10.0)
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(sample).select("label", "features", *names).cache()
+    rows = VectorAssembler(inputCols=names, outputCol="features").transform(sample).select("label", "features").cache()
     # Both kinds weigh the same in the trees, whatever their share of the labels.
     even = rows.withColumn("weight", F.when(F.col("label") == 1, F.lit(0.5 / good)).otherwise(F.lit(0.5 / (n - good))) * n)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, weightCol="weight", featureSubsetStrategy="onethird").fit(even)
     rules = sorted(tree_rules(forest.toDebugString, names))
-    met = array_to_vector(F.array(*[F.expr(r).cast("double") for r in rules]))
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=60)
-    fitted = lasso.fit(rows.select("label", met.alias("features")))
     rows.unpersist()
-    return RuleModel(float(fitted.intercept), {r: float(w) for r, w in zip(rules, fitted.coefficients.toArray()) if abs(w) > 1e-6})
+    weights = rule_weights(sample, rules)
+    return RuleModel(weights.pop(""), weights)
 
 
 def with_score(docs: DataFrame, model: RuleModel, text_col: str = "text", name: str = "score") -> DataFrame:
