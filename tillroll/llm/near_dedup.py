@@ -218,12 +218,12 @@ def connected(links: DataFrame) -> DataFrame:
     kind = links.schema["a"].dataType.simpleString()
     up = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("up")).where("node != up")
     while True:
-        up = kept(up.mapInPandas(_forest, f"node {kind}, up {kind}"), "forest")
-        least = kept(up.groupBy("node").agg(F.min("up").alias("up")), "parents")
-        others = up.join(least.withColumnRenamed("up", "least"), "node").where("up != least").select(
-            F.col("up").alias("node"), F.col("least").alias("up"), F.lit(True).alias("moved"))
-        above = least.toDF("above", "top")
-        raised = least.join(above, F.col("up") == F.col("above"), "left").select(
+        # A node has one parent a task at most, so its set of parents is small.
+        forest = up.mapInPandas(_forest, f"node {kind}, up {kind}")
+        parents = kept(forest.groupBy("node").agg(F.min("up").alias("up"), F.collect_set("up").alias("ups")), "parents")
+        others = parents.select(F.explode("ups").alias("node"), "up", F.lit(True).alias("moved")).where("node != up")
+        above = parents.select(F.col("node").alias("above"), F.col("up").alias("top"))
+        raised = parents.join(above, F.col("up") == F.col("above"), "left").select(
             "node", F.coalesce("top", "up").alias("up"), F.col("top").isNotNull().alias("moved"))
         up = kept(raised.unionByName(others), "raised")
         if up.where("moved").isEmpty():
@@ -249,8 +249,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared_bits = kept(bits_of(banded, "band", repeated=True), "shared-bands")
     shared = with_hit(banded, "band", shared_bits, "hit").where("hit").drop("hit")
     pairs = kept(similar_pairs(shared.withColumn("group", F.col("id")), FIRST_NEIGHBOURS), "similar-pairs")
-    links = kept(confirmed_links(texts, pairs), "links")
-    groups = connected(links)
+    groups = connected(confirmed_links(texts, pairs))
 
     # Each band starts its order with the places after its own. The turn is the same in the whole band, so places still face each other.
     own = (F.col("nth") + 1) * ROWS
@@ -259,7 +258,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     again = similar_pairs(grouped.select("id", "n_shingles", "band", turned.alias("sketch"), F.coalesce("up", "id").alias("group")), NEIGHBOURS)
     untried = kept(again.join(pairs, ["a", "b"], "left_anti"), "untried-pairs")
     if not untried.isEmpty():
-        groups = connected(links.unionByName(kept(confirmed_links(texts, untried), "more-links")))
+        groups = connected(groups.toDF("a", "b").unionByName(confirmed_links(texts, untried)))
 
     component: Column = F.coalesce("up", "first", "id")
     return (signed.select("id", "n_shingles", "whole").join(classes, ["whole", "n_shingles"], "left")
