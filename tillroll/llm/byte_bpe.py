@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -32,19 +32,26 @@ class ByteBpe:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.slow = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.slow.get_added_tokens_decoder().values()]
-        letters = _byte_letters()
+        self.path, letters = path, _byte_letters()
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            model = json.load(f)
+        vocabulary, added = model["model"]["vocab"], model["added_tokens"]
+        self.special = [t["content"] for t in added]
         ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if t not in self.special}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.kind = np.dtype("<u2" if self.slow.get_vocab_size() <= 1 << 16 else "<u4")
+        self.size = max(*vocabulary.values(), *(t["id"] for t in added)) + 1
+        self.kind = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self.after_blank = _Words(self, " ")
         self.at_start = _Words(self, "")
 
+    @cached_property
+    def whole(self):
+        """The library's own encoder. Few texts need it, so most workers never hold it in memory."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def ids(self, text: str) -> bytes:
         """The ids of one piece of text, as an array of ``kind``."""
         return np.array(self.encoding.encode_ordinary(text), self.kind).tobytes()
@@ -54,7 +61,7 @@ class ByteBpe:
         if not isinstance(text, str) or not text:
             return b""
         if any(s in text for s in self.special):
-            return np.array(self.slow.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         if _BLANK_RUN.search(text):
             return self.ids(text)
         parts, newline = [], self.at_start["\n"]

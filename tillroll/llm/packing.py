@@ -176,7 +176,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id"
         return pd.Series([encode(t) + end for t in texts], dtype=object)
 
     tokens = docs.select(F.col(id_col).alias("id"), F.pandas_udf(encoded, "binary")(F.col(text_col)).alias("tokens"))
-    return pack(kept(tokens, "tokens"), kind, bpe.slow.get_vocab_size(), size).withColumnRenamed("id", id_col)
+    return pack(kept(tokens, "tokens"), kind, bpe.size, size).withColumnRenamed("id", id_col)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
