@@ -107,6 +107,25 @@ def test_a_large_family_just_under_the_threshold_is_joined_by_its_few_links(spar
     assert {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(family).collect()} == dict(enumerate(want))
 
 
+def test_no_link_of_a_crowded_family_is_lost(spark):
+    """Three changed words a text leave most pairs far under the threshold; the few links are anywhere in the family."""
+    draw, texts = random.Random(8), []
+    for doc in range(3000):
+        changed = set(draw.sample(range(200), 3))
+        texts.append([f"new{doc}k{k}" if k in changed else f"w{k}" for k in range(200)])
+    # Texts of one family overlap by 85 percent if they keep enough of its 196 passages in common.
+    keeps = np.array([[all(w[j] == f"w{j}" for j in range(k, k + 5)) for k in range(196)] for w in texts], np.float32)
+    common = keeps @ keeps.T
+    links = np.argwhere(np.triu(100 * common >= 85 * (392 - common), 1))
+    want = list(range(3000))
+    for _ in range(50):
+        for i, j in links:
+            want[i] = want[j] = min(want[i], want[j])
+    assert len(set(want)) < 2900
+    family = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string").repartition(4)
+    assert {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(family).collect()} == dict(enumerate(want))
+
+
 def test_links_in_a_long_chain_form_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long").repartition(7)
     assert {r["node"]: r["up"] for r in near_dedup.connected(links).collect()} == {**{i: 0 for i in range(1, 61)}, 101: 100}

@@ -12,8 +12,9 @@ overlap by 85 percent or more, and a group is what links connect. The steps:
    with its neighbours and with the most central one nearby, by signature.
 4. Pairs that look similar are confirmed on their full sets.
 5. Links are joined to groups by union-find in each task, then by following parents across tasks.
-6. Crowded bands are gone through again, each sorted by other places of the signature, so that every class
-   meets other neighbours in every band. Only pairs that would join two groups are confirmed.
+6. In crowded bands that still hold several groups, all classes of different groups are compared on their full
+   sets. Such a band is dealt out in blocks, and each pair of blocks is a task of its own that returns
+   only the links that join groups.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ MIN_AGREEING = 86
 NEIGHBOURS = 8
 #: Neighbours on each side that a class of a larger band meets at first.
 FIRST_NEIGHBOURS = 2
+#: Shingles in a block of a crowded band, and what a text counts besides its own.
+BLOCK_SHINGLES, TEXT_SHINGLES = 1 << 19, 256
 
 _PLACES = BANDS * ROWS
 _RANK_BITS = 24
@@ -116,17 +119,16 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "sketch": [x.tobytes() for x in signature.astype(np.uint8)]})
 
 
-def _neighbours(batches: Iterator[pd.DataFrame], crowded: int) -> Iterator[pd.DataFrame]:
-    """Pairs of different groups that look similar among rows sorted by band.
+def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs that look similar among rows sorted by band.
 
-    In bands of more than ``NEIGHBOURS`` + 1 rows, a row meets ``crowded`` neighbours on each side.
+    In bands of more than ``NEIGHBOURS`` + 1 rows, a row meets ``FIRST_NEIGHBOURS`` on each side.
     """
     before = None
     for batch in batches:
         batch = batch if before is None else pd.concat([before, batch], ignore_index=True)
         before = batch.iloc[-NEIGHBOURS:]
         band, ids, n = batch["band"].to_numpy(), batch["id"].to_numpy(), batch["n_shingles"].to_numpy()
-        group = batch["group"].to_numpy()
         sketch = np.frombuffer(b"".join(batch["sketch"]), np.uint8).reshape(-1, _PLACES)
         first = np.flatnonzero(np.r_[True, np.diff(band) != 0])
         size = np.diff(np.r_[first, len(band)])
@@ -136,14 +138,14 @@ def _neighbours(batches: Iterator[pd.DataFrame], crowded: int) -> Iterator[pd.Da
         def compared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             agree = np.concatenate([(sketch[a[i:i + 20_000]] == sketch[b[i:i + 20_000]]).sum(axis=1)
                                     for i in range(0, len(a), 20_000)] or [np.zeros(0, int)])
-            alike = (group[a] != group[b]) & (agree >= MIN_AGREEING) & (100 * np.minimum(n[a], n[b]) >= OVERLAP * np.maximum(n[a], n[b]))
+            alike = (agree >= MIN_AGREEING) & (100 * np.minimum(n[a], n[b]) >= OVERLAP * np.maximum(n[a], n[b]))
             left.append(a[alike])
             right.append(b[alike])
             return agree
 
         for step in range(1, NEIGHBOURS + 1):
             a = np.flatnonzero(band[:-step] == band[step:]) if step < len(band) else np.zeros(0, int)
-            if step > crowded:
+            if step > FIRST_NEIGHBOURS:
                 a = a[size[of[a]] <= NEIGHBOURS + 1]
             agree = compared(a, a + step)
             np.add.at(near, a, agree)
@@ -155,17 +157,17 @@ def _neighbours(batches: Iterator[pd.DataFrame], crowded: int) -> Iterator[pd.Da
         yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
 
-def similar_pairs(banded: DataFrame, crowded: int) -> DataFrame:
-    """Pairs (a, b) of ids with different ``group`` that share a band and look similar."""
+def similar_pairs(banded: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ids that share a band and look similar; in crowded bands, only those among neighbours."""
     kind = banded.schema["id"].dataType.simpleString()
     near = banded.repartitionByRange("band", "sketch", "id").sortWithinPartitions("band", "sketch", "id")
-    return near.mapInPandas(lambda batches: _neighbours(batches, crowded), f"a {kind}, b {kind}").distinct()
+    return near.mapInPandas(_neighbours, f"a {kind}, b {kind}").distinct()
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         blobs = encode(batch["text"])
-        for a, b in text_groups(blobs):
+        for a, b in text_groups(blobs, 1 << 20):
             hashes, of = shingles(blobs[a:b])
             # Half of each hash is enough to tell the shingles of two texts apart.
             parts = np.split((hashes >> np.uint64(32)).astype(np.uint32), np.searchsorted(of, np.arange(1, b - a)))
@@ -182,15 +184,81 @@ def _linked(first: pd.Series, second: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
+def shingle_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Id and shingles of the ``texts`` (id, text) whose id is in ``ids``, and of a few others."""
+    needed = with_hit(texts, "id", kept(bits_of(ids, "id"), "needed-ids"), "hit").where("hit").select("id", "text")
+    return kept(needed.mapInPandas(_sets, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary"), "shingle-sets")
+
+
 def confirmed_links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap enough. ``texts`` has id and text."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    needed = with_hit(texts, "id", kept(bits_of(ids, "id"), "paired-ids"), "hit").where("hit").select("id", "text")
-    sets = kept(needed.mapInPandas(_sets, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary"), "shingle-sets")
+    sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     full = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
     return full.where(F.pandas_udf(_linked, "boolean")("set_a", "set_b")).select("a", "b")
 
 
+def common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each text of ``left`` has in common with each of ``right``; both hold places in ``sets``."""
+    of = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of one text alone are in no overlap.
+    several = n[column] > 1
+    of, column = of[several], (np.cumsum(n > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    of, column = of[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for a in range(0, int(column[-1]) + 1 if len(column) else 0, 1024):
+        start, end = np.searchsorted(column, [a, a + 1024])
+        has = np.zeros((len(sets), 1024), np.float32)
+        has[of[start:end], column[start:end] - a] = 1
+        common += has[left] @ has[right].T
+    return common
+
+
+def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the groups of two blocks, and no more of them than it takes."""
+    sets = [np.frombuffer(x, np.uint32) for x in rows["shingles"]]
+    n = np.array([len(x) for x in sets])
+    names, group = np.unique(rows["group"].to_numpy(), return_inverse=True)
+    first = (rows["block"] == rows["one"]).to_numpy()
+    left, right = np.flatnonzero(first), np.flatnonzero(~first if (rows["one"] != rows["other"]).any() else first)
+    out = []
+    if len(left) and len(right) and len(names) > 1:
+        common = common_shingles(sets, left, right)
+        joined = np.arange(len(names))
+        for i, shared in zip(left, common):
+            shared = shared.astype(np.int64)
+            own = group[i]
+            met = group[right[100 * shared >= OVERLAP * (n[i] + n[right] - shared)]]
+            for other in np.unique(met[joined[met] != joined[own]]):
+                if joined[other] != joined[own]:
+                    out.append((names[own], names[other]))
+                    joined[joined == joined[other]] = joined[own]
+    return pd.DataFrame(out, columns=["a", "b"])
+
+
+def crowded_links(texts: DataFrame, banded: DataFrame) -> DataFrame:
+    """Links (a, b) between the groups that meet in crowded bands, from comparing all their members there.
+
+    ``banded`` has id, n_shingles, band and group. Members of the largest group of a band meet only those of others.
+    """
+    load = F.sum(F.col("n_shingles") + TEXT_SHINGLES)
+    parts = banded.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"), load.alias("load"))
+    mixed = parts.groupBy("band").agg(
+        F.sum("n").alias("classes"), F.count(F.lit(1)).alias("groups"), F.max_by("group", F.struct("load", "group")).alias("main"),
+        F.ceil(F.max("load") / BLOCK_SHINGLES).alias("main_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES).alias("blocks"),
+    ).where((F.col("classes") > NEIGHBOURS + 1) & (F.col("groups") > 1))
+    in_main, salt = F.col("group") == F.col("main"), F.xxhash64("id")
+    block = F.when(in_main, F.col("blocks") + F.pmod(salt, "main_blocks")).otherwise(F.pmod(salt, "blocks"))
+    met = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks")))
+    dealt = banded.join(mixed, "band").select("id", "band", "group", block.alias("block"), F.explode(met).alias("with"))
+    dealt = kept(dealt.select("id", "band", "group", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other")), "block-pairs")
+    kind = banded.schema["group"].dataType.simpleString()
+    full = dealt.join(shingle_sets(texts, dealt.select("id")), "id")
+    return full.groupBy("band", "one", "other").applyInPandas(_joining_links, f"a {kind}, b {kind}").distinct()
+
+
 def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Union-find over the links of one task: each node with the smallest one it reaches there."""
     parent: dict = {}
@@ -245,20 +313,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # One document of each class goes on; its bands that no other class has are left out before the shuffle.
     heads = kept(filled.join(classes.select(F.col("first").alias("id")), "id", "left_semi").drop("whole"), "class-heads")
-    banded = heads.select("id", "n_shingles", "sketch", F.posexplode("bands").alias("nth", "band"))
+    banded = heads.select("id", "n_shingles", "sketch", F.explode("bands").alias("band"))
     shared_bits = kept(bits_of(banded, "band", repeated=True), "shared-bands")
     shared = with_hit(banded, "band", shared_bits, "hit").where("hit").drop("hit")
-    pairs = kept(similar_pairs(shared.withColumn("group", F.col("id")), FIRST_NEIGHBOURS), "similar-pairs")
-    groups = connected(confirmed_links(texts, pairs))
+    groups = connected(confirmed_links(texts, kept(similar_pairs(shared), "similar-pairs")))
 
-    # Each band starts its order with the places after its own. The turn is the same in the whole band, so places still face each other.
-    own = (F.col("nth") + 1) * ROWS
-    turned = F.concat(F.substr("sketch", own + 1, F.lit(_PLACES)), F.substr("sketch", F.lit(1), own))
     grouped = shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    again = similar_pairs(grouped.select("id", "n_shingles", "band", turned.alias("sketch"), F.coalesce("up", "id").alias("group")), NEIGHBOURS)
-    untried = kept(again.join(pairs, ["a", "b"], "left_anti"), "untried-pairs")
-    if not untried.isEmpty():
-        groups = connected(groups.toDF("a", "b").unionByName(confirmed_links(texts, untried)))
+    joining = kept(crowded_links(texts, grouped.select("id", "n_shingles", "band", F.coalesce("up", "id").alias("group"))), "joining-links")
+    if not joining.isEmpty():
+        groups = connected(groups.toDF("a", "b").unionByName(joining))
 
     component: Column = F.coalesce("up", "first", "id")
     return (signed.select("id", "n_shingles", "whole").join(classes, ["whole", "n_shingles"], "left")
