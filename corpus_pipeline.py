@@ -15,6 +15,9 @@ from tillroll.llm import exact_dedup, near_dedup, packing, quality_classifier, s
 from tillroll.llm.bloom import without
 from tillroll.llm.tables import free_name, kept, read
 
+#: Percent of their passages that two documents share if only one of them is to stay.
+NEAR_OVERLAP = 80
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the classifier finds more likely good than bad."""
@@ -30,7 +33,7 @@ def first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return without(docs, "doc_id", near_dedup.near_duplicates(docs).where("not kept").select("doc_id"))
+    return without(docs, "doc_id", near_dedup.near_duplicates(docs, overlap=NEAR_OVERLAP).where("not kept").select("doc_id"))
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

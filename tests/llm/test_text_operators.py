@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tillroll.llm import chat, exact_dedup, near_dedup, packing, pieces, quality_classifier, quality_rules
 from tillroll.llm import sharding, suffix_dedup, url_rules
 from tillroll.llm.bloom import without
@@ -126,6 +127,14 @@ def test_no_link_of_a_crowded_family_is_lost(spark):
     assert {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(family).collect()} == dict(enumerate(want))
 
 
+def test_the_pipeline_drops_copies_that_share_four_fifths(spark):
+    base = [f"w{k}" for k in range(200)]
+    changed = [f"new{k}" if k in (20, 60, 100, 140) else w for k, w in enumerate(base)]
+    pair = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(changed))], "doc_id long, text string")
+    assert near_dedup.near_duplicates(pair).where("kept").count() == 2
+    assert [r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, pair, "").collect()] == [1]
+
+
 def test_links_in_a_long_chain_form_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long").repartition(7)
     assert {r["node"]: r["up"] for r in near_dedup.connected(links).collect()} == {**{i: 0 for i in range(1, 61)}, 101: 100}

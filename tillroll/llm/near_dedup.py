@@ -1,7 +1,7 @@
 """Near-duplicate groups from SuperMinHash signatures.
 
 A document's set holds its distinct 5-word shingles. Documents are linked when their sets
-overlap by 85 percent or more, and a group is what links connect. The steps:
+overlap by a given percentage (85) or more, and a group is what links connect. The steps:
 
 1. A signature gives each shingle a random permutation of ranks and keeps the smallest rank per place, which
    varies less than independent minima. A text's signature is complete once no later rank can
@@ -32,11 +32,9 @@ from tillroll.llm.tables import kept, read
 from tillroll.llm.text_stats import word_bounds
 
 SHINGLE_WORDS = 5
-#: Percent of the union that two sets must share to be linked.
+#: Percent of the union that two sets must share to be linked, if nothing else is asked for.
 OVERLAP = 85
 BANDS, ROWS = 24, 5
-#: Signature places that must agree before sets are compared: four deviations below the overlap asked for.
-MIN_AGREEING = 86
 #: Classes in a band that are all compared with each other; in larger bands each meets its neighbours and a centre.
 NEIGHBOURS = 8
 #: Neighbours on each side that a class of a larger band meets at first.
@@ -119,12 +117,18 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "sketch": [x.tobytes() for x in signature.astype(np.uint8)]})
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def min_agreeing(overlap: int) -> int:
+    """Signature places that must agree before sets are compared: four deviations below the overlap asked for."""
+    share = overlap / 100
+    return int(_PLACES * share - 4 * (_PLACES * share * (1 - share)) ** 0.5)
+
+
+def _neighbours(batches: Iterator[pd.DataFrame], overlap: int) -> Iterator[pd.DataFrame]:
     """Pairs that look similar among rows sorted by band.
 
     In bands of more than ``NEIGHBOURS`` + 1 rows, a row meets ``FIRST_NEIGHBOURS`` on each side.
     """
-    before = None
+    before, enough = None, min_agreeing(overlap)
     for batch in batches:
         batch = batch if before is None else pd.concat([before, batch], ignore_index=True)
         before = batch.iloc[-NEIGHBOURS:]
@@ -138,7 +142,7 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def compared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             agree = np.concatenate([(sketch[a[i:i + 20_000]] == sketch[b[i:i + 20_000]]).sum(axis=1)
                                     for i in range(0, len(a), 20_000)] or [np.zeros(0, int)])
-            alike = (agree >= MIN_AGREEING) & (100 * np.minimum(n[a], n[b]) >= OVERLAP * np.maximum(n[a], n[b]))
+            alike = (agree >= enough) & (100 * np.minimum(n[a], n[b]) >= overlap * np.maximum(n[a], n[b]))
             left.append(a[alike])
             right.append(b[alike])
             return agree
@@ -157,11 +161,11 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
 
-def similar_pairs(banded: DataFrame) -> DataFrame:
+def similar_pairs(banded: DataFrame, overlap: int) -> DataFrame:
     """Pairs (a, b) of ids that share a band and look similar; in crowded bands, only those among neighbours."""
     kind = banded.schema["id"].dataType.simpleString()
     near = banded.repartitionByRange("band", "sketch", "id").sortWithinPartitions("band", "sketch", "id")
-    return near.mapInPandas(_neighbours, f"a {kind}, b {kind}").distinct()
+    return near.mapInPandas(lambda batches: _neighbours(batches, overlap), f"a {kind}, b {kind}").distinct()
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,13 +178,13 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"id": batch["id"].iloc[a:b].to_numpy(), "shingles": [p.tobytes() for p in parts]})
 
 
-def _linked(first: pd.Series, second: pd.Series) -> pd.Series:
+def _linked(first: pd.Series, second: pd.Series, overlap: int) -> pd.Series:
     out = []
     for x, y in zip(first, second):
         a, b = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
         both = np.sort(np.concatenate([a, b]), kind="stable")
         common = int((both[1:] == both[:-1]).sum())
-        out.append(100 * common >= OVERLAP * (len(a) + len(b) - common))
+        out.append(100 * common >= overlap * (len(a) + len(b) - common))
     return pd.Series(out, dtype=bool)
 
 
@@ -190,11 +194,14 @@ def shingle_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return kept(needed.mapInPandas(_sets, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary"), "shingle-sets")
 
 
-def confirmed_links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+def confirmed_links(texts: DataFrame, pairs: DataFrame, overlap: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap enough. ``texts`` has id and text."""
+    def linked(first: pd.Series, second: pd.Series) -> pd.Series:
+        return _linked(first, second, overlap)
+
     sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     full = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-    return full.where(F.pandas_udf(_linked, "boolean")("set_a", "set_b")).select("a", "b")
+    return full.where(F.pandas_udf(linked, "boolean")("set_a", "set_b")).select("a", "b")
 
 
 def common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -215,7 +222,7 @@ def common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray)
     return common
 
 
-def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
+def _joining_links(rows: pd.DataFrame, overlap: int) -> pd.DataFrame:
     """Links that join the groups of two blocks, and no more of them than it takes."""
     sets = [np.frombuffer(x, np.uint32) for x in rows["shingles"]]
     n = np.array([len(x) for x in sets])
@@ -229,7 +236,7 @@ def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
         for i, shared in zip(left, common):
             shared = shared.astype(np.int64)
             own = group[i]
-            met = group[right[100 * shared >= OVERLAP * (n[i] + n[right] - shared)]]
+            met = group[right[100 * shared >= overlap * (n[i] + n[right] - shared)]]
             for other in np.unique(met[joined[met] != joined[own]]):
                 if joined[other] != joined[own]:
                     out.append((names[own], names[other]))
@@ -237,7 +244,7 @@ def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["a", "b"])
 
 
-def crowded_links(texts: DataFrame, banded: DataFrame) -> DataFrame:
+def crowded_links(texts: DataFrame, banded: DataFrame, overlap: int) -> DataFrame:
     """Links (a, b) between the groups that meet in crowded bands, from comparing all their members there.
 
     ``banded`` has id, n_shingles, band and group. Members of the largest group of a band meet only those of others.
@@ -256,7 +263,7 @@ def crowded_links(texts: DataFrame, banded: DataFrame) -> DataFrame:
     dealt = kept(dealt.select("id", "band", "group", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other")), "block-pairs")
     kind = banded.schema["group"].dataType.simpleString()
     full = dealt.join(shingle_sets(texts, dealt.select("id")), "id")
-    return full.groupBy("band", "one", "other").applyInPandas(_joining_links, f"a {kind}, b {kind}").distinct()
+    return full.groupBy("band", "one", "other").applyInPandas(lambda rows: _joining_links(rows, overlap), f"a {kind}, b {kind}").distinct()
 
 
 def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -299,10 +306,10 @@ def connected(links: DataFrame) -> DataFrame:
         up = up.select("node", "up").distinct()
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", overlap: int = OVERLAP) -> DataFrame:
     """Id, ``n_shingles``, ``component_id`` and ``kept`` of each row of ``docs``.
 
-    The component is the smallest id that links reach. Null texts and texts without words are linked with
+    Texts are linked if they share ``overlap`` percent of their shingles. The component is the smallest id that links reach. Null texts and texts without words are linked with
     nothing. Ids are taken to be unique; rows that repeat one share their links.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -316,10 +323,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     banded = heads.select("id", "n_shingles", "sketch", F.explode("bands").alias("band"))
     shared_bits = kept(bits_of(banded, "band", repeated=True), "shared-bands")
     shared = with_hit(banded, "band", shared_bits, "hit").where("hit").drop("hit")
-    groups = connected(confirmed_links(texts, kept(similar_pairs(shared), "similar-pairs")))
+    groups = connected(confirmed_links(texts, kept(similar_pairs(shared, overlap), "similar-pairs"), overlap))
 
     grouped = shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    joining = kept(crowded_links(texts, grouped.select("id", "n_shingles", "band", F.coalesce("up", "id").alias("group"))), "joining-links")
+    joining = kept(crowded_links(texts, grouped.select("id", "n_shingles", "band", F.coalesce("up", "id").alias("group")), overlap), "joining-links")
     if not joining.isEmpty():
         groups = connected(groups.toDF("a", "b").unionByName(joining))
 
