@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -135,6 +136,13 @@ def test_the_pipeline_drops_copies_that_share_four_fifths(spark):
     assert [r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, pair, "").collect()] == [1]
 
 
+def test_shingles_are_told_apart_by_all_bits_of_their_hashes(monkeypatch):
+    high = np.arange(100, dtype=np.uint64) << np.uint64(32)
+    monkeypatch.setattr(near_dedup, "shingles", lambda blobs: (np.r_[high, high + np.uint64(1)], np.repeat([0, 1], 100)))
+    a, b = next(near_dedup._sets(iter([pd.DataFrame({"id": [1, 2], "text": ["a", "b"]})])))["shingles"]
+    assert near_dedup._linked(pd.Series([a, a]), pd.Series([a, b]), 85).tolist() == [True, False]
+
+
 def test_links_in_a_long_chain_form_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long").repartition(7)
     assert {r["node"]: r["up"] for r in near_dedup.connected(links).collect()} == {**{i: 0 for i in range(1, 61)}, 101: 100}

@@ -173,15 +173,14 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         blobs = encode(batch["text"])
         for a, b in text_groups(blobs, 1 << 20):
             hashes, of = shingles(blobs[a:b])
-            # Half of each hash is enough to tell the shingles of two texts apart.
-            parts = np.split((hashes >> np.uint64(32)).astype(np.uint32), np.searchsorted(of, np.arange(1, b - a)))
+            parts = np.split(hashes, np.searchsorted(of, np.arange(1, b - a)))
             yield pd.DataFrame({"id": batch["id"].iloc[a:b].to_numpy(), "shingles": [p.tobytes() for p in parts]})
 
 
 def _linked(first: pd.Series, second: pd.Series, overlap: int) -> pd.Series:
     out = []
     for x, y in zip(first, second):
-        a, b = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+        a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
         both = np.sort(np.concatenate([a, b]), kind="stable")
         common = int((both[1:] == both[:-1]).sum())
         out.append(100 * common >= overlap * (len(a) + len(b) - common))
@@ -224,7 +223,7 @@ def common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray)
 
 def _joining_links(rows: pd.DataFrame, overlap: int) -> pd.DataFrame:
     """Links that join the groups of two blocks, and no more of them than it takes."""
-    sets = [np.frombuffer(x, np.uint32) for x in rows["shingles"]]
+    sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
     n = np.array([len(x) for x in sets])
     names, group = np.unique(rows["group"].to_numpy(), return_inverse=True)
     first = (rows["block"] == rows["one"]).to_numpy()
