@@ -157,6 +157,12 @@ def test_conversations_that_longer_ones_begin_with_go(spark):
     assert got[5]["text"].count("<|im_end|>") == 1
 
 
+def test_each_turn_without_an_id_is_a_conversation(spark):
+    rows = [(None, 0, "user", "one"), (None, 1, "user", "two"), (None, 0, "user", "two"), (None, 0, "user", "hi"), (7, 0, "user", "hi"), (7, 1, "user", "more")]
+    got = chat.maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r["conv_id"] or 0, r["copies"], r["n_turns"]) for r in got) == [(0, 1, 1), (0, 2, 1), (7, 1, 2)]
+
+
 def test_pieces_equal_the_library(docs):
     import sentencepiece
 

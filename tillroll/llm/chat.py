@@ -39,11 +39,14 @@ def maximal_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: s
     """Id, number of copies, turn count and text of each conversation that no longer one begins with.
 
     Turns stand in order of their number, then role and text. Repeated rows count once. Null
-    roles and texts are empty; rows with a null id form one conversation.
+    roles and texts are empty. Nothing tells which rows without an id belong together, so each is a
+    conversation of its own.
     """
     turn = F.struct(F.col(turn_col).alias("turn"), *[F.coalesce(F.col(c), F.lit("")).alias(n)
                                                      for c, n in ((role_col, "role"), (text_col, "text"))])
-    talks = turns.groupBy(F.col(id_col).alias("id")).agg(F.array_distinct(F.sort_array(F.collect_list(turn))).alias("turns"))
+    known = turns.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+    alone = turns.where(F.col(id_col).isNull()).select(F.col(id_col).alias("id"), F.array(turn).alias("turns"))
+    talks = known.agg(F.array_distinct(F.sort_array(F.collect_list(turn))).alias("turns")).unionByName(alone)
     talks = talks.withColumn("hashes", prefix_hashes(F.col("turns")))
     begun = talks.select(F.explode(F.slice("hashes", F.lit(1), F.size("hashes") - 1)).alias("whole")).distinct()
     whole = talks.groupBy(F.element_at("hashes", -1).alias("whole")).agg(
