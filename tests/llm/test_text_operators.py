@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from tillroll.llm import chat, exact_dedup, near_dedup, packing, pieces, quality_classifier, quality_rules
+from tillroll.llm import bytehash, chat, exact_dedup, near_dedup, packing, pieces, quality_classifier, quality_rules
 from tillroll.llm import sharding, suffix_dedup, url_rules
 from tillroll.llm.bloom import without
 
@@ -136,6 +136,29 @@ def test_the_pipeline_drops_copies_that_share_four_fifths(spark):
     assert [r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, pair, "").collect()] == [1]
 
 
+def test_members_of_a_small_band_always_meet(spark):
+    """Without adaptive execution, tasks begin wherever the ranges of bands are cut."""
+    rows = [(2 * band + k, 10, bytes(near_dedup.BANDS * near_dedup.ROWS), band) for band in range(300) for k in (0, 1)]
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        banded = spark.createDataFrame(rows, "id long, n_shingles long, sketch binary, band long").repartition(5)
+        assert near_dedup.similar_pairs(banded, 85).count() == 300
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_a_worker_holds_few_texts_at_once():
+    texts = ["ab " * 1000, None, "é" * 300_000, *["word " * 500] * 400]
+    groups = list(bytehash.encoded_groups(texts))
+    assert [b for _, g in groups for b in g] == [(t or "").encode() for t in texts]
+    assert all(sum(map(len, g)) <= bytehash.GROUP_BYTES or len(g) == 1 for _, g in groups)
+    near_dedup.RangeHasher(np.zeros(1 << 21, np.uint8))
+    assert all(len(table) <= bytehash._KEPT_POWERS for table in bytehash._powers.values())
+
+
 def test_shingles_are_told_apart_by_all_bits_of_their_hashes(monkeypatch):
     high = np.arange(100, dtype=np.uint64) << np.uint64(32)
     monkeypatch.setattr(near_dedup, "shingles", lambda blobs: (np.r_[high, high + np.uint64(1)], np.repeat([0, 1], 100)))

@@ -14,8 +14,8 @@ from functools import cached_property, lru_cache
 import numpy as np
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words a worker remembers before it starts anew.
-CACHE_WORDS = 400_000
+#: Words a worker remembers before it starts anew, and letters in the longest of them: some 30 MB at most.
+CACHE_WORDS, CACHE_LETTERS = 100_000, 50
 
 _BLANK_RUN = re.compile(r"\s\s")
 
@@ -79,9 +79,11 @@ class _Words(dict):
         self.coder, self.before = coder, before
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = found = self.coder.ids(self.before + word)
+        found = self.coder.ids(self.before + word)
+        if len(word) <= CACHE_LETTERS:
+            if len(self) >= CACHE_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
 

@@ -16,15 +16,21 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _TABLE = np.random.Generator(np.random.PCG64(20240101)).integers(0, 1 << 64, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
+#: Powers that a worker keeps from buffer to buffer; longer tables, for very long texts, are made anew and dropped.
+_KEPT_POWERS = 1 << 19
+#: Bytes of text that are worked on at once, so that a worker's memory does not follow the size of its batches.
+GROUP_BYTES = 256 << 10
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
-    """``base**0 .. base**n`` modulo 2**64, kept and grown as longer buffers come."""
+    """``base**0 .. base**n`` modulo 2**64, or more of them."""
     have = _powers.get(base)
     if have is None or len(have) <= n:
-        steps = np.full(max(n + 1, 1 << 16), base, dtype=np.uint64)
-        steps[0] = 1
-        have = _powers[base] = np.cumprod(steps, dtype=np.uint64)
+        have = np.full(max(n + 1, _KEPT_POWERS), base, dtype=np.uint64)
+        have[0] = 1
+        np.cumprod(have, out=have)
+        if n < _KEPT_POWERS:
+            _powers[base] = have
     return have
 
 
@@ -62,13 +68,15 @@ def encode(texts: Sequence[str | None]) -> list[bytes]:
     return [t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"" for t in texts]
 
 
-def text_groups(blobs: Sequence[bytes], limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
-    """Index ranges of consecutive texts of at most ``limit`` bytes, or one longer text."""
-    first, total = 0, 0
-    for i, b in enumerate(blobs):
-        if i > first and total + len(b) > limit:
-            yield first, i
-            first, total = i, 0
-        total += len(b)
-    if first < len(blobs):
-        yield first, len(blobs)
+def encoded_groups(texts: Sequence[str | None], limit: int = GROUP_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive texts as UTF-8, with the place of the first, in groups of at most ``limit`` bytes or one longer text."""
+    first, total, group = 0, 0, []
+    for i, text in enumerate(texts):
+        blob, = encode([text])
+        if group and total + len(blob) > limit:
+            yield first, group
+            first, total, group = i, 0, []
+        total += len(blob)
+        group.append(blob)
+    if group:
+        yield first, group

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bloom import bits_of, with_hit
-from tillroll.llm.bytehash import RangeHasher, encode, mix, text_groups
+from tillroll.llm.bytehash import RangeHasher, encoded_groups, mix
 from tillroll.llm.tables import kept, read
 from tillroll.llm.text_stats import word_bounds
 
@@ -103,16 +103,15 @@ def _bands(signature: np.ndarray) -> np.ndarray:
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        blobs = encode(batch["text"])
-        for a, b in text_groups(blobs, 1 << 20):
-            hashes, of = shingles(blobs[a:b])
-            n = np.bincount(of, minlength=b - a)
-            sums = np.zeros(b - a, np.uint64)
+        for first, blobs in encoded_groups(batch["text"]):
+            hashes, of = shingles(blobs)
+            n = np.bincount(of, minlength=len(blobs))
+            sums = np.zeros(len(blobs), np.uint64)
             np.add.at(sums, of, mix(hashes))
-            signature = signatures(hashes, of, b - a)
+            signature = signatures(hashes, of, len(blobs))
             some = n > 0
             yield pd.DataFrame({
-                "id": batch["id"].iloc[a:b].to_numpy(), "n_shingles": n, "whole": sums.view(np.int64),
+                "id": batch["id"].iloc[first:first + len(blobs)].to_numpy(), "n_shingles": n, "whole": sums.view(np.int64),
                 "bands": [list(x) if s else [] for x, s in zip(_bands(signature), some)],
                 "sketch": [x.tobytes() for x in signature.astype(np.uint8)]})
 
@@ -162,19 +161,23 @@ def _neighbours(batches: Iterator[pd.DataFrame], overlap: int) -> Iterator[pd.Da
 
 
 def similar_pairs(banded: DataFrame, overlap: int) -> DataFrame:
-    """Pairs (a, b) of ids that share a band and look similar; in crowded bands, only those among neighbours."""
+    """Pairs (a, b) of ids that share a band and look similar; in crowded bands, only those among neighbours.
+
+    Only crowded bands may be spread over several tasks. The others stay whole, as their members meet nowhere else.
+    """
     kind = banded.schema["id"].dataType.simpleString()
-    near = banded.repartitionByRange("band", "sketch", "id").sortWithinPartitions("band", "sketch", "id")
+    crowded = kept(banded.groupBy("band").count().where(F.col("count") > NEIGHBOURS + 1).select("band", F.lit(True).alias("crowded")), "crowded-bands")
+    place = F.when(F.col("crowded"), F.struct("sketch", "id"))
+    near = banded.join(crowded, "band", "left").repartitionByRange("band", place).drop("crowded").sortWithinPartitions("band", "sketch", "id")
     return near.mapInPandas(lambda batches: _neighbours(batches, overlap), f"a {kind}, b {kind}").distinct()
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        blobs = encode(batch["text"])
-        for a, b in text_groups(blobs, 1 << 20):
-            hashes, of = shingles(blobs[a:b])
-            parts = np.split(hashes, np.searchsorted(of, np.arange(1, b - a)))
-            yield pd.DataFrame({"id": batch["id"].iloc[a:b].to_numpy(), "shingles": [p.tobytes() for p in parts]})
+        for first, blobs in encoded_groups(batch["text"]):
+            hashes, of = shingles(blobs)
+            parts = np.split(hashes, np.searchsorted(of, np.arange(1, len(blobs))))
+            yield pd.DataFrame({"id": batch["id"].iloc[first:first + len(blobs)].to_numpy(), "shingles": [p.tobytes() for p in parts]})
 
 
 def _linked(first: pd.Series, second: pd.Series, overlap: int) -> pd.Series:

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.llm.bytehash import RangeHasher, encode, mix, text_groups
+from tillroll.llm.bytehash import RangeHasher, encoded_groups, mix
 
 #: Characters that prose seldom has.
 SYMBOLS = b"#*$%&|<>"
@@ -99,8 +99,7 @@ def _count_group(blobs: Sequence[bytes]) -> np.ndarray:
 
 def count_texts(texts: Sequence[str | None]) -> pd.DataFrame:
     """One row of ``COUNTS`` per text; a null text counts as empty."""
-    blobs = encode(texts)
-    found = [_count_group(blobs[a:b]) for a, b in text_groups(blobs)]
+    found = [_count_group(blobs) for _, blobs in encoded_groups(texts)]
     return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, len(COUNTS)), np.int64), columns=list(COUNTS))
 
 
