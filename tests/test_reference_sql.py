@@ -17,7 +17,7 @@ CASES = [
     (mining, "platform_rules"),
     (receipts, "invoice_lines"), (receipts, "receipt_totals"), (receipts, "receipts_from_lines"),
     (receipts, "label_dictionary"), (receipts, "encoded_receipt_lines"), (receipts, "receipt_quarantine"),
-    (receipts, "receipt_upsert"), (receipts, "receipt_reconciliation"),
+    (receipts, "receipt_upsert"), (receipts, "upsert_history"), (receipts, "receipt_reconciliation"),
     (rule_reports, "top_rules_by_lift"), (rule_reports, "top_rules_by_confidence"), (rule_reports, "strategy_mix"),
     (rule_reports, "top_antecedents"), (rule_reports, "observed_support"), (rule_reports, "top_pairs"),
     (rule_reports, "rule_metric_summary"),
@@ -30,10 +30,10 @@ CASES = [
     (assortment, "top_brands_by_products"), (assortment, "assortment_share"),
     (listings, "clean_master"), (listings, "sellable_listings"), (listings, "listing_keys"),
     (listings, "merged_variants"), (listings, "product_categories"), (listings, "robust_prices"),
-    (listings, "capped_prices"), (listings, "build_products"), (listings, "sold_by_weight"),
+    (listings, "capped_prices"), (listings, "build_products"), (listings, "sold_by_weight"), (listings, "cross_shop_prices"),
     (recommend, "rule_recommendations"), (recommend, "reverse_recommendations"), (recommend, "pair_statistics"),
     (recommend, "fallback_recommendations"), (recommend, "recommendation_refresh"), (recommend, "product_catalog"),
-    (recommend, "lookup_products"), (recommend, "product_recommendations"), (recommend, "recommendation_coverage"),
+    (recommend, "lookup_products"), (recommend, "product_recommendations"), (recommend, "recommendation_coverage"), (recommend, "recommendation_backtest"),
 ]
 
 

@@ -101,7 +101,8 @@ def test_search_gram_index_and_regex_paths_match_brute_force(spark):
     catalog = spark.createDataFrame([(i + 1, f"k{i}", n) for i, n in enumerate(names)],
                                     "product_id bigint, product_key string, product_name string")
     queries = ["nước", "NƯỚC ", "mì", "sữa|trà", "(kg)", "c.+ phê", "zzz", "ữa s", "bia[", "*", "", None,
-               "nước", "xyzab", "a", "ab", "sữa sữa", "{kg}", "a{,2}b", "[[(]kg", "\tsữa\n", r"\w+ phê", "[a&&b]b", "}"]
+               "nước", "xyzab", "a", "ab", "sữa sữa", "{kg}", "a{,2}b", "[[(]kg", "\tsữa\n", r"\w+ phê", "[a&&b]b", "}",
+               "mì (gói|ly)", "(?i)sữa", "s[ữu]a chua", "sữa|nước (suối|ngọt)", "(sữa )+sữa", "^trà.*độ$", "pepsi|", "bia|bánh"]
     requests = spark.createDataFrame([(i + 1, q) for i, q in enumerate(queries)], "request_id bigint, query string")
     got = {}
     for r in C.search_catalog(catalog, requests, limit=3).collect():
@@ -117,14 +118,16 @@ def test_search_gram_index_and_regex_paths_match_brute_force(spark):
         assert sorted(got.get(i + 1, [])) == want, text
 
 
-def test_plain_text_search_plans_no_nested_loop(spark):
+def test_searches_that_require_some_text_plan_no_nested_loop(spark):
     from tillroll.operators import recommend as C
 
-    catalog = spark.createDataFrame([(1, "k1", "Nước mắm"), (2, "k2", "Sữa chua")],
+    catalog = spark.createDataFrame([(1, "k1", "Nước mắm"), (2, "k2", "Sữa chua"), (3, "k3", "Trà sữa")],
                                     "product_id bigint, product_key string, product_name string")
-    requests = spark.createDataFrame([(1, "nước"), (2, "sữa chua")], "request_id bigint, query string")
-    literal = C.search_patterns(requests).where("valid").select("q").distinct()
-    plan = C._literal_matches(catalog.withColumn("_name", F.lower("product_name")), literal, 2)
+    requests = spark.createDataFrame([(1, "nước"), (2, "sữa chua"), (3, "sữa|trà"), (4, "^sữa")], "request_id bigint, query string")
+    patterns = C.search_patterns(requests).where("valid").select("q", "regex", C._required_texts(F.col("q")).alias("texts")).distinct()
+    assert patterns.where("texts IS NULL").isEmpty()
+    plan = C._indexed_matches(catalog.withColumn("_name", F.lower("product_name")), patterns, 5)
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
-    assert sorted((r["q"], r["product_id"]) for r in plan.collect()) == [("nước", 1), ("sữa chua", 2)]
+    assert sorted((r["q"], r["product_id"]) for r in plan.collect()) == [
+        ("^sữa", 2), ("nước", 1), ("sữa chua", 2), ("sữa|trà", 2), ("sữa|trà", 3)]

@@ -8,7 +8,7 @@ its rows into one task before they are combined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import dense_index
@@ -270,3 +270,21 @@ def first_per_receipt(receipts: DataFrame) -> DataFrame:
     first = (receipts.where(F.col("receiptId").isNotNull()).groupBy("receiptId")
              .agg(F.min(F.struct("ingestTime", *rest)).alias("_r")))
     return first.select("receiptId", "_r.*").select(*cols)
+
+
+def receipt_versions(receipts: DataFrame) -> DataFrame:
+    """Each version of a receipt that stood at the end of some arrival day.
+
+    Adds to the receipt's columns ``valid_from`` (its arrival day), ``valid_to`` (the day a later version
+    replaces it, else null), ``replaced_from`` (``valid_from`` of the version it replaces, else null) and
+    ``amount_change`` against that version. What stands after a day is its latest arrival, as in
+    ``latest_per_receipt``. An id has one row a day at most before it is put in order, however often it was sent.
+    """
+    cols = receipts.columns
+    rest = [c for c in cols if c not in ("receiptId", "ingestTime", "finalAmount")]
+    last = (receipts.where(F.col("receiptId").isNotNull()).groupBy("receiptId", F.to_date("ingestTime").alias("valid_from"))
+            .agg(F.max_by(F.struct(*cols), F.struct("ingestTime", "finalAmount", *rest)).alias("_r")))
+    days = Window.partitionBy("receiptId").orderBy("valid_from")
+    amount = F.col("_r.finalAmount")
+    return last.select("_r.*", "valid_from", F.lead("valid_from").over(days).alias("valid_to"), F.lag("valid_from").over(days).alias("replaced_from"),
+                       (amount - F.lag(amount).over(days)).alias("amount_change"))

@@ -9,11 +9,12 @@ detail lookups for whole request tables at once.
 from __future__ import annotations
 
 import re
+from re import _parser as regex_parser
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from tillroll.functions.ranking import dense_index, rank_within
 from tillroll.functions.text import PY_WHITESPACE, is_filler
@@ -87,30 +88,53 @@ def reverse_recommendations(rules: DataFrame) -> DataFrame:
     return _ranked(best.select("_b.*"))
 
 
-def pair_statistics(lines: DataFrame, min_support: float | None = None) -> DataFrame:
+#: Distinct products of one receipt whose pairs are all made in one row; larger receipts are dealt out in blocks of this size.
+BLOCK_PRODUCTS = 256
+
+
+def receipt_pairs(bought: DataFrame, large: DataFrame | None = None) -> DataFrame:
+    """Every pair of products of one receipt as ``p``, from distinct rows of ``receipt_id`` and ``product_key``.
+
+    ``large`` names receipts with many products and the number of ``blocks`` to deal each of them out in. Each
+    pair of blocks is then a row of its own, so that the pairs of one huge receipt are made in many tasks.
+    """
+    if large is None:
+        sets = bought.groupBy("receipt_id").agg(F.array_sort(F.collect_list("product_key")).alias("basket"))
+        return sets.where(F.size("basket") >= 2).select(F.explode(_pairs(F.col("basket"))).alias("p"))
+    blocks = F.coalesce("blocks", F.lit(1).cast("long"))
+    dealt = (bought.join(large, "receipt_id", "left").withColumn("own", F.pmod(F.xxhash64("product_key"), blocks))
+             .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
+    sets = dealt.groupBy("receipt_id", F.least("own", "met").alias("one"), F.greatest("own", "met").alias("other")).agg(
+        F.array_sort(F.collect_list(F.struct("product_key", "own"))).alias("basket"))
+    # Two different blocks add only the pairs between them.
+    wanted = (F.col("one") == F.col("other")) | (F.col("p")[0]["own"] != F.col("p")[1]["own"])
+    return sets.select("one", "other", F.explode(_pairs(F.col("basket"))).alias("p")).where(wanted).select(
+        F.array(F.col("p")[0]["product_key"], F.col("p")[1]["product_key"]).alias("p"))
+
+
+def pair_statistics(lines: DataFrame, min_support: float | None = None, block: int = BLOCK_PRODUCTS) -> DataFrame:
     """Co-occurrence statistics of every product pair bought in one receipt.
 
     Lines are grouped into distinct product sets per receipt id (repeated ids
     merge); N counts every receipt. Deduplicating ``(receipt, product)`` first
-    spreads a hot receipt id over many tasks before its set is built. With
-    ``min_support`` items rarer than the threshold are dropped before pairs
-    are formed, which cannot change any pair at or above it.
+    spreads a hot receipt id over many tasks, and its pairs are made between
+    blocks of ``block`` products. With ``min_support`` items rarer than the
+    threshold are dropped before pairs are formed, which cannot change any
+    pair at or above it.
     """
     pairs_in = lines.select("receipt_id", "product_key").distinct().persist()
-    n_receipts = pairs_in.select("receipt_id").distinct().count()
+    sizes = pairs_in.groupBy("receipt_id").agg(F.count(F.lit(1)).alias("n"))
+    n_receipts, n_large = sizes.agg(F.count(F.lit(1)), F.count(F.when(F.col("n") > block, 1))).first()
+    large = sizes.where(F.col("n") > block).select("receipt_id", F.ceil(F.col("n") / block).alias("blocks"))
     n = float(max(n_receipts, 1))
     items = pairs_in.groupBy("product_key").agg(F.count(F.lit(1)).alias("n_item"))
     if min_support is not None:
         items = items.where(F.col("n_item") / F.lit(n) >= min_support)
-        items = items.persist()
-        n_items = items.count()
+    items = items.persist()
+    n_items = items.count()
+    if min_support is not None:
         pairs_in = pairs_in.join(_maybe_broadcast(items.select("product_key"), n_items), "product_key", "left_semi")
-    else:
-        items = items.persist()
-        n_items = items.count()
-    sets = (pairs_in.groupBy("receipt_id").agg(F.array_sort(F.collect_list("product_key")).alias("basket"))
-            .where(F.size("basket") >= 2))
-    counted = (sets.select(F.explode(_pairs(F.col("basket"))).alias("p"))
+    counted = (receipt_pairs(pairs_in, _maybe_broadcast(large, n_large) if n_large else None)
                .groupBy(F.col("p")[0].alias("item_a"), F.col("p")[1].alias("item_b"))
                .agg(F.count(F.lit(1)).alias("pair_count")))
     if min_support is not None:
@@ -222,7 +246,6 @@ def search_patterns(requests: DataFrame) -> DataFrame:
     return with_q.join(distinct_q.withColumn("valid", F.col("regex").isNotNull()), "q")
 
 
-REGEX_META = r"[\\^$.|?*+()\[\]{}]"
 GRAM = 3
 
 
@@ -233,31 +256,69 @@ def char_grams(text: Column, n: int = GRAM) -> Column:
         F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, width)))).otherwise(F.array())
 
 
-def _literal_matches(cat: DataFrame, literal: DataFrame, n_literal: int) -> DataFrame:
-    """Products whose name contains each literal pattern, found through a gram index.
+def _texts_in(part, before: str = "") -> list[str]:
+    """Texts of which any match of a parsed pattern holds at least one; ``before`` is what stands right before it."""
+    run, found = before, []
+    for op, value in [*part, (None, None)]:
+        if op is regex_parser.LITERAL:
+            run += chr(value)
+            continue
+        found.append([run])
+        if op is regex_parser.BRANCH:
+            options = [_texts_in(option, run) for option in value[1]]
+            found.append([text for option in options for text in option] if all(options) else [])
+        elif op is regex_parser.SUBPATTERN:
+            found.append(_texts_in(value[-1], run))
+        elif op in (regex_parser.MAX_REPEAT, regex_parser.MIN_REPEAT) and value[0] > 0:
+            found.append(_texts_in(value[2], run))
+        run = ""
+    return max(found, key=lambda texts: min(map(len, texts), default=0))
+
+
+def required_texts(pattern: str) -> list[str] | None:
+    """Texts of ``GRAM`` letters or more of which every match of the pattern holds at least one; None if there are none.
+
+    ``sữa|trà (xanh|đen)`` needs one of ``sữa``, ``trà xanh`` and ``trà đen``.
+    """
+    parsed = regex_parser.parse(pattern)
+    texts = [] if parsed.state.flags & re.IGNORECASE else _texts_in(parsed)
+    return texts if texts and min(map(len, texts)) >= GRAM else None
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _required_texts(patterns: pd.Series) -> pd.Series:
+    return patterns.map(required_texts).astype(object)
+
 
-    A pattern without regex syntax matches exactly the names that contain it,
-    and such a name contains every ``GRAM``-character piece of the pattern.
-    Each pattern is joined, on its rarest piece in the catalog, to the
-    (piece, product) index and the candidates are checked with ``contains``.
-    An equi-join on the piece replaces a pattern x product loop; a piece
-    held by a large share of products is split by adaptive skew handling.
+def _indexed_matches(cat: DataFrame, patterns: DataFrame, n_patterns: int) -> DataFrame:
+    """Products whose name matches each pattern (q, regex, texts), found through a gram index.
+
+    A name that matches holds one of the pattern's required texts, and with
+    it every ``GRAM``-character piece of that text. Each text is joined, on
+    its rarest piece in the catalog, to the (piece, product) index, and only
+    the candidates are tested. An equi-join on the piece replaces a pattern x
+    product loop; a piece held by a large share of products is split by
+    adaptive skew handling.
     """
     index = cat.select("product_id", F.explode(char_grams(F.col("_name"))).alias("gram"))
     freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
-    pieces = literal.select("q", F.explode(char_grams(F.col("q"))).alias("gram"))
-    rarest = (pieces.join(freq, "gram", "left")
-              .groupBy("q").agg(F.min_by("gram", F.struct(F.coalesce("_df", F.lit(0)), F.col("gram"))).alias("gram")))
-    candidates = index.join(_maybe_broadcast(rarest, n_literal), "gram").select("q", "product_id")
-    return (candidates.join(cat, "product_id")
-            .where(F.col("_name").contains(F.col("q"))))
+    texts = patterns.select("q", "regex", "texts", F.explode("texts").alias("text"))
+    pieces = texts.select("*", F.explode(char_grams(F.col("text"))).alias("gram"))
+    rarest = (pieces.join(freq, "gram", "left").groupBy("q", "regex", "texts", "text")
+              .agg(F.min_by("gram", F.struct(F.coalesce("_df", F.lit(0)), F.col("gram"))).alias("gram")))
+    candidates = index.join(_maybe_broadcast(rarest, n_patterns), "gram").drop("gram")
+    # A name that holds several of the texts is taken at the first of them only.
+    first = F.get(F.filter("texts", lambda text: F.contains(F.col("_name"), text)), F.lit(0))
+    plain = F.col("text") == F.col("q")
+    return (candidates.join(cat, "product_id").where((first == F.col("text")) & (plain | F.expr("_name rlike regex")))
+            .drop("regex", "texts", "text"))
 
 
 def _pattern_matches(cat: DataFrame, patterns: DataFrame, n_patterns: int) -> DataFrame:
     """Products whose name matches each regex pattern, the patterns broadcast.
 
-    A regex has no index to join on, so every product is tested against
-    every pattern. The pattern list is broadcast in slices of at most the
+    These patterns require no text that the index could find, so every
+    product is tested against every pattern. The pattern list is broadcast in slices of at most the
     broadcast limit, so a long list never turns into a shuffled cross product.
     """
     slices = max(1, -(-n_patterns // BROADCAST_ROWS))
@@ -274,22 +335,20 @@ def _pattern_matches(cat: DataFrame, patterns: DataFrame, n_patterns: int) -> Da
 def search_catalog(catalog: DataFrame, requests: DataFrame, limit: int = 200) -> DataFrame:
     """Up to ``limit`` catalog products per request whose name matches its pattern.
 
-    Each distinct valid pattern is matched once against the catalog: plain
-    text of ``GRAM`` or more characters through the gram index, anything
-    else (regex syntax, very short text) by testing every product. The empty
-    pattern takes the first products by id without any matching. Results are
-    joined back to the requests on the pattern.
+    Each distinct valid pattern is matched once against the catalog: through
+    the gram index if its matches must hold some text of ``GRAM`` or more
+    characters, else (very short text, classes and wildcards alone) by testing
+    every product. The empty pattern takes the first products by id without
+    any matching. Results are joined back to the requests on the pattern.
     """
     pats = search_patterns(requests).persist()
     distinct_valid = (pats.where("valid AND q != ''").select("q", "regex").distinct()
-                      .withColumn("_literal", ~F.col("q").rlike(REGEX_META) & (F.length("q") >= GRAM))).persist()
-    counts = {r["_literal"]: r["n"] for r in distinct_valid.groupBy("_literal").agg(F.count(F.lit(1)).alias("n")).collect()}
+                      .withColumn("texts", _required_texts(F.col("q")))).persist()
+    n_patterns, n_indexed = distinct_valid.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.array_size("texts")), F.lit(0))).first()
     cat = catalog.select("product_id", "product_key", "product_name",
                          F.lower(F.col("product_name")).alias("_name"))
-    literal = distinct_valid.where("_literal").select("q")
-    other = distinct_valid.where("NOT _literal").select("q", "regex")
-    matched = _literal_matches(cat, literal, counts.get(True, 0)).unionByName(
-        _pattern_matches(cat, other, counts.get(False, 0)).drop("regex"))
+    matched = _indexed_matches(cat, distinct_valid.where("texts IS NOT NULL"), n_indexed).unionByName(
+        _pattern_matches(cat, distinct_valid.where("texts IS NULL").select("q", "regex"), n_patterns).drop("regex"))
     top = matched.withColumn("_r", rank_within(["q"], [F.col("product_id")])).where(F.col("_r") <= limit)
     everything = cat.orderBy("product_id").limit(limit).withColumn("q", F.lit(""))
     hits = top.select("q", "product_id", "product_key", "product_name").unionByName(
@@ -338,3 +397,20 @@ def recommendation_coverage(catalog: DataFrame, recs: DataFrame) -> DataFrame:
         F.count("_strict").alias("with_recs"),
         F.coalesce(F.sum("_strict"), F.lit(0)).cast("long").alias("strict"))
     return out.withColumn("share", F.col("with_recs") / F.col("products"))
+
+
+def backtest(recs: DataFrame, baskets: DataFrame, top: int = 10) -> DataFrame:
+    """Per source of a list: how many basket items it was tried on, and how often it named another one of the basket.
+
+    Each item of each basket of two or more is one trial, of its own list's first ``top`` entries. Items without
+    a list count under ``none`` and never hit. A list has ``top`` entries at most, and there are no more lists than
+    products frequent enough to have one; they are broadcast only if their number allows it.
+    """
+    lists = (recs.where(F.col("rank") <= top).groupBy(F.col("antecedent").alias("item"))
+             .agg(F.first("source").alias("source"), F.collect_set("product_key").alias("_list"))).persist()
+    trials = baskets.where(F.size("items") >= 2).select("items", F.explode("items").alias("item"))
+    tried = trials.join(_maybe_broadcast(lists, lists.count()), "item", "left")
+    hit = F.coalesce(F.arrays_overlap(F.array_remove("_list", F.col("item")), F.col("items")), F.lit(False))
+    out = tried.groupBy(F.coalesce("source", F.lit("none")).alias("source")).agg(
+        F.count(F.lit(1)).alias("trials"), F.count(F.when(hit, 1)).alias("hits"))
+    return out.withColumn("hit_rate", F.col("hits") / F.col("trials"))

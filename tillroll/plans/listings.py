@@ -12,6 +12,7 @@ from tillroll.functions.ranking import rank_within
 from tillroll.functions.text import fold
 from tillroll.operators import graph as G
 from tillroll.operators import listings as L
+from tillroll.operators import matching
 from tillroll.operators import sampling as S
 from tillroll.sources.tables import read_table, write_csv, write_parquet
 
@@ -102,6 +103,11 @@ def sold_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
                            L.sold_by_weight(F.col("product_name"), F.col("category")).alias("sold_by_weight"))
 
 
+def cross_shop_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shop's products cost in the other shops, matched by name."""
+    return matching.cross_shop_prices(build_products(spark, data_dir))
+
+
 def platform_counts(products: DataFrame) -> dict[str, int]:
     """Products per platform (one small row per shop)."""
     return {r["platform"]: r["n"] for r in products.groupBy("platform").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -256,6 +262,17 @@ prod AS (SELECT m.product_key AS product_id, product_name, brand, {cap('robust_p
     weight = (f"CASE WHEN {any_part(fp, L.PACK_PARTS)} THEN false WHEN {any_part(fp, L.WEIGHT_PARTS)} THEN true "
               f"WHEN category = 'Rau' THEN true WHEN category = 'Thit' AND {any_part(fp, L.FRESH_MEAT_PARTS)} "
               f"THEN true ELSE false END")
+    words = f"list_sort(list_distinct(regexp_extract_all({fp}, '[\\p{{L}}\\p{{Nd}}]+')))"
+    common = "len(list_intersect(a.words, b.words))"
+    cross_shop = f"""WITH {products},
+goods AS (SELECT platform, product_name, min(unitPrice) AS price, {words} AS words FROM prod
+          WHERE unitPrice > 0 AND platform <> 'unknown' AND product_name <> 'san pham' GROUP BY platform, product_name),
+met AS (SELECT a.platform, a.product_name, b.platform AS other_platform, b.product_name AS other_name,
+               {common} / (len(a.words) + len(b.words) - {common}) AS similarity, a.price, b.price AS other_price
+        FROM goods a JOIN goods b ON a.platform <> b.platform AND len(a.words) > 0 AND len(b.words) > 0
+        AND list_filter(a.words, lambda w: regexp_matches(w, '\\p{{Nd}}')) = list_filter(b.words, lambda w: regexp_matches(w, '\\p{{Nd}}')))
+SELECT *, other_price - price AS difference FROM met WHERE similarity >= 0.8
+QUALIFY row_number() OVER (PARTITION BY platform, product_name, other_platform ORDER BY similarity DESC, other_price, other_name) = 1"""
     master_cols = ", ".join(L.MASTER_COLUMNS)
     return {
         "clean_master": f"WITH {clean}\nSELECT {master_cols} FROM clean",
@@ -271,6 +288,7 @@ SELECT product_id, platform_key, base_id, platform_key || '::' || base_id AS pro
 SELECT product_key, robust_price, {cap('robust_price', 'product_name')} AS unitPrice
 FROM robust JOIN merged USING (product_key)""",
         "build_products": f"WITH {products}\nSELECT * FROM prod WHERE unitPrice > 0",
+        "cross_shop_prices": cross_shop,
         "sold_by_weight": f"WITH {products}\nSELECT product_id, category, {weight} AS sold_by_weight FROM prod WHERE unitPrice > 0",
     }
 
@@ -285,3 +303,4 @@ ROBUST_PRICES_SQL = _LISTING_SQL["robust_prices"]
 CAPPED_PRICES_SQL = _LISTING_SQL["capped_prices"]
 BUILD_PRODUCTS_SQL = _LISTING_SQL["build_products"]
 SOLD_BY_WEIGHT_SQL = _LISTING_SQL["sold_by_weight"]
+CROSS_SHOP_PRICES_SQL = _LISTING_SQL["cross_shop_prices"]

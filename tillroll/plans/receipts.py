@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,6 +150,72 @@ def upsert_receipts(spark: SparkSession, batch: DataFrame, target_dir: str) -> D
     return spark.read.parquet(path)
 
 
+VERSION_COLUMNS = ["receiptId", "valid_from", "valid_to", "amount_change"]
+
+
+def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current receipts table as of every arrival day, as versions with the days they stood."""
+    receipts = read_table(spark, data_dir, RECEIPTS)
+    return R.receipt_versions(receipts).select(*VERSION_COLUMNS, *[c for c in receipts.columns if c != "receiptId"])
+
+
+def append_history(batch: DataFrame, history_dir: str) -> None:
+    """Add the receipts of one or more arrival days to the version table at ``history_dir``.
+
+    Days must come in order and whole. The table has one folder per day, holding the versions that began then and which
+    version each replaced, so a new day changes no file of earlier ones. Of these, only ids, days and amounts
+    are read. A day that is added again replaces its own folder and nothing else.
+    """
+    spark = batch.sparkSession
+    new = R.receipt_versions(batch).drop("valid_to").persist()
+    try:
+        first_day = new.agg(F.min("valid_from")).first()[0]
+        if first_day is None:
+            return
+        if fs.exists(spark, history_dir):
+            known = (spark.read.parquet(history_dir).where(F.col("valid_from") < F.lit(first_day))
+                     .select("receiptId", F.struct("valid_from", "finalAmount").alias("_before"))
+                     .join(new.select("receiptId"), "receiptId", "left_semi").groupBy("receiptId").agg(F.max("_before").alias("_before")))
+            joined = new.join(known, "receiptId", "left")
+            first = F.col("replaced_from").isNull()
+            new_rows = joined.withColumns({
+                "amount_change": F.when(first, F.col("finalAmount") - F.col("_before.finalAmount")).otherwise(F.col("amount_change")),
+                "replaced_from": F.coalesce("replaced_from", "_before.valid_from")}).drop("_before")
+        else:
+            new_rows = new
+        # A small day is one file and a large one is split over several tasks.
+        (new_rows.hint("rebalance", "valid_from").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("valid_from").parquet(history_dir))
+    finally:
+        new.unpersist()
+
+
+def history_table(spark: SparkSession, history_dir: str) -> DataFrame:
+    """All stored versions, as ``upsert_history`` returns them."""
+    stored = spark.read.parquet(history_dir)
+    ends = stored.where("replaced_from IS NOT NULL").select("receiptId", F.col("replaced_from").alias("valid_from"), F.col("valid_from").alias("valid_to"))
+    kept = [c for c in stored.columns if c not in ("receiptId", "valid_from", "replaced_from", "amount_change")]
+    return stored.join(ends, ["receiptId", "valid_from"], "left").select(*VERSION_COLUMNS, *kept)
+
+
+def receipts_as_of(spark: SparkSession, history_dir: str, day: datetime.date) -> DataFrame:
+    """The receipts table as it stood at the end of ``day``. Folders of later days are not read."""
+    stored = spark.read.parquet(history_dir).where(F.col("valid_from") <= F.lit(day))
+    replaced = stored.where("replaced_from IS NOT NULL").select("receiptId", F.col("replaced_from").alias("valid_from"))
+    return stored.join(replaced, ["receiptId", "valid_from"], "left_anti").drop("valid_from", "replaced_from", "amount_change")
+
+
+def write_upsert_history(spark: SparkSession, data_dir: str, history_dir: str) -> DataFrame:
+    """Write the version table of all receipts, or add the days that have arrived since."""
+    receipts = read_table(spark, data_dir, RECEIPTS)
+    if fs.exists(spark, history_dir):
+        last = spark.read.parquet(history_dir).agg(F.max("valid_from")).first()[0]
+        # The last day may have been stored before all of it had arrived, so it is written again.
+        receipts = receipts.where(F.to_date("ingestTime") >= F.lit(last)) if last else receipts
+    append_history(receipts, history_dir)
+    return history_table(spark, history_dir)
+
+
 def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts whose stored totals disagree with totals recomputed from their lines."""
     lines = _lines(spark, data_dir)
@@ -275,6 +342,13 @@ SELECT receiptId, platform, receiptDateTime, itemCount, productNames, finalAmoun
   SELECT *, row_number() OVER (PARTITION BY receiptId
                                ORDER BY ingestTime DESC, finalAmount DESC NULLS LAST, {tie_break}) AS rn
   FROM receipts WHERE receiptId IS NOT NULL) WHERE rn = 1
+"""
+    history_sql = f"""
+WITH d AS (SELECT *, CAST(ingestTime AS DATE) AS valid_from FROM receipts WHERE receiptId IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY receiptId, CAST(ingestTime AS DATE)
+                                      ORDER BY ingestTime DESC, finalAmount DESC NULLS LAST, {tie_break}) = 1)
+SELECT receiptId, valid_from, lead(valid_from) OVER w AS valid_to, finalAmount - lag(finalAmount) OVER w AS amount_change,
+       * EXCLUDE (receiptId, valid_from) FROM d WINDOW w AS (PARTITION BY receiptId ORDER BY valid_from)
 """
     reconciliation_sql = f"""
 WITH t AS ({receipt_totals_sql}),
@@ -293,7 +367,7 @@ FROM j WHERE len(fields) > 0
     return {"invoice_lines": invoice_lines_sql, "receipt_totals": receipt_totals_sql,
             "receipts_from_lines": receipts_from_lines_sql, "label_dictionary": label_dictionary_sql,
             "encoded_receipt_lines": encoded_lines_sql, "receipt_quarantine": quarantine_sql,
-            "receipt_upsert": upsert_sql, "receipt_reconciliation": reconciliation_sql}
+            "receipt_upsert": upsert_sql, "upsert_history": history_sql, "receipt_reconciliation": reconciliation_sql}
 
 
 _REF = _ref_sql()
@@ -305,3 +379,4 @@ ENCODED_RECEIPT_LINES_SQL = _REF["encoded_receipt_lines"]
 RECEIPT_QUARANTINE_SQL = _REF["receipt_quarantine"]
 RECEIPT_UPSERT_SQL = _REF["receipt_upsert"]
 RECEIPT_RECONCILIATION_SQL = _REF["receipt_reconciliation"]
+UPSERT_HISTORY_SQL = _REF["upsert_history"]

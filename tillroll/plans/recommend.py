@@ -23,7 +23,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _strict_rules(spark: SparkSession, data_dir: str, params: M.MiningParams = REFRESH_PARAMS) -> DataFrame:
-    receipts = read_table(spark, data_dir, RECEIPTS)
+    return _rules_of(read_table(spark, data_dir, RECEIPTS), params)
+
+
+def _rules_of(receipts: DataFrame, params: M.MiningParams) -> DataFrame:
     require_columns(receipts, ["productNames"], RECEIPTS)
     mined = M.mine_itemsets(M.baskets(receipts), params.min_support, params.max_len)
     return M.association_rules(mined.itemsets, params.min_confidence, params.min_lift, mined.rows)
@@ -62,10 +65,30 @@ def recommendation_refresh(spark: SparkSession, data_dir: str,
 
     ``lines`` are the receipt lines when the caller already has them.
     """
-    strict = C.rule_recommendations(_strict_rules(spark, data_dir, params))
+    return _lists_of(read_table(spark, data_dir, RECEIPTS), lines if lines is not None else _lines(spark, data_dir), params)
+
+
+def _lists_of(receipts: DataFrame, lines: DataFrame, params: M.MiningParams) -> DataFrame:
     low = fallback_support(params.min_support)
-    stats = C.pair_statistics(lines if lines is not None else _lines(spark, data_dir), min_support=low)
-    return C.tiered_recommendations(strict, C.fallback_recommendations(stats, low, 1.1))
+    return C.tiered_recommendations(C.rule_recommendations(_rules_of(receipts, params)),
+                                    C.fallback_recommendations(C.pair_statistics(lines, min_support=low), low, 1.1))
+
+
+BACKTEST_CUTOFF = "2025-04-01 00:00:00"
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = BACKTEST_CUTOFF,
+                            params: M.MiningParams = REFRESH_PARAMS) -> DataFrame:
+    """How often the lists made before ``cutoff`` name what later receipts hold, per tier.
+
+    Receipts that were first sent before the cutoff take no part in the test, even if they are sent again.
+    """
+    receipts = read_table(spark, data_dir, RECEIPTS)
+    early = F.col("ingestTime") < F.lit(cutoff).cast("timestamp_ntz")
+    training = receipts.where(early)
+    lists = _lists_of(training, R.invoice_lines(training), params)
+    later = receipts.where(~early).join(training.select("receiptId"), "receiptId", "left_anti")
+    return C.backtest(lists, M.baskets(later))
 
 
 def _kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +239,20 @@ cagg AS (SELECT product_key, arg_min(product_name, [ro, pos]) AS product_name,
                 arg_min(platform, [ro, pos]) AS platform_example FROM cl GROUP BY 1),
 catalog AS (SELECT row_number() OVER (ORDER BY order_count DESC, line_count DESC, product_key) AS product_id, *
             FROM cagg)"""
+    backtest = f"""
+WITH training AS (SELECT * FROM receipts WHERE ingestTime < TIMESTAMP '{BACKTEST_CUTOFF}'),
+lists AS (WITH receipts AS (SELECT * FROM training) SELECT * FROM ({refresh}) WHERE rank <= 10),
+baskets AS (WITH receipts AS (SELECT * FROM main.receipts r WHERE ingestTime >= TIMESTAMP '{BACKTEST_CUTOFF}'
+                              AND NOT EXISTS (SELECT 1 FROM training t WHERE t.receiptId = r.receiptId)),
+            {BASKETS_SQL_CTE} SELECT bid, item FROM exploded),
+trials AS (SELECT bid, item FROM baskets QUALIFY count(*) OVER (PARTITION BY bid) >= 2),
+hits AS (SELECT DISTINCT t.bid, t.item FROM trials t JOIN lists l ON l.antecedent = t.item
+         JOIN trials o ON o.bid = t.bid AND o.item = l.product_key AND o.item <> t.item),
+tiers AS (SELECT DISTINCT antecedent, source FROM lists)
+SELECT coalesce(source, 'none') AS source, count(*) AS trials, count(h.bid) AS hits, count(h.bid) / count(*) AS hit_rate
+FROM trials t LEFT JOIN tiers ON antecedent = t.item LEFT JOIN hits h ON h.bid = t.bid AND h.item = t.item GROUP BY 1"""
     return {
+        "recommendation_backtest": backtest,
         "rule_recommendations": f"""WITH {strict_rows}
 SELECT antecedent, {rank} AS rank, product_key, confidence, lift, support, consequent_support, score, source FROM strict""",
         "reverse_recommendations": reverse,
@@ -254,3 +290,4 @@ PRODUCT_CATALOG_SQL = _RECOMMEND_SQL["product_catalog"]
 LOOKUP_PRODUCTS_SQL = _RECOMMEND_SQL["lookup_products"]
 PRODUCT_RECOMMENDATIONS_SQL = _RECOMMEND_SQL["product_recommendations"]
 RECOMMENDATION_COVERAGE_SQL = _RECOMMEND_SQL["recommendation_coverage"]
+RECOMMENDATION_BACKTEST_SQL = _RECOMMEND_SQL["recommendation_backtest"]
