@@ -222,14 +222,12 @@ PRODUCT_COLUMNS = ["product_id", "product_name", "brand", "unitPrice", "rating_c
 def build_products(clean: DataFrame) -> DataFrame:
     """Cleaned listings resolved into one sellable product per shop and base id.
 
-    The keyed listings are shuffled once by product key and kept (memory,
-    spilling to disk). The variant votes, related names, prices and per-key
-    totals all group on that key, so they read the kept partitions and are
-    joined partition by partition, instead of each re-reading and
-    re-cleaning the crawl. A lost block is recomputed from its lineage.
+    The keyed listings are kept (memory, spilling to disk), as the variant
+    votes, related names, prices and per-key totals all read them. Each
+    combines rows by key before it shuffles, so a product listed very often
+    costs no more than any other. A lost block is recomputed from its lineage.
     """
-    keyed = (key_listings(sellable_listings(clean)).repartition("product_key")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    keyed = key_listings(sellable_listings(clean)).persist(StorageLevel.MEMORY_AND_DISK)
     merged = merge_variants(keyed)
     prices = robust_prices(keyed)
     out = merged.join(prices, "product_key")

@@ -24,6 +24,8 @@ from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import require_columns, spread
 
 BROADCAST_ROWS = 2_000_000
+#: Frequent items that are listed in the plan at most; their number is bounded by basket size and support.
+LISTED_ITEMS = 5_000
 
 
 @dataclass(frozen=True)
@@ -171,15 +173,20 @@ def mine_itemsets(baskets_df: DataFrame, min_support: float, max_len: int | None
     cached += [item_counts, level1]
     levels, rows = [level1], bound(1)
     if max_len is None or max_len >= 2:
-        # Prune each basket to its frequent items. The regroup is on basket
-        # identity and a basket's rows come from one row of one partition,
-        # so the partial collect_list collapses each basket before the shuffle.
-        keyed = items.select(*keys, F.monotonically_increasing_id().alias("_b"), "items")
-        single = _maybe_broadcast(level1.select(*keys, F.element_at("items", 1).alias("item")), bound(1))
-        pruned = (keyed.select(*keys, "_b", F.explode("items").alias("item"))
-                  .join(single, [*keys, "item"], "left_semi")
-                  .groupBy(*keys, "_b").agg(F.array_sort(F.collect_list("item")).alias("basket"))
-                  .where(F.size("basket") >= 2)).persist()
+        single = level1.select(*keys, F.element_at("items", 1).alias("item"))
+        if not group and bound(1) <= LISTED_ITEMS:
+            # There are few frequent items, so each basket is pruned where it is.
+            listed = [r["item"] for r in single.collect()]
+            pruned = items.select(F.filter("items", lambda x: x.isin(listed)).alias("basket"))
+        else:
+            # The regroup is on basket identity and a basket's rows come from
+            # one row of one partition, so the partial collect_list collapses
+            # each basket before the shuffle.
+            keyed = items.select(*keys, F.monotonically_increasing_id().alias("_b"), "items")
+            pruned = (keyed.select(*keys, "_b", F.explode("items").alias("item"))
+                      .join(_maybe_broadcast(single, bound(1)), [*keys, "item"], "left_semi")
+                      .groupBy(*keys, "_b").agg(F.array_sort(F.collect_list("item")).alias("basket")))
+        pruned = pruned.where(F.size("basket") >= 2).persist()
         cached.append(pruned)
         candidates = pruned.select(*keys, "basket", F.explode(_pairs(F.col("basket"))).alias("items"))
         k = 2
@@ -338,6 +345,11 @@ def item_support(itemsets: DataFrame) -> DataFrame:
     return ranked_top(single, order, None).select("rank", "item", "count", "support")
 
 
+def ranked_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Frequent item sets, most supported first."""
+    return ranked_top(itemsets, [F.col("support").desc(), F.col("size").asc(), F.col("items").asc()], None)
+
+
 @dataclass
 class BasketAnalysis:
     """Everything one interactive mining run produces."""

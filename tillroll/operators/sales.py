@@ -188,20 +188,16 @@ def _month(ts: Column) -> Column:
 def monthly_trend(inv: DataFrame) -> DataFrame:
     """Receipts per month and platform, zero-filled across the platforms present.
 
-    A pivot spreads the platforms into columns (filling zeros) and an
-    unpivot brings them back, so no month-by-platform cross product is built.
+    The receipts are counted once. Each platform's few monthly counts are then
+    read for every month that occurs, 0 where it has none.
     """
-    dated = inv.where(F.col("receipt_ts").isNotNull()).select(
-        _month(F.col("receipt_ts")).alias("month"), F.col("display_platform").alias("platform"))
-    platforms = [r[0] for r in dated.select("platform").distinct().orderBy("platform").collect()]
-    if not platforms:
-        return inv.sparkSession.createDataFrame([], "month string, platform string, receipts bigint")
-    wide = dated.groupBy("month").pivot("platform", platforms).agg(F.count(F.lit(1))).fillna(0)
-    names = [f"_p{i}" for i in range(len(platforms))]
-    wide = wide.toDF("month", *names)
-    long = wide.select("month", F.inline(F.array(*[
-        F.struct(F.lit(p).alias("platform"), F.col(n).cast("long").alias("receipts")) for p, n in zip(platforms, names)])))
-    return long.select("month", "platform", "receipts")
+    counts = (inv.where(F.col("receipt_ts").isNotNull())
+              .groupBy(_month(F.col("receipt_ts")).alias("month"), F.col("display_platform").alias("platform"))
+              .agg(F.count(F.lit(1)).alias("receipts")))
+    months = counts.agg(F.collect_set("month")).scalar()
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "receipts")))
+    filled = counts.groupBy("platform").agg(by_month.alias("_by_month")).withColumn("month", F.explode(months))
+    return filled.select("month", "platform", F.coalesce(F.try_element_at("_by_month", F.col("month")), F.lit(0)).cast("long").alias("receipts"))
 
 
 def platform_sales_summary(inv: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.ranking import rank_within
 
 HIST_BUCKETS = 1 << 20
+#: One-row-per-group tables of at most so many groups are broadcast.
+BROADCAST_GROUPS = 100_000
 _MANTISSA = float(1 << 53)
 
 
@@ -35,10 +37,11 @@ def weighted_key(u: Column, weight: Column) -> Column:
 
 
 def smallest_per_group(df: DataFrame, group: str, key: str, k_col: str,
-                       lo: float = -60.0, hi: float = 60.0) -> DataFrame:
+                       lo: float = -60.0, hi: float = 60.0, groups: int | None = None) -> DataFrame:
     """Rows holding the ``k_col`` smallest ``key`` values of each group (all rows if fewer).
 
-    Keys are bucketed on a log scale between ``exp(lo)`` and ``exp(hi)``.
+    Keys are bucketed on a log scale between ``exp(lo)`` and ``exp(hi)``. With the number of ``groups`` known
+    and small, their edges are broadcast, so that no row is shuffled by its group.
     """
     width = (hi - lo) / HIST_BUCKETS
     logk = F.log(F.greatest(F.col(key), F.lit(math.exp(lo))))
@@ -52,7 +55,7 @@ def smallest_per_group(df: DataFrame, group: str, key: str, k_col: str,
             .groupBy(group).agg(F.min_by(F.struct("_bucket", (F.col("_k") - F.col("_cum") + F.col("_cnt")).alias("_need")),
                                          F.col("_bucket")).alias("_e"))
             .select(group, F.col("_e._bucket").alias("_edge"), F.col("_e._need").alias("_need")))
-    joined = tagged.join(edge, group, "left")
+    joined = tagged.join(F.broadcast(edge) if groups is not None and groups <= BROADCAST_GROUPS else edge, group, "left")
     below = joined.where(F.col("_edge").isNull() | (F.col("_bucket") < F.col("_edge")))
     at = joined.where(F.col("_bucket") == F.col("_edge"))
     at = at.withColumn("_r", rank_within([group], [F.col(key), F.col("_bucket")])).where(F.col("_r") <= F.col("_need"))

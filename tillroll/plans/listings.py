@@ -127,7 +127,7 @@ def downsample(products: DataFrame, pattern: str = "lotte", seed: int = DEFAULT_
     is_dom = fold(F.col("platform")).contains(pattern)
     dom = (products.where(is_dom).withColumn("_u", S.seeded_uniform(seed, F.col("product_id")))
            .withColumn("_k", F.lit(target)))
-    kept = S.smallest_per_group(dom, "platform", "_u", "_k").drop("_u", "_k")
+    kept = S.smallest_per_group(dom, "platform", "_u", "_k", groups=len(before)).drop("_u", "_k")
     balanced = products.where(~is_dom).unionByName(kept).persist()
     report = {p: (n, min(n, target) if p in dominant else n) for p, n in before.items()}
     for p, (b, a) in sorted(report.items()):
@@ -151,15 +151,16 @@ def quota_sample(spark: SparkSession, data_dir: str, total: int = 1000, seed: in
     """
     products = build_products(spark, data_dir).persist()
     shops = products.select("platform").distinct()
+    n_shops = shops.count()
     w = rank_within([], [F.col("platform")])
     k = F.count(F.lit(1)).over(Window.partitionBy())
     quotas = shops.withColumn("_i", w).withColumn("_n", k).select(
         "platform", (F.floor(F.lit(total) / F.col("_n")) + F.when(F.col("_i") <= F.lit(total) % F.col("_n"), 1)
                      .otherwise(0)).cast("long").alias("_k"))
-    keyed = (products.join(quotas, "platform")
+    keyed = (products.join(F.broadcast(quotas) if n_shops <= S.BROADCAST_GROUPS else quotas, "platform")
              .withColumn("_key", S.weighted_key(S.seeded_uniform(seed, F.col("product_id")),
                                                 F.greatest(F.col("rating_count"), F.lit(1)))))
-    drawn = S.smallest_per_group(keyed, "platform", "_key", "_k")
+    drawn = S.smallest_per_group(keyed, "platform", "_key", "_k", groups=n_shops)
     return drawn.select("platform", rank_within(["platform"], [F.col("_key"), F.col("product_id")]).alias("draw_order"),
                         "product_id", "rating_count")
 

@@ -7,6 +7,7 @@ a DataFrame; ``export_*`` functions also write their tables.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,22 +124,30 @@ def platform_rules(spark: SparkSession, data_dir: str,
 
 def basket_analysis_bundle(spark: SparkSession, data_dir: str,
                            params: M.MiningParams = M.INTERACTIVE_PARAMS) -> DataFrame:
-    """The interactive analysis as one long table of its shortlists.
+    """The interactive analysis as one long table, from a single mining run.
 
-    ``section`` names the shortlist (cross_sell, bundles, shelf_convenience,
-    shelf_stimulation); every row carries the rule and its metrics.
+    ``section`` names the part: ``summary`` (a measure in ``antecedent``, its number in ``value``), ``itemsets``
+    and ``item_support`` (the items in ``antecedent``, their baskets in ``value``), ``rules`` and the shortlists
+    ``cross_sell``, ``bundles``, ``shelf_convenience`` and ``shelf_stimulation``.
     """
     result = M.analyze(_baskets(spark, data_dir), params)
-    cols = ["section", "rank", "antecedent", "consequent", "support", "confidence", "lift"]
-    cs = result.cross_sell.select(F.lit("cross_sell").alias("section"), "rank",
-                                  F.col("antecedents_str").alias("antecedent"),
-                                  F.col("consequents_str").alias("consequent"), "support", "confidence", "lift")
-    parts = [cs] + [getattr(result, name).select(F.lit(name).alias("section"), *cols[1:])
-                    for name in ("bundles", "shelf_convenience", "shelf_stimulation")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    columns = {"rank": "bigint", "antecedent": "string", "consequent": "string", "support": "double", "confidence": "double",
+               "lift": "double", "value": "double"}
+
+    def section(name: str, table: DataFrame, **renamed: str) -> DataFrame:
+        table = table.withColumnsRenamed(renamed)
+        return table.select(F.lit(name).alias("section"), *[
+            (F.col(c) if c in table.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()])
+
+    measures = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(c).alias("antecedent"), F.col(c).cast("double").alias("value"))
+                         for i, c in enumerate(result.summary.columns, 1)])
+    itemsets = M.ranked_itemsets(result.itemsets).withColumn("items", F.array_join("items", ", "))
+    text = {"antecedents_str": "antecedent", "consequents_str": "consequent"}
+    parts = [section("summary", result.summary.select(F.inline(measures))), section("itemsets", itemsets, items="antecedent", count="value"),
+             section("item_support", result.item_support, item="antecedent", count="value"), section("rules", result.rule_table, **text),
+             section("cross_sell", result.cross_sell, **text)]
+    parts += [section(name, getattr(result, name)) for name in ("bundles", "shelf_convenience", "shelf_stimulation")]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_analysis(spark: SparkSession, data_dir: str, out_dir: str,

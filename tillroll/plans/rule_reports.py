@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import mining as M
 from tillroll.operators import rule_reports as D
 from tillroll.plans.mining import pair_rules_export
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, write_csv
 
 
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,13 @@ def rule_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.rule_metric_summary(_export(spark, data_dir))
 
 
+def write_rule_metric_summary(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the rule statistics as a headered CSV."""
+    summary = rule_metric_summary(spark, data_dir)
+    write_csv(summary, out_path)
+    return summary
+
+
 # Reference SQL (DuckDB) for the diagnostics, stated over the rule export's own SQL.
 def _report_sql() -> dict[str, str]:
     from tillroll.plans.mining import BASKETS_SQL_CTE, PAIR_RULES_EXPORT_SQL, PY_WS_CLASS
