@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import receipts as R
 from tillroll.operators import sampling as S
 from tillroll.plans import listings as PL
+from tillroll.plans import receipts as PR
 from tillroll.sources.tables import MissingColumnsError, read_csv_text, write_csv
 
 
@@ -114,7 +115,6 @@ def test_weighted_key_prefers_heavy_items(spark):
 
 
 def test_upsert_batches_keep_latest_arrival_and_rerun_is_idempotent(spark, tmp_path):
-    from tillroll.plans import receipts as PR
     from tillroll.sources import fs
 
     schema = "receiptId string, ingestTime timestamp, finalAmount long, platform string"
@@ -140,6 +140,18 @@ def test_upsert_batches_keep_latest_arrival_and_rerun_is_idempotent(spark, tmp_p
     assert sorted(fs.child_names(spark, target)) == ["v000001", "v000002", "v000003"]
 
 
+def test_a_small_batch_leaves_the_files_of_other_buckets_alone(spark, tmp_path):
+    target = tmp_path / "receipts_current"
+    rows = [(f"r{i}", datetime(2025, 1, 1), i, "a") for i in range(600)]
+    schema = "receiptId string, ingestTime timestamp, finalAmount long, platform string"
+    PR.upsert_receipts(spark, spark.createDataFrame(rows, schema), str(target))
+    got = PR.upsert_receipts(spark, spark.createDataFrame([("r7", datetime(2025, 1, 2), -7, "b"), ("new", datetime(2025, 1, 2), 1, "b")], schema), str(target))
+    assert len(list((target / "v000002").glob("bucket=*"))) <= 2
+    assert {r["receiptId"]: r["finalAmount"] for r in got.collect()} == {**{r[0]: r[2] for r in rows}, "r7": -7, "new": 1}
+    assert got.count() == 601
+    assert PR.upsert_receipts(spark, spark.createDataFrame([], schema), str(target)).count() == 601
+
+
 def test_tables_and_markers_accept_file_system_uris(spark, data_root, tmp_path):
     from tillroll.sources import fs
     from tillroll.sources.tables import read_table

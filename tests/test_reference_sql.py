@@ -8,7 +8,7 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from tillroll.plans import assortment, listings, mining, receipts, recommend, rule_reports, sales
+from tillroll.plans import assortment, listings, mining, receipts, recommend, rule_reports, sales, streams
 
 CASES = [
     (mining, "pair_rules_export"), (mining, "frequent_itemsets"), (mining, "association_rules"),
@@ -34,6 +34,7 @@ CASES = [
     (recommend, "rule_recommendations"), (recommend, "reverse_recommendations"), (recommend, "pair_statistics"),
     (recommend, "fallback_recommendations"), (recommend, "recommendation_refresh"), (recommend, "product_catalog"),
     (recommend, "lookup_products"), (recommend, "product_recommendations"), (recommend, "recommendation_coverage"), (recommend, "recommendation_backtest"),
+    (streams, "streaming_late_line_counts"),
 ]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,34 +121,51 @@ def receipt_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.latest_per_receipt(read_table(spark, data_dir, RECEIPTS)).select(*UPSERT_COLUMNS)
 
 
-def _committed_version(spark: SparkSession, target_dir: str) -> str | None:
-    name = (fs.read_text(spark, os.path.join(target_dir, "_CURRENT")) or "").strip()
-    return os.path.join(target_dir, name) if name else None
+#: Buckets that the current receipts are stored in, by the hash of their id.
+BUCKETS = 256
+
+
+def _bucket_folders(spark: SparkSession, target_dir: str) -> dict[str, str]:
+    """For each bucket of the current version, the folder that holds it."""
+    version = (fs.read_text(spark, os.path.join(target_dir, "_CURRENT")) or "").strip()
+    return json.loads(fs.read_text(spark, os.path.join(target_dir, version, "_BUCKETS"))) if version else {}
+
+
+def current_receipts(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The table that ``upsert_receipts`` keeps at ``target_dir``."""
+    return spark.read.parquet(*[os.path.join(target_dir, folder) for folder in _bucket_folders(spark, target_dir).values()])
 
 
 def upsert_receipts(spark: SparkSession, batch: DataFrame, target_dir: str) -> DataFrame:
     """Merge a batch of receipts into the table at ``target_dir``.
 
-    The merged table (current rows plus the batch, reduced to the latest row
-    per id) is written to a fresh version folder, and only then is the
-    ``_CURRENT`` marker switched to it. A run that stops before the switch
-    leaves the current version untouched, and because the reduction is
-    idempotent, rerunning the same batch gives the same table. Folder and
-    marker go through Hadoop's FileSystem, so the table may live on HDFS or
-    an object store.
+    Receipts are stored in buckets by id. Only buckets that the batch has ids
+    of are read, merged (the latest row per id stays) and written to a fresh
+    version folder; the version lists where each bucket is, so the files of
+    all others stay as they are. Only then is the ``_CURRENT`` marker switched
+    to it. A run that stops before the switch leaves the current version
+    untouched, and because the merge is idempotent, rerunning the same batch
+    gives the same table. Folder and marker go through Hadoop's FileSystem, so
+    the table may live on HDFS or an object store.
     """
-    current_path = _committed_version(spark, target_dir)
-    merged = batch
-    if current_path:
-        current = spark.read.parquet(current_path)
+    bucket = F.pmod(F.xxhash64("receiptId"), F.lit(BUCKETS))
+    batch = batch.where(F.col("receiptId").isNotNull())
+    folders = _bucket_folders(spark, target_dir)
+    touched = [str(r[0]) for r in batch.select(bucket).distinct().collect()]
+    if not touched:
+        return current_receipts(spark, target_dir) if folders else batch
+    merged, known = batch, [os.path.join(target_dir, folders[b]) for b in touched if b in folders]
+    if known:
+        current = spark.read.parquet(*known)
         merged = current.unionByName(batch.select(*current.columns))
-    reduced = R.latest_per_receipt(merged)
     versions = [d for d in fs.child_names(spark, target_dir) if d.startswith("v")]
-    nxt = 1 + max([int(d[1:]) for d in versions if d[1:].isdigit()] or [0])
-    path = os.path.join(target_dir, f"v{nxt:06d}")
-    write_parquet(reduced, path)
-    fs.write_text_replacing(spark, os.path.join(target_dir, "_CURRENT"), f"v{nxt:06d}")
-    return spark.read.parquet(path)
+    version = f"v{1 + max([int(d[1:]) for d in versions if d[1:].isdigit()] or [0]):06d}"
+    reduced = R.latest_per_receipt(merged).withColumn("bucket", bucket).hint("rebalance", "bucket")
+    write_parquet(reduced, os.path.join(target_dir, version), partition_by=["bucket"])
+    folders |= {b: f"{version}/bucket={b}" for b in touched}
+    fs.write_text_replacing(spark, os.path.join(target_dir, version, "_BUCKETS"), json.dumps(folders))
+    fs.write_text_replacing(spark, os.path.join(target_dir, "_CURRENT"), version)
+    return current_receipts(spark, target_dir)
 
 
 VERSION_COLUMNS = ["receiptId", "valid_from", "valid_to", "amount_change"]

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.sales import late_receipt_monitor as _late_monitor
+from tillroll.plans.sql_fragments import day_first
 from tillroll.session import checkpoint_subdir
 from tillroll.sources.tables import read_table
 from tillroll.streaming import feeds
@@ -31,6 +32,24 @@ def streaming_hourly_sales(spark: SparkSession, data_dir: str, run_dir: str | No
     return feeds.hourly_sales_table(spark, f"{run}/out")
 
 
+def streaming_late_line_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Lines that the hourly sales stream leaves out, per day they arrived.
+
+    The counts come from that stream itself. Given the folder of its run, they stand next to its hourly table.
+    """
+    run = run_dir or new_run_dir(spark, "hourly-sales")
+    streaming_hourly_sales(spark, data_dir, run)
+    return feeds.late_line_counts(spark, f"{run}/out")
+
+
+#: Reference SQL (DuckDB) of the whole feed's late lines; the tests compare the stream with it.
+STREAMING_LATE_LINE_COUNTS_SQL = f"""
+WITH lines AS (SELECT DISTINCT ON (receiptId, itemIndex) ingestTime, {day_first('receiptDateTime')} AS receipt_ts FROM receipt_lines)
+SELECT CAST(ingestTime AS DATE) AS arrival_day, count(receipt_ts) AS late_lines, count(*) - count(receipt_ts) AS bad_time_lines
+FROM lines WHERE receipt_ts IS NULL OR ingestTime - receipt_ts > INTERVAL 2 DAYS GROUP BY 1
+"""
+
+
 def _dedup(spark: SparkSession, data_dir: str, run: str) -> str:
     feeds.receipt_dedup_stream(feeds.file_stream(spark, data_dir, "receipts"), f"{run}/receipts",
                                f"{run}/checkpoint-dedup")

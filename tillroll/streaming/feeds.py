@@ -9,10 +9,12 @@ sums over the sink folders.
 * hourly sales: re-sent lines are dropped by streaming deduplication on
   ``(receiptId, itemIndex)`` with a watermark on arrival time, so the state
   holds only keys that can still be re-sent inside the lateness window;
-  first arrivals more than two days after their receipt time are counted as
-  late and kept out of the totals.
+  first arrivals more than two days after their receipt time are kept out of
+  the totals and counted per arrival day instead.
 * receipt dedup: each receipt id is forwarded once, its earliest arrival;
   a batch keeps the earliest row per id and drops ids already in the sink.
+  Ids begin with their date, so the sink is laid out by the start of the id,
+  and a batch reads back only the part that its own ids belong to.
 * pair counts: the deduplicated receipts are read as a stream and each batch
   adds its item, pair and basket counts; supports and lift are derived from
   the running sums.
@@ -21,11 +23,11 @@ sums over the sink folders.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from tillroll.functions.text import parse_day_first
 from tillroll.operators.mining import _pairs, basket_items
@@ -71,8 +73,10 @@ def _read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
 # --- hourly sales -----------------------------------------------------------
 
 ACCEPTED_SCHEMA = StructType([StructField("hour", TimestampType()), StructField("platform", StringType()),
-                              StructField("receiptId", StringType()), StructField("revenue", LongType())])
-LATE_SCHEMA = StructType([StructField("late_lines", LongType()), StructField("unreadable_lines", LongType())])
+                              StructField("receiptId", StringType()), StructField("lines", LongType()),
+                              StructField("revenue", LongType())])
+LATE_SCHEMA = StructType([StructField("arrival_day", DateType()), StructField("late_lines", LongType()),
+                          StructField("bad_time_lines", LongType())])
 
 
 def hourly_sales_stream(lines: DataFrame, out_dir: str, checkpoint: str, lateness: str = "2 days") -> None:
@@ -92,11 +96,12 @@ def hourly_sales_stream(lines: DataFrame, out_dir: str, checkpoint: str, latenes
         _write_batch(flagged.where("_ok").select(
             F.date_trunc("hour", F.col("receipt_ts")).alias("hour"),
             F.coalesce(F.lower(F.btrim(F.col("platform"))), F.lit("unknown")).alias("platform"),
-            "receiptId", (F.col("quantity") * F.col("unitPrice")).cast("long").alias("revenue")),
+            "receiptId", (F.col("quantity") * F.col("unitPrice")).cast("long").alias("revenue"))
+            .groupBy("hour", "platform", "receiptId").agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")),
             accepted_sink, batch_id)
-        _write_batch(flagged.where(~F.col("_ok")).agg(
-            F.count(F.when(F.col("receipt_ts").isNotNull(), 1)).alias("late_lines"),
-            F.count(F.when(F.col("receipt_ts").isNull(), 1)).alias("unreadable_lines")), late_sink, batch_id)
+        _write_batch(flagged.where(~F.col("_ok")).groupBy(F.to_date("ingestTime").alias("arrival_day")).agg(
+            F.count("receipt_ts").alias("late_lines"),
+            F.count(F.when(F.col("receipt_ts").isNull(), 1)).alias("bad_time_lines")), late_sink, batch_id)
         flagged.unpersist()
 
     _run(first_arrivals, handle, checkpoint)
@@ -106,36 +111,58 @@ def hourly_sales_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Lines, receipts and revenue per hour and platform from the stream's sink."""
     accepted = _read_sink(spark, os.path.join(out_dir, "accepted"), ACCEPTED_SCHEMA)
     return accepted.groupBy("hour", "platform").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct("receiptId").alias("receipts"),
+        F.sum("lines").cast("long").alias("lines"), F.countDistinct("receiptId").alias("receipts"),
         F.sum("revenue").cast("long").alias("revenue"))
 
 
+def late_line_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines that the hourly sales left out, too late or with unreadable times, per day they arrived."""
+    late = _read_sink(spark, os.path.join(out_dir, "late"), LATE_SCHEMA)
+    return late.groupBy("arrival_day").agg(*[F.sum(c).cast("long").alias(c) for c in ("late_lines", "bad_time_lines")])
+
+
 def dropped_late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Totals of lines kept out as too late or with unreadable times."""
     late = _read_sink(spark, os.path.join(out_dir, "late"), LATE_SCHEMA)
     return late.agg(F.coalesce(F.sum("late_lines"), F.lit(0)).cast("long").alias("late_lines"),
-                    F.coalesce(F.sum("unreadable_lines"), F.lit(0)).cast("long").alias("unreadable_lines"))
+                    F.coalesce(F.sum("bad_time_lines"), F.lit(0)).cast("long").alias("unreadable_lines"))
 
 
 # --- receipt dedup ----------------------------------------------------------
 
+#: Column that the sink is laid out by, and letters of the id in it: year and month.
+ID_START, ID_LETTERS = "id_start", 4
+#: Starts of ids that a batch looks up by name; one with more reads all of them.
+LISTED_STARTS = 1000
+
+
+def forwarded_ids(sink: DataFrame, batch_id: int, starts: Sequence[str]) -> DataFrame:
+    """Ids that batches before ``batch_id`` forwarded, of the folders in ``starts`` if these are few."""
+    earlier = sink.where(F.col(BATCH) < batch_id)
+    return (earlier.where(F.col(ID_START).isin(list(starts))) if len(starts) <= LISTED_STARTS else earlier).select("receiptId")
+
+
 def receipt_dedup_stream(receipts: DataFrame, sink: str, checkpoint: str) -> None:
     """Forward each receipt id once, its earliest arrival, into ``sink``."""
     columns = receipts.columns
+    schema = StructType(receipts.schema.fields + [StructField(ID_START, StringType())])
+    # The letter before it keeps Spark from reading the folder names as numbers.
+    start = F.concat(F.lit("i"), F.substring("receiptId", 1, ID_LETTERS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = first_per_receipt(batch)
-        seen = _read_sink(spark, sink, receipts.schema)
-        seen = seen.where(F.col(BATCH) < batch_id).select("receiptId")
-        _write_batch(first.join(seen, "receiptId", "left_anti").select(*columns), sink, batch_id)
+        first = first_per_receipt(batch).withColumn(ID_START, start).persist()
+        starts = [r[0] for r in first.select(ID_START).distinct().limit(LISTED_STARTS + 1).collect()]
+        seen = forwarded_ids(_read_sink(batch.sparkSession, sink, schema), batch_id, starts)
+        new = first.join(seen, "receiptId", "left_anti").select(*columns, ID_START)
+        new.hint("rebalance", ID_START).write.mode("overwrite").partitionBy(ID_START).parquet(os.path.join(sink, f"{BATCH}={batch_id}"))
+        first.unpersist()
 
     _run(receipts, handle, checkpoint)
 
 
 def deduplicated_receipts(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """The receipts the dedup stream has forwarded so far."""
-    return _read_sink(spark, sink, schema).drop(BATCH)
+    return _read_sink(spark, sink, schema).drop(BATCH, ID_START)
 
 
 # --- running pair counts ----------------------------------------------------
