@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bloom import bits_of, with_hit
-from tillroll.llm.bytehash import RangeHasher, encode, mix
+from tillroll.llm.bytehash import RangeHasher, encode, encoded_groups, mix
 from tillroll.llm.tables import free_name, kept, read, row_key
 
 LENGTH = 400
@@ -127,16 +127,19 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     def initial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield _frame(batch["row"], [first_runs(np.frombuffer(b, np.uint8), length) for b in encode(batch["text"])])
+            for first, blobs in encoded_groups(batch["text"]):
+                yield _frame(batch["row"].iloc[first:first + len(blobs)], [first_runs(np.frombuffer(b, np.uint8), length) for b in blobs])
 
     runs = kept(docs.where(F.octet_length("text") >= length).mapInPandas(initial, _RUNS), "runs")
     found, left = _settle(runs)
     for width in SPLITS:
         def split(batches: Iterator[pd.DataFrame], width: int = width) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                yield _frame(batch["row"], [
-                    split_runs(np.frombuffer(b, np.uint8), np.asarray(r, np.int64).reshape(-1, 4), width, length)
-                    for b, r in zip(encode(batch["text"]), batch["runs"])])
+                for first, blobs in encoded_groups(batch["text"]):
+                    part = batch.iloc[first:first + len(blobs)]
+                    yield _frame(part["row"], [
+                        split_runs(np.frombuffer(b, np.uint8), np.asarray(r, np.int64).reshape(-1, 4), width, length)
+                        for b, r in zip(blobs, part["runs"])])
 
         cut = F.array(*[F.col(c).cast("long") for c in ("first", "last", "at", "bucket")])
         by_row = kept(left.groupBy("row").agg(F.flatten(F.collect_set(cut)).alias("runs")), "open-runs")
@@ -156,7 +159,7 @@ def merged_spans(spans: Sequence[int]) -> np.ndarray:
 
 def _cut_out(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
     out = []
-    for data, packed in zip(encode(text), spans):
+    for (data,), packed in zip(map(encode, zip(text)), spans):
         runs = merged_spans(packed)
         edges = [0, *runs.ravel().tolist(), len(data)]
         rest = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
