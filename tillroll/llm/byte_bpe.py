@@ -1,23 +1,13 @@
-"""Token ids of whole texts under a byte-level BPE vocabulary, one word at a time.
-
-The vocabulary's split pattern never joins a word with the blank-separated word before it. So
-each word is encoded once and looked up after that, which is several times faster than
-encoding whole texts.
-"""
+"""Token ids of whole texts under a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
 import json
-import re
 from functools import cached_property, lru_cache
 
 import numpy as np
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words a worker remembers before it starts anew, and letters in the longest of them: some 30 MB at most.
-CACHE_WORDS, CACHE_LETTERS = 100_000, 50
-
-_BLANK_RUN = re.compile(r"\s\s")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -42,8 +32,6 @@ class ByteBpe:
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.size = max(*vocabulary.values(), *(t["id"] for t in added)) + 1
         self.kind = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self.after_blank = _Words(self, " ")
-        self.at_start = _Words(self, "")
 
     @cached_property
     def whole(self):
@@ -52,39 +40,13 @@ class ByteBpe:
 
         return Tokenizer.from_file(self.path)
 
-    def ids(self, text: str) -> bytes:
-        """The ids of one piece of text, as an array of ``kind``."""
-        return np.array(self.encoding.encode_ordinary(text), self.kind).tobytes()
-
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, as an array of ``kind``; none for a null text."""
         if not isinstance(text, str) or not text:
             return b""
-        if any(s in text for s in self.special):
-            return np.array(self.whole.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
-        if _BLANK_RUN.search(text):
-            return self.ids(text)
-        parts, newline = [], self.at_start["\n"]
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            parts += [self.at_start[first], *map(self.after_blank.__getitem__, rest), newline]
-        return b"".join(parts[:-1])
-
-
-class _Words(dict):
-    """Ids of words with a fixed text before them, encoded when first asked for."""
-
-    def __init__(self, coder: ByteBpe, before: str):
-        super().__init__()
-        self.coder, self.before = coder, before
-
-    def __missing__(self, word: str) -> bytes:
-        found = self.coder.ids(self.before + word)
-        if len(word) <= CACHE_LETTERS:
-            if len(self) >= CACHE_WORDS:
-                self.clear()
-            self[word] = found
-        return found
+        special = any(s in text for s in self.special)
+        ids = self.whole.encode(text, add_special_tokens=False).ids if special else self.encoding.encode_ordinary(text)
+        return np.array(ids, self.kind).tobytes()
 
 
 @lru_cache(maxsize=2)
