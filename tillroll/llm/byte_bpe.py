@@ -44,9 +44,9 @@ class ByteBpe:
         """The ids of a whole text, as an array of ``kind``; none for a null text."""
         if not isinstance(text, str) or not text:
             return b""
-        special = any(s in text for s in self.special)
-        ids = self.whole.encode(text, add_special_tokens=False).ids if special else self.encoding.encode_ordinary(text)
-        return np.array(ids, self.kind).tobytes()
+        if any(s in text for s in self.special):
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(self.kind).tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -40,7 +40,7 @@ NEIGHBOURS = 8
 #: Neighbours on each side that a class of a larger band meets at first.
 FIRST_NEIGHBOURS = 2
 #: Shingles in a block of a crowded band, and what a text counts besides its own.
-BLOCK_SHINGLES, TEXT_SHINGLES = 1 << 19, 256
+BLOCK_SHINGLES, TEXT_SHINGLES = 1 << 18, 256
 
 _PLACES = BANDS * ROWS
 _RANK_BITS = 24
