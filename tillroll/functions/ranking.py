@@ -47,3 +47,14 @@ def dense_index(df: DataFrame, order: Sequence[Column], name: str = "id", start:
     out = ordered.join(F.broadcast(offsets), "_pid").withColumn(
         name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + F.lit(start)).cast("long"))
     return out.drop("_pid", "_pos", "_off")
+
+
+def rank_in_large_groups(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Rank rows from 1 within each group by a total order, where one group may hold most rows.
+
+    All rows are numbered group by group, so that no task needs a whole group; a group's first number is then taken off.
+    """
+    numbered = dense_index(df, [F.col(group), *order], name="_number").persist()
+    first = numbered.groupBy(group).agg(F.min("_number").alias("_first"))
+    return (numbered.join(first, numbered[group].eqNullSafe(first[group])).drop(first[group])
+            .withColumn(name, F.col("_number") - F.col("_first") + 1).drop("_number", "_first"))

@@ -108,6 +108,11 @@ def cross_shop_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.cross_shop_prices(build_products(spark, data_dir))
 
 
+def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shop lacks that others offer, most widespread and best known first."""
+    return matching.assortment_gaps(build_products(spark, data_dir))
+
+
 def platform_counts(products: DataFrame) -> dict[str, int]:
     """Products per platform (one small row per shop)."""
     return {r["platform"]: r["n"] for r in products.groupBy("platform").agg(F.count(F.lit(1)).alias("n")).collect()}

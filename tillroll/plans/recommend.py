@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import mining as M
 from tillroll.operators import receipts as R
 from tillroll.operators import recommend as C
+from tillroll.operators import suggest
 from tillroll.sources.tables import read_table, require_columns, write_csv
 
 RECEIPTS = "receipts"
@@ -91,6 +92,16 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = BA
     return C.backtest(lists, M.baskets(later))
 
 
+def basket_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten further products for every receipt, chosen by all that is in it."""
+    return suggest.basket_suggestions(R.invoice_lines(read_table(spark, data_dir, RECEIPTS)))
+
+
+def substitute_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shop can offer instead of a product that has run out."""
+    return suggest.substitute_products(R.invoice_lines(read_table(spark, data_dir, RECEIPTS)))
+
+
 def _kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt lines kept (memory, spilling to disk) for jobs that read them twice."""
     return _lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
