@@ -1,8 +1,8 @@
 """Packing of documents into training sequences, next to documents about the same things.
 
-Documents are encoded once and stored. Each stored partition is a shard with its own BM25 index
-over token ids, a bounded block of documents at a time; how rare a token is comes from the
-whole corpus. A sequence starts with a document and takes the unused documents that the index returns for
+Documents are encoded once, then stored anew so that those with similar words lie together, wherever they
+were before. Each partition is a shard with its own BM25 index over token ids, a bounded
+block of documents at a time; how rare a token is comes from the whole corpus. A sequence starts with a document and takes the unused documents that the index returns for
 it, best first. The one that no longer fits is cut, and its rest starts the next
 sequence. What is left at the end of a shard is cut into powers of two, which need no padding.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,10 @@ SEQUENCE = 2048
 END_ID = 1
 #: Documents that are indexed together.
 BLOCK_DOCS = 1024
+#: Numbers that a document's words are summed up in, to find where to store it.
+SKETCH = 64
+#: Each of them is a whole number up to this, so that sums over the corpus don't depend on their order.
+UNIT = 1000
 #: BM25's saturation of repeated terms and its correction for length.
 K1, B = 1.2, 0.75
 
@@ -39,15 +44,34 @@ def distinct_terms(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np
     return (keys[first] >> np.uint64(32)).astype(np.int64), (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int64), np.diff(np.r_[first, len(keys)])
 
 
+def weighted_terms(tokens: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document number, token and BM25 weight for each distinct token that tells documents apart."""
+    doc, term, count = distinct_terms(tokens)
+    telling = rarity[term] > 0
+    doc, term, count = doc[telling], term[telling], count[telling]
+    length = np.array([len(t) for t in tokens])[doc]
+    return doc, term, rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
+
+
+@lru_cache(maxsize=1)
+def directions(vocabulary: int) -> np.ndarray:
+    """A fixed random direction for each token."""
+    return np.random.default_rng(0).integers(0, 2, (vocabulary, SKETCH), np.int8) * 2 - 1
+
+
+def sketches(tokens: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> np.ndarray:
+    """For each document, the weighted sum of its tokens' directions, scaled to length ``UNIT``."""
+    doc, term, weight = weighted_terms(tokens, rarity, mean_length)
+    ends, table, weight = np.searchsorted(doc, np.arange(len(tokens) + 1)), directions(len(rarity)), weight.astype(np.float32)
+    sums = np.array([weight[a:b] @ table[term[a:b]].astype(np.float32) for a, b in zip(ends, ends[1:])], np.float32).reshape(-1, SKETCH)
+    return np.rint(sums * UNIT / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)).astype("<i2")
+
+
 class Index:
     """A BM25 inverted index over one block of documents."""
 
     def __init__(self, tokens: list[np.ndarray], rarity: np.ndarray, mean_length: float):
-        doc, term, count = distinct_terms(tokens)
-        telling = rarity[term] > 0
-        doc, term, count = doc[telling], term[telling], count[telling]
-        length = np.array([len(t) for t in tokens])[doc]
-        weight = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
+        doc, term, weight = weighted_terms(tokens, rarity, mean_length)
         order = np.argsort(term, kind="stable")
         self.docs, self.weights = doc[order], weight[order]
         self.from_ = np.searchsorted(term[order], np.arange(len(rarity) + 1))
@@ -108,6 +132,45 @@ def _power_cuts(pieces: list[list], used: int) -> Iterator[list]:
                 number, left, offset = number + 1, 1 << (used.bit_length() - 1), 0
 
 
+def similar_together(encoded: DataFrame, kind: str, rarity: np.ndarray, mean_length: float) -> DataFrame:
+    """The rows of ``encoded`` (id, tokens), ordered and partitioned so that documents with similar words lie together.
+
+    Documents are halved by the direction in which the whole corpus varies most, the halves by the next one,
+    and so on. So the order gets as fine as the corpus is large.
+    """
+    def sketched(batch: pd.Series) -> pd.Series:
+        out = []
+        for a in range(0, len(batch), BLOCK_DOCS):
+            out += [s.tobytes() for s in sketches([np.frombuffer(t, kind) for t in batch.iloc[a:a + BLOCK_DOCS]], rarity, mean_length)]
+        return pd.Series(out, dtype=object)
+
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((SKETCH + 1, SKETCH + 1), np.int64)
+        for batch in batches:
+            # Products of whole numbers this small are exact as floating point.
+            rows = np.frombuffer(b"".join(batch["sketch"]), "<i2").reshape(-1, SKETCH).astype(np.float64)
+            rows = np.c_[rows, np.ones(len(rows))]
+            total += (rows.T @ rows).astype(np.int64)
+        yield pd.DataFrame({"at": np.arange(total.size), "n": total.ravel()})
+
+    stored = kept(encoded.withColumn("sketch", F.pandas_udf(sketched, "binary")("tokens")), "sketches")
+    # One row per pair of dimensions, whatever the size of the corpus.
+    sums = stored.select("sketch").mapInPandas(moments, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    total = sums.set_index("at")["n"].reindex(range((SKETCH + 1) ** 2), fill_value=0).to_numpy(np.float64).reshape(SKETCH + 1, -1)
+    mean, docs = total[-1, :-1] / max(total[-1, -1], 1), max(total[-1, -1], 1)
+    # The last directions, with the least variance, don't fit into a positive number of 64 bits.
+    axes = np.linalg.eigh(total[:-1, :-1] / docs - np.outer(mean, mean))[1][:, :1:-1]
+    bits = 1 << np.arange(axes.shape[1], dtype=np.int64)[::-1]
+
+    def place(batch: pd.Series) -> pd.Series:
+        rows = np.frombuffer(b"".join(batch), "<i2").reshape(-1, SKETCH)
+        return pd.Series(((rows - mean) @ axes > 0) @ bits)
+
+    placed = stored.select("id", "tokens", F.pandas_udf(place, "long")("sketch").alias("place"))
+    # The id parts large groups of equal documents.
+    return placed.repartitionByRange("place", "id").sortWithinPartitions("place", "id", "tokens").select("id", "tokens")
+
+
 def pack(encoded: DataFrame, kind: str, vocabulary: int, size: int = SEQUENCE) -> DataFrame:
     """Pieces of the documents in ``encoded`` (id, tokens): each token lies in one piece of one sequence."""
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,8 +220,11 @@ def pack(encoded: DataFrame, kind: str, vocabulary: int, size: int = SEQUENCE) -
         if waiting:
             yield pd.DataFrame([row(d, s, n, sequence + k, o) for d, s, n, k, o in _power_cuts(waiting, used)], columns=names)
 
-    id_type = encoded.schema["id"].dataType.simpleString()
-    return encoded.mapInPandas(packed, f"id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    # As text, ids pass through pandas unchanged, null ones too.
+    id_type = encoded.schema["id"].dataType
+    near = similar_together(encoded, kind, rarity, mean_length).withColumn("id", F.col("id").cast("string"))
+    pieces = near.mapInPandas(packed, "id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    return pieces.withColumn("id", F.col("id").cast(id_type))
 
 
 def pack_documents(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text",
