@@ -13,9 +13,19 @@ from tillroll.session import checkpoint_subdir
 #: What separates words: space and the ASCII controls from tab to carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
+#: What Spark hands to a Python worker at once. Its own default lets each worker hold 64 MB of texts several times over.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts reach Python workers in small batches, unless the session sets their size itself."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Parquet table ``name`` of ``folder``, by Spark's reader alone, so that any store will do."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -27,6 +37,7 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     Spark's driver removes the folder when it ends.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     folder = checkpoint_subdir(spark, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(folder)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
