@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import coder
-from tillroll.llm.tables import kept, read
+from tillroll.llm.tables import kept, read, stored
 
 SEQUENCE = 2048
 #: The id that ends each document.
@@ -132,11 +132,11 @@ def _power_cuts(pieces: list[list], used: int) -> Iterator[list]:
                 number, left, offset = number + 1, 1 << (used.bit_length() - 1), 0
 
 
-def similar_together(encoded: DataFrame, kind: str, rarity: np.ndarray, mean_length: float) -> DataFrame:
+def similar_together(encoded: DataFrame, kind: str, rarity: np.ndarray, mean_length: float, release: Callable[[], object]) -> DataFrame:
     """The rows of ``encoded`` (id, tokens), ordered and partitioned so that documents with similar words lie together.
 
     Documents are halved by the direction in which the whole corpus varies most, the halves by the next one,
-    and so on. So the order gets as fine as the corpus is large.
+    and so on. So the order gets as fine as the corpus is large. ``release`` is called once ``encoded`` is read for good.
     """
     def sketched(batch: pd.Series) -> pd.Series:
         out = []
@@ -153,9 +153,10 @@ def similar_together(encoded: DataFrame, kind: str, rarity: np.ndarray, mean_len
             total += (rows.T @ rows).astype(np.int64)
         yield pd.DataFrame({"at": np.arange(total.size), "n": total.ravel()})
 
-    stored = kept(encoded.withColumn("sketch", F.pandas_udf(sketched, "binary")("tokens")), "sketches")
+    known = kept(encoded.withColumn("sketch", F.pandas_udf(sketched, "binary")("tokens")), "sketches")
+    release()
     # One row per pair of dimensions, whatever the size of the corpus.
-    sums = stored.select("sketch").mapInPandas(moments, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    sums = known.select("sketch").mapInPandas(moments, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
     total = sums.set_index("at")["n"].reindex(range((SKETCH + 1) ** 2), fill_value=0).to_numpy(np.float64).reshape(SKETCH + 1, -1)
     mean, docs = total[-1, :-1] / max(total[-1, -1], 1), max(total[-1, -1], 1)
     # The last directions, with the least variance, don't fit into a positive number of 64 bits.
@@ -166,13 +167,16 @@ def similar_together(encoded: DataFrame, kind: str, rarity: np.ndarray, mean_len
         rows = np.frombuffer(b"".join(batch), "<i2").reshape(-1, SKETCH)
         return pd.Series(((rows - mean) @ axes > 0) @ bits)
 
-    placed = stored.select("id", "tokens", F.pandas_udf(place, "long")("sketch").alias("place"))
+    placed = known.select("id", "tokens", F.pandas_udf(place, "long")("sketch").alias("place"))
     # The id parts large groups of equal documents.
     return placed.repartitionByRange("place", "id").sortWithinPartitions("place", "id", "tokens").select("id", "tokens")
 
 
-def pack(encoded: DataFrame, kind: str, vocabulary: int, size: int = SEQUENCE) -> DataFrame:
-    """Pieces of the documents in ``encoded`` (id, tokens): each token lies in one piece of one sequence."""
+def pack(encoded: DataFrame, kind: str, vocabulary: int, size: int = SEQUENCE, release: Callable[[], object] = lambda: None) -> DataFrame:
+    """Pieces of the documents in ``encoded`` (id, tokens): each token lies in one piece of one sequence.
+
+    ``release`` is called when ``encoded`` is no longer needed.
+    """
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, docs, total = np.zeros(vocabulary, np.int64), 0, 0
         for batch in batches:
@@ -222,7 +226,7 @@ def pack(encoded: DataFrame, kind: str, vocabulary: int, size: int = SEQUENCE) -
 
     # As text, ids pass through pandas unchanged, null ones too.
     id_type = encoded.schema["id"].dataType
-    near = similar_together(encoded, kind, rarity, mean_length).withColumn("id", F.col("id").cast("string"))
+    near = similar_together(encoded, kind, rarity, mean_length, release).withColumn("id", F.col("id").cast("string"))
     pieces = near.mapInPandas(packed, "id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
     return pieces.withColumn("id", F.col("id").cast(id_type))
 
@@ -242,7 +246,8 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id"
         return pd.Series([encode(t) + end for t in texts], dtype=object)
 
     tokens = docs.select(F.col(id_col).alias("id"), F.pandas_udf(encoded, "binary")(F.col(text_col)).alias("tokens"))
-    return pack(kept(tokens, "tokens"), kind, bpe.size, size).withColumnRenamed("id", id_col)
+    encoded_docs, release = stored(tokens, "tokens")
+    return pack(encoded_docs, kind, bpe.size, size, release).withColumnRenamed("id", id_col)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:

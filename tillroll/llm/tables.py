@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df``, written once and read again.
+def stored(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], object]]:
+    """The rows of ``df``, written once and read again, and a function that removes them early.
 
     The table goes to a new folder under ``spark.checkpoint.dir``. Later steps read
     the files, so a lost executor costs no recomputation of what stands before.
@@ -41,8 +41,14 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     folder = checkpoint_subdir(spark, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(folder)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder), lambda: files.delete(path, True)
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, stored until Spark's driver ends."""
+    return stored(df, name)[0]
 
 
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
