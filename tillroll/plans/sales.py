@@ -13,12 +13,12 @@ from tillroll.sources.tables import read_table, write_csv
 LINES = "receipt_lines"
 
 
-def _norm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.normalize_sales(read_table(spark, data_dir, LINES, file_order=True))
+def _norm(spark: SparkSession, data_dir: str, by: str | None = None) -> DataFrame:
+    return S.normalize_sales(read_table(spark, data_dir, LINES, file_order=True, by=by))
 
 
 def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.invoice_level(_norm(spark, data_dir))
+    return S.invoice_level(_norm(spark, data_dir, by="receiptId"))
 
 
 def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,12 @@ def table_path(base_dir: str, name: str, spark: SparkSession | None = None) -> s
 
 
 SPREAD_MIN_BYTES = 256 << 10
+#: Bytes on disk that one task groups when a table is read by key; they take some ten to twenty times as much memory.
+KEYED_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, file_order: bool = False,
-               spread_out: bool | None = None) -> DataFrame:
+               spread_out: bool | None = None, by: str | None = None) -> DataFrame:
     """Read Parquet table ``name`` from ``base_dir``.
 
     ``file_order`` adds a ``_row_order`` column (file path, row index) taken
@@ -63,12 +65,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str, file_order: bool =
     for tables of at least ``SPREAD_MIN_BYTES`` on disk, so a large table
     stored as one file does not run its text cleanup on one core while tiny
     lookup tables are left alone.
+
+    With ``by``, rows with the same value of that column come in the same
+    partition, so grouping by it needs no further shuffle. The number of
+    partitions grows with the table, so what a task sorts or hashes does not.
+    The column must not have a value that holds a large share of all rows.
     """
     path = table_path(base_dir, name, spark)
     df = spark.read.parquet(path)
     if file_order:
         df = with_file_order(df)
     want = spark.sparkContext.defaultParallelism
+    if by:
+        size = fs.total_bytes(spark, path)
+        return df.repartition(max(want, -(-size // KEYED_BYTES)), by) if size >= SPREAD_MIN_BYTES else df
     if spread_out is None:
         # Sizing lists the files, so it is only done when the scan is narrow.
         spread_out = df.rdd.getNumPartitions() < want and fs.total_bytes(spark, path) >= SPREAD_MIN_BYTES
