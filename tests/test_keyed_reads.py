@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import sales
+from tillroll.plans import receipts, sales
 from tillroll.sources import tables
 
 
@@ -29,7 +29,7 @@ def grouped_rows(job, spark, folder, monkeypatch) -> list[int]:
     return [r["count"] for r in job(spark, folder).groupBy(F.spark_partition_id()).count().collect()]
 
 
-@pytest.mark.parametrize("job", [sales.invoice_level])
+@pytest.mark.parametrize("job", [sales.invoice_level, receipts.receipts_from_lines, receipts.receipt_totals])
 def test_tasks_grow_in_number_not_in_size(spark, lines_dir, monkeypatch, job):
     rows = grouped_rows(job, spark, lines_dir, monkeypatch)
     assert sum(rows) == 1000

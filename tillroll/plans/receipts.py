@@ -18,8 +18,8 @@ LINES = "receipt_lines"
 LINE_COLUMNS = ["receiptId", "itemIndex", "productName", "quantity", "unitPrice"]
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, LINES)
+def _lines(spark: SparkSession, data_dir: str, by: str | None = None) -> DataFrame:
+    lines = read_table(spark, data_dir, LINES, by=by)
     require_columns(lines, LINE_COLUMNS, LINES)
     return lines
 
@@ -43,12 +43,12 @@ def write_receipt_lines(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 def receipt_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotal, VAT, total, final, cash and change of every receipt from its lines."""
-    return R.receipt_totals(_lines(spark, data_dir))
+    return R.receipt_totals(_lines(spark, data_dir, by="receiptId"))
 
 
 def receipts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt lines priced and packed into the wide receipt layout."""
-    return R.pack_receipts(_lines(spark, data_dir))
+    return R.pack_receipts(_lines(spark, data_dir, by="receiptId"))
 
 
 def write_wide_receipts(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
@@ -236,7 +236,7 @@ def write_upsert_history(spark: SparkSession, data_dir: str, history_dir: str) -
 
 def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts whose stored totals disagree with totals recomputed from their lines."""
-    lines = _lines(spark, data_dir)
+    lines = _lines(spark, data_dir, by="receiptId")
     require_columns(lines, ["subtotalAmount", "vatAmount", "totalAmount", "finalAmount", "vatRate"], LINES)
     return R.reconcile(lines)
 
