@@ -39,6 +39,7 @@ def test_tasks_grow_in_number_not_in_size(spark, lines_dir, monkeypatch, job):
 
 @pytest.mark.parametrize("job", [
     sales.invoice_level,
+    sales.platform_distribution,
     sales.monthly_trend,
     receipts.receipt_totals,
     sales.platform_sales_summary,
