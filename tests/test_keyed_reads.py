@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import receipts, sales
+from tillroll.plans import receipts, recommend, sales
 from tillroll.sources import tables
 
 
@@ -51,3 +51,15 @@ def test_lines_are_dealt_out_once(spark, lines_dir, monkeypatch, job):
     monkeypatch.setattr(tables, "KEYED_BYTES", 1 << 8)
     plan = job(spark, lines_dir)._jdf.queryExecution().sparkPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_suggestions_shuffle_no_basket(spark, tmp_path, monkeypatch):
+    """Receipts are brought together when they are read; no later step may deal out baskets or offers again."""
+    goods = F.when(F.col("id") % 4 == 0, "trà|sữa|bánh").when(F.col("id") % 4 == 1, "trà|sữa").otherwise("bia|kẹo")  # made up for the test
+    receipts = spark.range(60).select(F.col("id").cast("string").alias("receiptId"), goods.alias("productNames"),
+                                      *[F.lit("1|1|1").alias(c) for c in ("quantities", "unitPrices", "lineAmounts")])
+    receipts.write.parquet(f"{tmp_path}/receipts.parquet")
+    monkeypatch.setattr(tables, "SPREAD_MIN_BYTES", 1)
+    found = recommend.basket_suggestions(spark, str(tmp_path))
+    assert {r["product_key"] for r in found.where("receipt_id = '1'").collect()} == {"bánh"}
+    assert "Exchange hashpartitioning(receipt_id" not in found._jdf.queryExecution().executedPlan().toString()

@@ -87,6 +87,12 @@ def _pairs(basket: Column) -> Column:
                                  lambda y: F.array(x, y))))
 
 
+def few_items(single: DataFrame) -> list[str] | None:
+    """The items of a one-column table, or None if there are more than a plan should list."""
+    listed = [r[0] for r in single.limit(LISTED_ITEMS + 1).collect()]
+    return listed if len(listed) <= LISTED_ITEMS else None
+
+
 @dataclass
 class ItemsetResult:
     """Frequent item sets with the counts needed downstream.
@@ -174,9 +180,9 @@ def mine_itemsets(baskets_df: DataFrame, min_support: float, max_len: int | None
     levels, rows = [level1], bound(1)
     if max_len is None or max_len >= 2:
         single = level1.select(*keys, F.element_at("items", 1).alias("item"))
-        if not group and bound(1) <= LISTED_ITEMS:
+        listed = None if group else few_items(single)
+        if listed is not None:
             # There are few frequent items, so each basket is pruned where it is.
-            listed = [r["item"] for r in single.collect()]
             pruned = items.select(F.filter("items", lambda x: x.isin(listed)).alias("basket"))
         else:
             # The regroup is on basket identity and a basket's rows come from
@@ -213,6 +219,11 @@ def mine_itemsets(baskets_df: DataFrame, min_support: float, max_len: int | None
             candidates = found.select(
                 *keys, "basket",
                 F.explode(_k_subsets_extending(F.col("items"), F.col("basket"))).alias("items"))
+            if size_k <= BROADCAST_ROWS:
+                # A set can't be frequent if it isn't without its first or its second item.
+                for part in (F.slice("items", 2, k), F.concat(F.slice("items", 1, 1), F.slice("items", 3, k))):
+                    candidates = candidates.withColumn("_part", part).join(
+                        F.broadcast(level.select(*keys, F.col("items").alias("_part"))), [*keys, "_part"], "left_semi").drop("_part")
             k += 1
     result = levels[0]
     for lv in levels[1:]:

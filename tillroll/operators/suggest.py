@@ -29,9 +29,8 @@ def basket_suggestions(lines: DataFrame, params: M.MiningParams = SUGGESTION_PAR
     receipt that holds its whole left side of one or two products and not its right side of one. A product's
     score is that of its best rule. Receipts to which no rule applies have no row.
     """
-    bought = lines.select("receipt_id", "product_key").distinct().persist()
-    mined = M.mine_itemsets(bought.groupBy("receipt_id").agg(F.array_sort(F.collect_list("product_key")).alias("items")),
-                            params.min_support, params.max_len)
+    sets = lines.groupBy("receipt_id").agg(F.array_sort(F.collect_set("product_key")).alias("items")).persist()
+    mined = M.mine_itemsets(sets, params.min_support, params.max_len)
     itemsets = mined.itemsets.persist()
     rules = M.association_rules(itemsets, params.min_confidence, params.min_lift, mined.rows).where(
         (F.size("consequents") == 1) & (F.col("consequent_support") < MAX_CONSEQUENT_SUPPORT))
@@ -40,9 +39,9 @@ def basket_suggestions(lines: DataFrame, params: M.MiningParams = SUGGESTION_PAR
     offers = rules.groupBy("antecedents").agg(F.array_sort(F.collect_list(offer)).alias("offers"))
 
     # Rules are about frequent products only, so others leave the baskets before left sides are formed.
-    frequent = itemsets.where(F.col("size") == 1).select(F.element_at("items", 1).alias("product_key"))
-    baskets = (bought.join(M._maybe_broadcast(frequent, mined.rows), "product_key", "left_semi")
-               .groupBy("receipt_id").agg(F.array_sort(F.collect_list("product_key")).alias("basket")))
+    frequent = M.few_items(itemsets.where(F.col("size") == 1).select(F.element_at("items", 1)))
+    basket = F.col("items") if frequent is None else F.filter("items", lambda x: x.isin(frequent))
+    baskets = sets.select("receipt_id", basket.alias("basket"))
     firsts = baskets.select("receipt_id", "basket", F.posexplode("basket").alias("i", "first"))
     later = F.slice("basket", F.col("i") + 2, F.size("basket"))
     held = firsts.select("receipt_id", "basket", F.explode(F.concat(

@@ -94,7 +94,7 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = BA
 
 def basket_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten further products for every receipt, chosen by all that is in it."""
-    return suggest.basket_suggestions(R.invoice_lines(read_table(spark, data_dir, RECEIPTS)))
+    return suggest.basket_suggestions(R.invoice_lines(read_table(spark, data_dir, RECEIPTS, by="receiptId")))
 
 
 def substitute_products(spark: SparkSession, data_dir: str) -> DataFrame:

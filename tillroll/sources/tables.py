@@ -52,7 +52,7 @@ def table_path(base_dir: str, name: str, spark: SparkSession | None = None) -> s
 
 SPREAD_MIN_BYTES = 256 << 10
 #: Bytes on disk that one task groups when a table is read by key; they take some ten to twenty times as much memory.
-KEYED_BYTES = 8 << 20
+KEYED_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, file_order: bool = False,
