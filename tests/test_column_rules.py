@@ -88,3 +88,12 @@ def test_sold_by_weight(spark):
     df = spark.createDataFrame(rows, "name string, category string")
     got = [r[0] for r in df.select(L.sold_by_weight(F.col("name"), F.col("category"))).collect()]
     assert got == [True, False, True, True, False]
+
+
+def test_folded_texts_are_computed_once(spark):
+    """Removing accents is the dearest of the text rules; each keyword must not do it anew."""
+    names = spark.createDataFrame([("Máy xay", "Đồ điện"), ("Cà rốt", "")], "name string, category string")
+    found = names.select(L.is_appliance(names.name, names.category).alias("appliance"),
+                         L.classify(names.name, names.category).alias("kind"))
+    assert [tuple(r) for r in found.collect()] == [(True, "Khac"), (False, "Rau")]
+    assert found._jdf.queryExecution().analyzed().toString().count("translate(") == 4

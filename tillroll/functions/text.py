@@ -19,6 +19,7 @@ Python per row.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -44,6 +45,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def collapse_ws(c, charset: str = PY_WHITESPACE) -> Column:
     """Collapse runs of the given whitespace class to one space and trim."""
     return F.btrim(F.regexp_replace(_col(c), f"[{charset}]+", " "), F.lit(" "))
@@ -55,7 +61,7 @@ def clean_text(c, lower: bool = False, default: str = "") -> Column:
     if lower:
         text = F.lower(text)
     if default:
-        text = F.when(text == "", F.lit(default)).otherwise(text)
+        text = once(text, lambda t: F.when(t == "", F.lit(default)).otherwise(t))
     return text
 
 
@@ -64,7 +70,7 @@ def label(c, default: str = "unknown", max_len: int = 80) -> Column:
     text = clean_text(c, lower=True)
     kept = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}_ {LABEL_PUNCTUATION}]", "")
     kept = F.btrim(F.regexp_replace(kept, " +", " "), F.lit(LABEL_END_STRIP))
-    return F.when(kept.rlike(r"\p{L}"), F.substring(kept, 1, max_len)).otherwise(F.lit(default))
+    return once(kept, lambda k: F.when(k.rlike(r"\p{L}"), F.substring(k, 1, max_len)).otherwise(F.lit(default)))
 
 
 def item_key(c) -> Column:
@@ -126,8 +132,7 @@ def parse_whole(c, default: int = 0, floor_zero: bool = True) -> Column:
 
     ``12.7`` -> 12, ``25.000`` -> 25, ``1,000`` -> default, ``-5`` -> 0.
     """
-    text = clean_text(c)
-    value = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double").try_cast("long"))
+    value = once(clean_text(c), lambda t: F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double").try_cast("long")))
     value = F.coalesce(value, F.lit(default).cast("long"))
     if floor_zero:
         value = F.greatest(value, F.lit(0).cast("long"))

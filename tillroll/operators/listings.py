@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import clean_text, fold, item_key, label, parse_whole, tokens
+from tillroll.functions.text import clean_text, fold, item_key, label, once, parse_whole, tokens
 
 MASTER_COLUMNS = ["product_id", "product_name", "brand", "category", "original_price", "sale_price",
                   "rating_count", "frequently_bought", "shop_type", "discount_percent", "platform",
@@ -89,9 +89,11 @@ def clean_master(listings: DataFrame) -> DataFrame:
 
 
 def is_appliance(name: Column, category: Column) -> Column:
-    folded_name, folded_cat = fold(name), fold(category)
-    by_token = F.arrays_overlap(tokens(folded_name), F.array(*[F.lit(t) for t in APPLIANCE_NAME_TOKENS]))
-    return by_token | _contains_any(folded_name, APPLIANCE_NAME_PARTS) | _contains_any(folded_cat, APPLIANCE_CATEGORY_PARTS)
+    def by_name(folded: Column) -> Column:
+        by_token = F.arrays_overlap(tokens(folded), F.array(*[F.lit(t) for t in APPLIANCE_NAME_TOKENS]))
+        return by_token | _contains_any(folded, APPLIANCE_NAME_PARTS)
+
+    return once(fold(name), by_name) | once(fold(category), lambda folded: _contains_any(folded, APPLIANCE_CATEGORY_PARTS))
 
 
 def sellable_listings(clean: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def platform_key(platform: Column, source_platform: Column, shop_type: Column) -
     """First non-empty folded shop label; anything with 'winmart' is 'winmart'."""
     first = F.coalesce(*[F.nullif(fold(c), F.lit("")) for c in (platform, source_platform, shop_type)],
                        F.lit("unknown"))
-    return F.when(first.contains("winmart"), F.lit("winmart")).otherwise(first)
+    return once(first, lambda shop: F.when(shop.contains("winmart"), F.lit("winmart")).otherwise(shop))
 
 
 def key_listings(clean: DataFrame) -> DataFrame:
@@ -157,17 +159,18 @@ def merge_variants(keyed: DataFrame) -> DataFrame:
 
 def classify(name: Column, raw_category: Column) -> Column:
     """Grocery category of a product from its name and raw category."""
-    folded = fold(name)
-    toks = tokens(folded)
-    expr = None
-    for category, parts, toks_kw in CATEGORY_RULES:
-        cond = _contains_any(folded, parts)
-        if toks_kw:
-            cond = cond | F.arrays_overlap(toks, F.array(*[F.lit(t) for t in toks_kw]))
-        if category == "DoUong":
-            cond = cond | fold(raw_category).contains(DRINK_CATEGORY_PART)
-        expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
-    return expr.otherwise(F.lit("Khac"))
+    def first_match(folded: Column) -> Column:
+        expr = F
+        for category, parts, words in CATEGORY_RULES:
+            cond = _contains_any(folded, parts)
+            if words:
+                cond = cond | F.arrays_overlap(tokens(folded), F.array(*[F.lit(t) for t in words]))
+            if category == "DoUong":
+                cond = cond | fold(raw_category).contains(DRINK_CATEGORY_PART)
+            expr = expr.when(cond, F.lit(category))
+        return expr.otherwise(F.lit("Khac"))
+
+    return once(fold(name), first_match)
 
 
 def robust_prices(keyed: DataFrame, keyed_have_prices: bool = True) -> DataFrame:
