@@ -17,6 +17,8 @@ from tillroll.llm.tables import free_name, kept, read
 
 #: Percent of their passages that two documents share if only one of them is to stay.
 NEAR_OVERLAP = 80
+#: Bytes of a passage that may stand in one place only. 50 words of prose are longer.
+PASSAGE_BYTES = 200
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, less the long passages that occur more than once. Character counts follow the text."""
-    cut = suffix_dedup.with_text_cut(docs)
+    cut = suffix_dedup.with_text_cut(docs, length=PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 

@@ -16,7 +16,7 @@ import pytest
 import corpus_pipeline
 from tillroll.llm import bytehash, chat, exact_dedup, near_dedup, packing, pieces, quality_classifier, quality_rules
 from tillroll.llm import sharding, suffix_dedup, url_rules
-from tillroll.llm.bloom import without
+from tillroll.llm.bloom import bits_of, without
 
 random.seed(5)
 WORDS = ["".join(random.choices("abcdefghiéß", k=random.randint(2, 9))) for _ in range(400)]
@@ -136,6 +136,23 @@ def test_the_pipeline_drops_copies_that_share_four_fifths(spark):
     assert [r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, pair, "").collect()] == [1]
 
 
+def test_the_pipeline_cuts_shared_passages_of_sixty_words(spark):
+    """The texts are made up; the passage they share is longer than 50 words and shorter than 400 bytes."""
+    own, passage = [prose(100) + " " for _ in range(2)], " ".join(w[:5] for w in random.choices(WORDS, k=60))
+    assert 200 < len(passage.encode()) < 400
+    both = spark.createDataFrame([(i, t + passage) for i, t in enumerate(own)], "doc_id long, text string")
+    rest = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_shared_passages(spark, both, "").collect()}
+    assert [rest[i].strip() for i in (0, 1)] == [t.strip() for t in own]
+
+
+def test_an_id_of_many_pairs_enters_the_filter_once(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(near_dedup, "bits_of", lambda ids, column: taken.append(ids.count()) or bits_of(ids, column))
+    texts = spark.createDataFrame([(i, f"made up text {i}") for i in range(3)], "id long, text string")
+    sets = near_dedup.shingle_sets(texts, spark.createDataFrame([(i % 2,) for i in range(50)], "id long"))
+    assert taken == [2] and {0, 1} <= {r["id"] for r in sets.collect()}
+
+
 def test_members_of_a_small_band_always_meet(spark):
     """Without adaptive execution, tasks begin wherever the ranges of bands are cut."""
     rows = [(2 * band + k, 10, bytes(near_dedup.BANDS * near_dedup.ROWS), band) for band in range(300) for k in (0, 1)]

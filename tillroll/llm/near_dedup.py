@@ -191,8 +191,11 @@ def _linked(first: pd.Series, second: pd.Series, overlap: int) -> pd.Series:
 
 
 def shingle_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Id and shingles of the ``texts`` (id, text) whose id is in ``ids``, and of a few others."""
-    needed = with_hit(texts, "id", kept(bits_of(ids, "id"), "needed-ids"), "hit").where("hit").select("id", "text")
+    """Id and shingles of the ``texts`` (id, text) whose id is in ``ids``, and of a few others.
+
+    Members of large groups come once for each band and pair in ``ids``; the filter takes each once.
+    """
+    needed = with_hit(texts, "id", kept(bits_of(ids.distinct(), "id"), "needed-ids"), "hit").where("hit").select("id", "text")
     return kept(needed.mapInPandas(_sets, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary"), "shingle-sets")
 
 
