@@ -218,6 +218,9 @@ def sold_by_weight(name: Column, category: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
+#: What products are made of; other columns of a cleaned listing are not computed for them.
+LISTING_COLUMNS = ["product_id", "product_name", "brand", "category", "sale_price", "rating_count", "frequently_bought", "shop_type",
+                   "platform", "source_platform", ORDER]
 PRODUCT_COLUMNS = ["product_id", "product_name", "brand", "unitPrice", "rating_count", "category", "platform",
                    "frequently_bought"]
 
@@ -230,12 +233,16 @@ def build_products(clean: DataFrame) -> DataFrame:
     combines rows by key before it shuffles, so a product listed very often
     costs no more than any other. A lost block is recomputed from its lineage.
     """
-    keyed = key_listings(sellable_listings(clean)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each text is cleaned once, before the filters that read it.
+    listed = clean.select(F.inline(F.array(F.struct(*[c for c in LISTING_COLUMNS if c in clean.columns]))))
+    keyed = key_listings(sellable_listings(listed)).drop("product_id", "base_id", "shop_type", "platform", "source_platform").persist(
+        StorageLevel.MEMORY_AND_DISK)
     merged = merge_variants(keyed)
     prices = robust_prices(keyed)
     out = merged.join(prices, "product_key")
     out = (out.withColumn("category", classify(F.col("product_name"), F.col("raw_category")))
            .withColumn("unitPrice", cap_price(F.col("robust_price"), F.col("product_name"))))
-    return out.where(F.col("unitPrice") > 0).select(
+    # A price above 0 stays above 0 when it is capped.
+    return out.where(F.col("robust_price") > 0).select(
         F.col("product_key").alias("product_id"), "product_name", "brand", "unitPrice", "rating_count", "category",
         F.col("platform_key").alias("platform"), "frequently_bought")
