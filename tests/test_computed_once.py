@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tillroll.operators import listings as L
+from tillroll.plans import listings
 
 
 def test_products_leave_unused_listing_columns_alone(spark):
@@ -12,3 +15,9 @@ def test_products_leave_unused_listing_columns_alone(spark):
     columns = kept.split("InMemoryRelation [", 1)[1].split("]", 1)[0]
     assert "sale_price" in columns and "thumbnail_url" not in columns
     assert [r["unitPrice"] for r in products.collect()] == [1000]
+
+
+def test_dominant_shop_is_found_by_its_stored_name(spark):
+    products = spark.range(9).select(F.col("id").cast("string").alias("product_id"), F.when(F.col("id") < 6, "Lotte").when(F.col("id") < 8, "lotte").otherwise("tiki").alias("platform"))
+    balanced, report = listings.downsample(products)
+    assert {r["platform"]: r["count"] for r in balanced.groupBy("platform").count().collect()} == {p: after for p, (_, after) in report.items()}

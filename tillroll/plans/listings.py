@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import rank_within
-from tillroll.functions.text import fold
 from tillroll.operators import graph as G
 from tillroll.operators import listings as L
 from tillroll.operators import matching
@@ -129,7 +128,7 @@ def downsample(products: DataFrame, pattern: str = "lotte", seed: int = DEFAULT_
     if not others or not dominant:
         return products, {p: (n, n) for p, n in before.items()}
     target = max(1, round(sum(others) / len(others)))
-    is_dom = fold(F.col("platform")).contains(pattern)
+    is_dom = F.coalesce(F.col("platform"), F.lit("")).contains(pattern)
     dom = (products.where(is_dom).withColumn("_u", S.seeded_uniform(seed, F.col("product_id")))
            .withColumn("_k", F.lit(target)))
     kept = S.smallest_per_group(dom, "platform", "_u", "_k", groups=len(before)).drop("_u", "_k")
