@@ -50,6 +50,11 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def computed(value: Column) -> Column:
+    """``value`` as a column that later filters read; they would compute a plain one again. One per ``select``."""
+    return F.explode(F.array(value))
+
+
 def collapse_ws(c, charset: str = PY_WHITESPACE) -> Column:
     """Collapse runs of the given whitespace class to one space and trim."""
     return F.btrim(F.regexp_replace(_col(c), f"[{charset}]+", " "), F.lit(" "))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import ranked_top
-from tillroll.functions.text import is_filler, item_key, split_list
+from tillroll.functions.text import computed, is_filler, item_key, split_list
 from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import require_columns, spread
 
@@ -68,7 +68,7 @@ def baskets(receipts: DataFrame, product_col: str = "productNames", id_col: str
     rid = F.col(id_col) if id_col in receipts.columns else F.lit(None).cast("string")
     items = basket_items(F.col(product_col), sep, keep_filler)
     return (receipts.where(F.col(product_col).isNotNull())
-            .select(rid.alias("receiptId"), items.alias("items"))
+            .select(rid.alias("receiptId"), computed(items).alias("items"))
             .where(F.size("items") > 0)
             .withColumn("size", F.size("items")))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import dense_index
-from tillroll.functions.text import (PY_WHITESPACE, clean_text, is_filler, item_key, label, parse_day_first,
+from tillroll.functions.text import (PY_WHITESPACE, clean_text, computed, is_filler, item_key, label, parse_day_first,
                                      parse_float, split_list)
 from tillroll.sources.tables import require_columns
 
@@ -48,14 +48,14 @@ def invoice_lines(receipts: DataFrame) -> DataFrame:
     def element(arr: str) -> Column:
         return py_trim(F.try_element_at(F.col(arr), idx))
 
-    lines = exploded.select(
+    named = exploded.select("*", computed(item_key(F.col("_name"))).alias("product_key"))
+    return named.where((F.col("product_key") != "") & ~is_filler(F.col("product_key"))).select(
         "receipt_id", idx.cast("int").alias("position"), py_trim(F.col("_name")).alias("product_name"),
-        item_key(F.col("_name")).alias("product_key"),
+        "product_key",
         parse_float(element("_q"), 1.0).alias("quantity"),
         parse_float(element("_p"), 0.0).alias("unit_price"),
         parse_float(element("_a"), 0.0).alias("line_amount"),
         "platform", "receipt_datetime", *extra)
-    return lines.where((F.col("product_key") != "") & ~is_filler(F.col("product_key")))
 
 
 HEADER_TOTALS = ["subtotalAmount", "vatRate", "vatAmount", "totalAmount", "finalAmount"]

@@ -100,7 +100,9 @@ def receipt_pairs(bought: DataFrame, large: DataFrame | None = None) -> DataFram
     """
     if large is None:
         sets = bought.groupBy("receipt_id").agg(F.array_sort(F.collect_list("product_key")).alias("basket"))
-        return sets.where(F.size("basket") >= 2).select(F.explode(_pairs(F.col("basket"))).alias("p"))
+        first = sets.where(F.size("basket") >= 2).select("basket", F.posexplode("basket").alias("i", "a"))
+        later = F.slice("basket", F.col("i") + 2, F.size("basket"))
+        return first.select("a", F.explode(later).alias("b")).select(F.array("a", "b").alias("p"))
     blocks = F.coalesce("blocks", F.lit(1).cast("long"))
     dealt = (bought.join(large, "receipt_id", "left").withColumn("own", F.pmod(F.xxhash64("product_key"), blocks))
              .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
